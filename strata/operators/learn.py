@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +24,19 @@ def labelled(current: DataFrame, type_codes: DataFrame) -> DataFrame:
     return n.withColumn("text", text)
 
 
-def type_pipeline(features: int = 1 << 16) -> Pipeline:
-    """Words and word pairs of name and website host, TF-IDF weighted, multinomial logistic regression."""
+def type_pipeline(features: int = 1 << 14, smoothing: float = 0.5) -> Pipeline:
+    """Words and word pairs of name and website host, hashed, multinomial naive Bayes.
+
+    Naive Bayes fits in a single aggregation pass over the training rows.
+    """
     tok = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2)
     bi = NGram(n=2, inputCol="words", outputCol="pairs")
     tf1 = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=features)
     tf2 = HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=features)
-    vec = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf")
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    vec = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="features")
     idx = StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip")
-    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=60, regParam=0.01,
-                            family="multinomial")
-    return Pipeline(stages=[tok, bi, tf1, tf2, vec, idf, idx, lr])
+    nb = NaiveBayes(featuresCol="features", labelCol="y", smoothing=smoothing, modelType="multinomial")
+    return Pipeline(stages=[tok, bi, tf1, tf2, vec, idx, nb])
 
 
 def train_type_classifier(current: DataFrame, type_codes: DataFrame, model_path: str | None = None):
