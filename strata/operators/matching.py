@@ -100,6 +100,11 @@ def trigrams(name: Column) -> Column:
     return F.array_distinct(F.when(n < 3, F.array(name)).otherwise(grams))
 
 
+def _seeded_hash(seed: int):
+    """A one-argument hash function of a gram, distinct per seed."""
+    return lambda gram: F.xxhash64(F.lit(seed), gram)
+
+
 def name_near_duplicates(current: DataFrame, threshold: float = 0.8, bands: int = 12,
                          rows_per_band: int = 4, seed: int = 17) -> DataFrame:
     """Pairs of current breweries in one state whose names have trigram Jaccard >= threshold.
@@ -113,7 +118,7 @@ def name_near_duplicates(current: DataFrame, threshold: float = 0.8, bands: int
     n = current.select("id", normal_text(F.col("state")).alias("st"), normal_text(F.col("name")).alias("nm"))
     n = n.where(F.col("st").isNotNull() & F.col("nm").isNotNull()).withColumn("g", trigrams(F.col("nm")))
     k = bands * rows_per_band
-    mins = [F.array_min(F.transform("g", lambda x, i=i: F.xxhash64(F.lit(seed + i), x))) for i in range(k)]
+    mins = [F.array_min(F.transform("g", _seeded_hash(seed + i))) for i in range(k)]
     sig = n.select("id", "st", "g", F.array(*mins).alias("sig"))
     keyed = sig.select("id", "st", "g", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),

@@ -117,11 +117,11 @@ def _probe_cells(lat: Column, lon: Column, radius_km: float, cell_deg: float) ->
     # 2 asin(sin(r / 2R) / cos(lat)), taking the latitude nearest a pole.
     ratio = F.lit(math.sin(radius_km / (2 * EARTH_RADIUS_KM))) / F.cos(F.radians(reach))
     dlon = F.when(ratio < 1.0, F.degrees(2 * F.asin(ratio)))
-    n_cells = int(math.ceil(360.0 / cell_deg))
+    n_cells, lon_step = _lon_grid(cell_deg)
     lo_band = F.floor((lat - dlat) / cell_deg)
     hi_band = F.floor((lat + dlat) / cell_deg)
-    lo_cell = F.when(dlon.isNull(), F.lit(0)).otherwise(F.floor((lon - dlon + 180.0) / cell_deg))
-    hi_cell = F.when(dlon.isNull(), F.lit(n_cells - 1)).otherwise(F.floor((lon + dlon + 180.0) / cell_deg))
+    lo_cell = F.when(dlon.isNull(), F.lit(0)).otherwise(F.floor((lon - dlon + 180.0) / lon_step))
+    hi_cell = F.when(dlon.isNull(), F.lit(n_cells - 1)).otherwise(F.floor((lon + dlon + 180.0) / lon_step))
     bands = F.sequence(lo_band.cast("long"), hi_band.cast("long"))
     cells = F.transform(F.sequence(lo_cell.cast("long"), hi_cell.cast("long")),
                         lambda c: F.pmod(c, F.lit(n_cells)))
@@ -129,10 +129,16 @@ def _probe_cells(lat: Column, lon: Column, radius_km: float, cell_deg: float) ->
     return F.flatten(F.transform(bands, lambda b: F.transform(cells, lambda c: F.struct(b.alias("band"), c.alias("cell")))))
 
 
-def _home_cell(lat: Column, lon: Column, cell_deg: float) -> Column:
+def _lon_grid(cell_deg: float) -> tuple[int, float]:
+    """Longitude cells that tile the full circle exactly: (count, width in degrees)."""
     n_cells = int(math.ceil(360.0 / cell_deg))
+    return n_cells, 360.0 / n_cells
+
+
+def _home_cell(lat: Column, lon: Column, cell_deg: float) -> Column:
+    n_cells, lon_step = _lon_grid(cell_deg)
     return F.struct(F.floor(lat / cell_deg).cast("long").alias("band"),
-                    F.pmod(F.floor((lon + 180.0) / cell_deg).cast("long"), F.lit(n_cells)).alias("cell"))
+                    F.pmod(F.floor((lon + 180.0) / lon_step).cast("long"), F.lit(n_cells)).alias("cell"))
 
 
 def pairs_within(points: DataFrame, radius_km: float, cell_deg: float | None = None) -> DataFrame:
