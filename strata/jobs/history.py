@@ -14,6 +14,7 @@ from strata.session import new_work_path
 from strata.sources.files import read_parquet
 from strata.sources.sinks import write_partitioned
 from strata.functions.text import normal_key
+from strata.schema import SOURCE_FIELDS
 
 CURRENT_SNAPSHOT_SQL = "WITH " + SQL_CURRENT + """
 SELECT * FROM snap"""
@@ -38,7 +39,7 @@ UPSERT_LATEST_SQL = UPSERT_LATEST_SQL.replace(
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every run into a stored silver table, one run at a time in order of start."""
     out = I.upsert_runs(spark, feed(spark, data_dir), runs(spark, data_dir), new_work_path(spark, "upsert"))
-    return out.select(*[c for c in out.columns if c not in ("first_started_at", "last_started_at")])
+    return out.select(*SOURCE_FIELDS, "first_run_id", "last_run_id", "is_active")
 
 
 BRONZE_BY_RUN_SQL = f"SELECT {SOURCE_COLS}, run_id FROM brewery_feed"
@@ -313,3 +314,32 @@ def breweries_in_state(spark: SparkSession, data_dir: str, state: str = "Calvess
     stored = read_parquet(spark, path)
     return stored.where(F.col(CURRENT_BY_STATE_KEY) == key).select(
         "id", "name", "city", "brewery_type", "longitude", "latitude")
+
+
+TYPE_MIX_TREND_SQL = _SQL_RUN_COUNTS + """,
+c AS (SELECT rc.run_id, i.logical_date, rc.brewery_type, sum(rc.breweries) AS breweries
+      FROM rc JOIN info2 i USING (run_id) WHERE i.complete GROUP BY ALL)
+SELECT run_id, logical_date, brewery_type, CAST(breweries AS BIGINT) AS breweries,
+       breweries / sum(breweries) OVER (PARTITION BY run_id) AS share FROM c"""
+
+
+def type_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each normalised type in every complete run."""
+    return H.type_mix_trend(feed(spark, data_dir), runs(spark, data_dir))
+
+
+COVERAGE_GAPS_SQL = "WITH " + SQL_CURRENT + """,
+n AS (SELECT """ + sql_normal("state") + " AS ns, " + sql_normal("brewery_type") + """ AS nt FROM cur),
+s AS (SELECT ns, count(*) AS breweries,
+             count(*) FILTER (WHERE nt IN (SELECT type_code FROM type_codes WHERE is_operating)) AS operating
+      FROM n GROUP BY ns)
+SELECT g.state, g.country, coalesce(s.breweries, 0) AS breweries
+FROM geo_areas g LEFT JOIN s ON s.ns = """ + sql_normal("g.state") + """
+WHERE coalesce(s.operating, 0) = 0"""
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known states without a current brewery of an operating type."""
+    from strata.session import read_table
+    return D.coverage_gaps(current(spark, data_dir), read_table(spark, data_dir, "type_codes"),
+                           read_table(spark, data_dir, "geo_areas"))

@@ -84,3 +84,16 @@ def type_share_by_state(current: DataFrame) -> DataFrame:
 def state_lookup_key(c) -> F.Column:
     """The key a state is stored and looked up under: NFC, trimmed, lower case."""
     return normal_key(c)
+
+
+def coverage_gaps(current: DataFrame, type_codes: DataFrame, geo_areas: DataFrame) -> DataFrame:
+    """Known states with no current brewery of an operating type, and their total breweries."""
+    operating = type_codes.where("is_operating").select(F.col("type_code").alias("n_brewery_type"),
+                                                        F.lit(True).alias("op"))
+    n = with_normal(current, "brewery_type", "state").join(operating, "n_brewery_type", "left")
+    per_state = n.groupBy("n_state").agg(F.count(F.lit(1)).alias("breweries"),
+                                         F.count_if(F.col("op").isNotNull()).alias("operating"))
+    states = geo_areas.select("state", "country", normal_text(F.col("state")).alias("n_state"))
+    j = states.join(per_state, "n_state", "left")
+    return j.where(F.coalesce("operating", F.lit(0)) == 0).select(
+        "state", "country", F.coalesce("breweries", F.lit(0)).cast("long").alias("breweries"))

@@ -268,3 +268,14 @@ def gold_day_over_day(feed: DataFrame, runs: DataFrame) -> DataFrame:
                     F.coalesce("breweries", F.lit(0)).alias("breweries"),
                     prev.cast("long").alias("previous"),
                     (F.coalesce("breweries", F.lit(0)) - prev).cast("long").alias("delta"))
+
+
+def type_mix_trend(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per complete run: each normalised type's share of the run's distinct breweries."""
+    info = run_info(feed, runs).where("complete").select("run_id", "logical_date")
+    counts = normal_counts_per_run(feed.join(info.select("run_id"), "run_id"), runs)
+    by_type = counts.groupBy("run_id", "brewery_type").agg(F.sum("breweries").alias("breweries"))
+    totals = by_type.groupBy("run_id").agg(F.sum("breweries").alias("total"))
+    return by_type.join(totals, "run_id").join(info, "run_id").select(
+        "run_id", "logical_date", "brewery_type", F.col("breweries").cast("long").alias("breweries"),
+        (F.col("breweries") / F.col("total")).alias("share"))

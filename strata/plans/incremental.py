@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.text import normal_text, parse_number
+from strata.functions.text import parse_number, with_normal_lookup
 from strata.operators.history import is_complete, run_rows
 from strata.schema import ATTRIBUTE_FIELDS, SOURCE_FIELDS, SOURCE_SCHEMA
 from strata.sources.files import read_parquet
@@ -44,31 +44,55 @@ def read_bronze_runs(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silver upsert
 
+SILVER_STATE_SCHEMA = T.StructType(
+    [T.StructField(f, T.DoubleType() if f in ("longitude", "latitude") else T.StringType()) for f in SOURCE_FIELDS]
+    + [T.StructField("first_run_id", T.LongType()), T.StructField("first_started_at", T.TimestampType()),
+       T.StructField("last_run_id", T.LongType()), T.StructField("last_started_at", T.TimestampType()),
+       T.StructField("is_active", T.BooleanType()),
+       T.StructField("group_type", T.StringType()), T.StructField("group_state", T.StringType())]
+)
+
+RUN_ROWS_SCHEMA = T.StructType(
+    [T.StructField(f, T.DoubleType() if f in ("longitude", "latitude") else T.StringType()) for f in SOURCE_FIELDS]
+    + [T.StructField("group_type", T.StringType()), T.StructField("group_state", T.StringType()),
+       T.StructField("run_id", T.LongType())]
+)
+
+
 def empty_silver_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SILVER_STATE_SCHEMA)
 
 
-def merge_run(stored: DataFrame, run_feed: DataFrame, started_at_micros: int,
+def prepare_runs(feed: DataFrame, path: str) -> str:
+    """Each brewery's row per run (latest landed), typed and with its normalised gold
+    group, stored partitioned by run so that a merge reads only its own run."""
+    rows = run_rows(feed).select(*SOURCE_FIELDS, "run_id")
+    rows = with_normal_lookup(rows, ["brewery_type", "state"], prefix="g_")
+    rows = rows.withColumns({
+        "longitude": parse_number(F.col("longitude")), "latitude": parse_number(F.col("latitude")),
+        "group_type": F.col("g_brewery_type"), "group_state": F.col("g_state")})
+    return replace_partitions(rows.select(*RUN_ROWS_SCHEMA.fieldNames()), path, "run_id")
+
+
+def merge_run(stored: DataFrame, rows: DataFrame, started_at_micros: int,
               latest_complete_micros: int | None) -> DataFrame:
-    """Merge one run's landed rows into the stored silver state by brewery id.
+    """Merge one run's rows (one per id, as `prepare_runs` stores them) into the silver state.
 
-    The run's row per id (latest landed) replaces the stored one unless the
-    stored version comes from a run started later. `first_run_id` keeps the
-    earliest-started run holding the id. `is_active` marks ids listed in the
-    latest complete run merged so far or in any run started after it; absent
-    ids are kept, marked inactive, never deleted. Merging a run twice changes nothing.
+    The run's row replaces the stored one unless the stored version comes from
+    a run started later. `first_run_id` keeps the earliest-started run holding
+    the id. `is_active` marks ids listed in the latest complete run merged so
+    far or in any run started after it; absent ids are kept, marked inactive,
+    never deleted. Merging a run twice changes nothing.
     """
     started = F.timestamp_micros(F.lit(int(started_at_micros)))
-    rows = run_rows(run_feed).select(
-        "id", *[F.col(f).alias(f"n_{f}") for f in ATTRIBUTE_FIELDS], F.col("run_id").alias("n_run"))
-    rows = rows.withColumns({"n_longitude": parse_number(F.col("n_longitude")),
-                             "n_latitude": parse_number(F.col("n_latitude"))})
-    j = stored.join(rows, "id", "full")
+    carried = ATTRIBUTE_FIELDS + ["group_type", "group_state"]
+    new = rows.select("id", *[F.col(f).alias(f"n_{f}") for f in carried], F.col("run_id").alias("n_run"))
+    j = stored.join(new, "id", "full")
     has_new = F.col("n_run").isNotNull()
     has_old = F.col("last_run_id").isNotNull()
     take_new = has_new & (~has_old | (F.col("last_started_at") <= started))
     first_new = has_new & (~has_old | (F.col("first_started_at") > started))
-    cols = {f: F.when(take_new, F.col(f"n_{f}")).otherwise(F.col(f)) for f in ATTRIBUTE_FIELDS}
+    cols = {f: F.when(take_new, F.col(f"n_{f}")).otherwise(F.col(f)) for f in carried}
     cols.update({
         "last_run_id": F.when(take_new, F.col("n_run")).otherwise(F.col("last_run_id")),
         "last_started_at": F.when(take_new, started).otherwise(F.col("last_started_at")),
@@ -102,13 +126,15 @@ def upsert_runs(spark: SparkSession, feed: DataFrame, runs: DataFrame, root: str
     stored states before and after it. Returns the final stored table.
     """
     order = run_order(feed, runs)
+    prepared = prepare_runs(feed, f"{root}/run_rows")
     slots = [f"{root}/silver_a", f"{root}/silver_b"]
     current = empty_silver_state(spark)
     latest_complete = None
     for i, (run_id, t, complete) in enumerate(order):
         if complete:
             latest_complete = t if latest_complete is None else max(latest_complete, t)
-        nxt = merge_run(current, feed.where(F.col("run_id") == run_id), t, latest_complete)
+        rows = read_parquet(spark, prepared, RUN_ROWS_SCHEMA).where(F.col("run_id") == run_id)
+        nxt = merge_run(current, rows, t, latest_complete)
         path = slots[i % 2]
         write_partitioned(nxt, path)
         stored = read_parquet(spark, path, SILVER_STATE_SCHEMA)
@@ -128,7 +154,7 @@ GOLD_CURRENT_SCHEMA = T.StructType([
 def gold_groups(silver: DataFrame) -> DataFrame:
     """Active ids with their normalised (type, state) group."""
     return silver.where("is_active").select(
-        "id", normal_text(F.col("brewery_type")).alias("brewery_type"), normal_text(F.col("state")).alias("state"))
+        "id", F.col("group_type").alias("brewery_type"), F.col("group_state").alias("state"))
 
 
 def refresh_gold(spark: SparkSession, gold: DataFrame, before: DataFrame, after: DataFrame, path: str) -> DataFrame:
@@ -145,16 +171,14 @@ def refresh_gold(spark: SparkSession, gold: DataFrame, before: DataFrame, after:
         F.col("o").isNull() | F.col("n").isNull()
         | ~F.col("o_brewery_type").eqNullSafe(F.col("n_brewery_type"))
         | ~F.col("o_state").eqNullSafe(F.col("n_state")))
-    touched = (d.where(F.col("o").isNotNull()).select(F.col("o_brewery_type").alias("brewery_type"),
-                                                     F.col("o_state").alias("state"))
-               .unionByName(d.where(F.col("n").isNotNull()).select(F.col("n_brewery_type").alias("brewery_type"),
-                                                                  F.col("n_state").alias("state")))
-               .distinct().withColumn("t", F.lit(True)))
-    cond = [gold[k].eqNullSafe(touched[k]) for k in keys]
-    kept = gold.join(touched, cond, "left_anti")
-    members = gold_groups(after).alias("m")
-    t = touched.alias("t")
-    recount = (members.join(t, [F.col(f"m.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys], "left_semi")
+    touched = (d.where(F.col("o").isNotNull()).select(F.col("o_brewery_type").alias("t_type"),
+                                                     F.col("o_state").alias("t_state"))
+               .unionByName(d.where(F.col("n").isNotNull()).select(F.col("n_brewery_type").alias("t_type"),
+                                                                  F.col("n_state").alias("t_state")))
+               .distinct())
+    is_touched = F.col("brewery_type").eqNullSafe(F.col("t_type")) & F.col("state").eqNullSafe(F.col("t_state"))
+    kept = gold.join(touched, is_touched, "left_anti")
+    recount = (gold_groups(after).join(touched, is_touched, "left_semi")
                .groupBy("brewery_type", "state").agg(F.count(F.lit(1)).alias("breweries")))
     result = kept.select(*GOLD_CURRENT_SCHEMA.fieldNames()).unionByName(recount)
     write_partitioned(result, path)

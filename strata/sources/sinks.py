@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 
 def _rebalanced(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.hint("rebalance", *keys) if keys else df.hint("rebalance")
+    """Rows grouped by partition value before writing; unpartitioned tables are written as they are."""
+    return df.hint("rebalance", *keys) if keys else df
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] | None = None,

@@ -66,6 +66,9 @@ CASES = [
     (rn.stage_duration_stats, rn.STAGE_DURATION_SQL),
     (rn.failure_streaks, rn.FAILURE_STREAKS_SQL),
     (rn.rerun_plan, rn.RERUN_PLAN_SQL),
+    (pg.page_latency_report, pg.PAGE_LATENCY_SQL),
+    (hist.type_mix_trend, hist.TYPE_MIX_TREND_SQL),
+    (hist.coverage_gaps, hist.COVERAGE_GAPS_SQL),
 ]
 
 
