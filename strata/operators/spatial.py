@@ -167,24 +167,43 @@ def nearby_pairs(current: DataFrame, radius_km: float = 0.5) -> DataFrame:
     return pairs_within(located(current).select("id", "latitude", "longitude"), radius_km)
 
 
-def nearest_brewery(current: DataFrame, first_radius_km: float = 2.0, growth: float = 4.0) -> DataFrame:
+def _location_key(lat: Column, lon: Column) -> Column:
+    """Exact location (equal coordinates)."""
+    return F.struct(lat.alias("lat"), lon.alias("lon"))
+
+
+def nearest_brewery(current: DataFrame, first_radius_km: float = 0.5, growth: float = 4.0) -> DataFrame:
     """For each located brewery, the nearest other one (ties to the smaller id).
 
-    Searches rings of growing radius. A point is settled once its nearest
-    candidate lies within the searched radius, since no closer point can lie
-    outside it; only unsettled points search again, with a larger radius, until
-    the radius spans the globe. Settled results are written per round.
+    Breweries sharing an exact location are settled by aggregation: their
+    nearest is the smallest other id there, at distance 0, so a location holding
+    many breweries never pairs them all. The remaining breweries search rings of
+    growing radius over distinct locations (each represented by its smallest
+    id). A point is settled once its nearest candidate lies within the searched
+    radius, since no closer point can lie outside it; only unsettled points
+    search again, until the radius spans the globe. Each round is checkpointed.
     """
-    pts = located(current).select("id", "latitude", "longitude").checkpoint(eager=True)
+    pts = located(current).select("id", "latitude", "longitude").withColumn(
+        "loc", _location_key(F.col("latitude"), F.col("longitude")))
+    groups = pts.groupBy("loc").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("m1"))
+    second = (pts.join(groups.where("n > 1").select("loc", "m1"), "loc")
+              .where(F.col("id") != F.col("m1")).groupBy("loc").agg(F.min("id").alias("m2")))
+    shared = (pts.join(groups.where("n > 1"), "loc").join(second, "loc")
+              .select("id", F.when(F.col("id") == F.col("m1"), F.col("m2")).otherwise(F.col("m1")).alias("nearest_id"),
+                      F.lit(0.0).alias("distance_km")))
+    locs = (groups.select(F.col("m1").alias("id"), F.col("loc.lat").alias("latitude"),
+                          F.col("loc.lon").alias("longitude"), "n")
+            .checkpoint(eager=True))
+    alone = locs.where("n = 1").select("id", "latitude", "longitude")
     settled = None
-    pending = pts
+    pending = alone
     radius = first_radius_km
     half_globe = math.pi * EARTH_RADIUS_KM
     while True:
         cell_deg = max(radius / KM_PER_DEGREE, 1e-4)
-        home = pts.select(F.col("id").alias("other"), F.col("latitude").alias("lat_b"),
-                          F.col("longitude").alias("lon_b"),
-                          _home_cell(F.col("latitude"), F.col("longitude"), cell_deg).alias("k")).select(
+        home = locs.select(F.col("id").alias("other"), F.col("latitude").alias("lat_b"),
+                           F.col("longitude").alias("lon_b"),
+                           _home_cell(F.col("latitude"), F.col("longitude"), cell_deg).alias("k")).select(
             "other", "lat_b", "lon_b", F.col("k.band").alias("band"), F.col("k.cell").alias("cell"))
         probes = pending.select("id", "latitude", "longitude",
                                 F.explode(_probe_cells(F.col("latitude"), F.col("longitude"), radius, cell_deg)).alias("k"))
@@ -202,4 +221,4 @@ def nearest_brewery(current: DataFrame, first_radius_km: float = 2.0, growth: fl
         if pending.isEmpty():
             break
         radius = min(radius * growth, half_globe)
-    return settled
+    return shared.unionByName(settled)

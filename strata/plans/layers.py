@@ -199,7 +199,11 @@ def run_stages(spark: SparkSession, pages: DataFrame, paths: LayerPaths, run_id:
     out = None
     for stage in stages:
         if stage == "landing":
-            landing_job(spark, pages, paths.landing, [run_id])
+            totals = landing_job(spark, pages, paths.landing, [run_id])
+            for t in totals.collect():
+                log.info("run %s: last page %s, %s data pages, %s failed pages, %s records, %s dropped, end seen %s",
+                         t.run_id, t.last_page, t.data_pages, t.failed_pages, t.total_items, t.dropped_elements,
+                         t.end_seen)
         elif stage == "bronze":
             bronze_job(spark, paths.landing_run(run_id), paths.bronze)
         elif stage == "silver":

@@ -28,6 +28,7 @@ CASES = [
     (pg.flatten_pages, pg.FLATTEN_PAGES_SQL),
     (pg.fetch_error_summary, pg.FETCH_ERROR_SUMMARY_SQL),
     (pg.page_retry_outcomes, pg.PAGE_RETRY_OUTCOMES_SQL),
+    (pg.schema_drift_report, pg.SCHEMA_DRIFT_SQL),
     (hist.current_snapshot, hist.CURRENT_SNAPSHOT_SQL),
     (hist.append_runs_to_bronze, hist.BRONZE_BY_RUN_SQL),
     (hist.snapshot_diff, hist.SNAPSHOT_DIFF_SQL),
