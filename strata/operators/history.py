@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import normal_text, parse_number
+from strata.functions.text import normal_key, normal_text, parse_number
 from strata.operators.transforms import latest_per_key
 from strata.schema import ATTRIBUTE_FIELDS, SOURCE_FIELDS
 
@@ -155,7 +155,6 @@ def type_transitions(feed: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _type_key(c: Column) -> Column:
     """Type compared across runs: NFC, trimmed, lower case, '' as null."""
-    from strata.functions.text import normal_key
     return normal_key(c)
 
 
@@ -232,7 +231,6 @@ def churn_by_state(feed: DataFrame, runs: DataFrame) -> DataFrame:
 
 def normal_key_state(c: Column) -> Column:
     """State compared across runs: NFC, trimmed, lower case, '' as null."""
-    from strata.functions.text import normal_key
     return normal_key(c)
 
 

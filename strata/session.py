@@ -19,10 +19,9 @@ def shared_dir(spark: SparkSession) -> str:
     else the `spark.checkpoint.dir` setting. Jobs never fall back to a
     machine-local folder, because executors on other hosts could not see it.
     """
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)

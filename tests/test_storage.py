@@ -1,7 +1,6 @@
 """Scans and sinks: declared schemas, partition round trips and whole-table overwrites."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.schema import SOURCE_FIELDS, SOURCE_SCHEMA
 from strata.session import new_work_path
