@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 
 from strata.functions.text import parse_number
 from strata.operators import pages as P
-from strata.operators.transforms import GOLD_COUNT, cast_columns, group_count
+from strata.operators.transforms import GOLD_COUNT, cast_columns, dedup_latest, group_count
 from strata.schema import SILVER_SCHEMA, SOURCE_FIELDS, SOURCE_SCHEMA
 from strata.sources.files import read_json, read_parquet
 from strata.sources.sinks import write_partitioned
@@ -96,17 +96,24 @@ def extraction_totals(pages: DataFrame) -> DataFrame:
 
 
 def landing_job(spark: SparkSession, pages: DataFrame, landing_path: str,
-                run_ids: list[int] | None = None) -> DataFrame:
+                run_ids: list[int] | None = None, on_error: str = "skip") -> DataFrame:
     """Land the records of each run's kept data pages as JSON Lines, one folder per run.
 
     Only the landed runs' folders are replaced. A run whose pages failed with none
     holding data is refused (its previous landing stays) and reported by raising
-    `EmptyExtraction` after the other runs are landed. Failed pages are skipped.
-    Returns the extraction totals, one row per run.
+    `EmptyExtraction` after the other runs are landed. With `on_error="skip"`
+    failed pages are skipped and counted; with `"fail"` any failed page stops
+    the job before anything is written. Returns the extraction totals, one row per run.
     """
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
     if run_ids is not None:
         pages = pages.where(F.col("run_id").isin([int(r) for r in run_ids]))
     totals = extraction_totals(pages).cache()
+    if on_error == "fail":
+        failing = [r.run_id for r in totals.where(F.col("failed_pages") > 0).select("run_id").collect()]
+        if failing:
+            raise RuntimeError(f"runs {failing}: pages failed; nothing was landed")
     refused = [r.run_id for r in totals.where(
         (F.col("failed_pages") > 0) & (F.col("data_pages") == 0)).select("run_id").collect()]
     for r in totals.where(~F.col("end_seen")).select("run_id").collect():
@@ -137,11 +144,17 @@ def bronze_job(spark: SparkSession, landing_path: str, bronze_path: str,
 
 def silver_job(spark: SparkSession, bronze_path: str, silver_path: str,
                schema: T.StructType = SOURCE_SCHEMA, partition: str = "state",
-               coordinates=("longitude", "latitude")) -> str:
-    """Bronze to silver: coordinates parsed to doubles each from its own text, partitioned anew."""
+               coordinates=("longitude", "latitude"), dedup_keys=None, dedup_order=None) -> str:
+    """Bronze to silver: coordinates parsed to doubles each from its own text, partitioned anew.
+
+    No rows are filtered. Optionally (off by default) keeps one row per
+    `dedup_keys` group, the greatest by `dedup_order`.
+    """
     check_paths(bronze_path, silver_path)
-    bronze = read_parquet(spark, bronze_path, schema)
-    return write_partitioned(cast_columns(bronze, coordinates), silver_path, partition)
+    silver = cast_columns(read_parquet(spark, bronze_path, schema), coordinates)
+    if dedup_keys:
+        silver = dedup_latest(silver, dedup_keys, dedup_order or [])
+    return write_partitioned(silver, silver_path, partition)
 
 
 def gold_schema(silver_schema: T.StructType, keys) -> T.StructType:
