@@ -45,7 +45,7 @@ def train_type_classifier(current: DataFrame, type_codes: DataFrame, model_path:
     Predictions cover the holdout (labelled ids ending in '0') and the ids
     without a known type; `predicted_type` is always a type code.
     """
-    data = labelled(current, type_codes).cache()
+    data = labelled(current, type_codes).checkpoint(eager=True)
     holdout = F.col("id").endswith("0")
     train = data.where(F.col("label").isNotNull() & ~holdout)
     model = type_pipeline().fit(train)
@@ -76,7 +76,8 @@ def geo_kmeans_clusters(current: DataFrame, k: int = 12, seed: int = 7) -> DataF
     p = current.where(valid_point(F.col("latitude"), F.col("longitude"))).select("id", "latitude", "longitude")
     lat, lon = F.radians("latitude"), F.radians("longitude")
     xyz = p.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
-    vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz)
+    # The iterations rescan their input, so the feature rows are stored once first.
+    vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40).fit(vec)
     centres = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())]
     cdf = current.sparkSession.createDataFrame(centres, "cluster int, cx double, cy double, cz double").select(

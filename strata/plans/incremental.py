@@ -7,6 +7,9 @@ each step reads a written table and its lineage stays short.
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,15 +66,39 @@ def empty_silver_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SILVER_STATE_SCHEMA)
 
 
-def prepare_runs(feed: DataFrame, path: str) -> str:
-    """Each brewery's row per run (latest landed), typed and with its normalised gold
-    group, stored partitioned by run so that a merge reads only its own run."""
+def save_bucketed(df: DataFrame, path: str, buckets: int, partition_by: str | None = None) -> DataFrame:
+    """Store `df` at `path` as a table bucketed and sorted by brewery id, and read it back.
+
+    Two tables bucketed alike join bucket to bucket: merging a run into the
+    stored state shuffles neither side. The table is registered in the session
+    catalog under a fresh name; its files live at `path`.
+    """
+    name = f"strata_{uuid.uuid4().hex[:16]}"
+    if partition_by:
+        # Rows grouped by partition value (a hot value split over a few tasks), so
+        # each task writes one file per bucket of the values it holds.
+        df = df.hint("rebalance", partition_by)
+    w = df.write.mode("overwrite").format("parquet").bucketBy(buckets, "id").sortBy("id").option("path", path)
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def prepare_runs(feed: DataFrame, path: str, buckets: int, with_groups: bool = True) -> DataFrame:
+    """Each brewery's row per run (latest landed), typed and (optionally) with its
+    normalised gold group, stored partitioned by run (a merge reads only its own
+    run) and bucketed by id."""
     rows = run_rows(feed).select(*SOURCE_FIELDS, "run_id")
-    rows = with_normal_lookup(rows, ["brewery_type", "state"], prefix="g_")
+    if with_groups:
+        rows = with_normal_lookup(rows, ["brewery_type", "state"], prefix="g_")
+    else:
+        rows = rows.withColumns({"g_brewery_type": F.lit(None).cast("string"),
+                                 "g_state": F.lit(None).cast("string")})
     rows = rows.withColumns({
         "longitude": parse_number(F.col("longitude")), "latitude": parse_number(F.col("latitude")),
         "group_type": F.col("g_brewery_type"), "group_state": F.col("g_state")})
-    return replace_partitions(rows.select(*RUN_ROWS_SCHEMA.fieldNames()), path, "run_id")
+    return save_bucketed(rows.select(*RUN_ROWS_SCHEMA.fieldNames()), path, buckets, "run_id")
 
 
 def merge_run(stored: DataFrame, rows: DataFrame, started_at_micros: int,
@@ -118,26 +145,41 @@ def run_order(feed: DataFrame, runs: DataFrame) -> list[tuple[int, int, bool]]:
     return [(int(x.run_id), int(x.t), bool(x.c)) for x in r.orderBy("t", "run_id").collect()]
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def state_buckets(feed: DataFrame, n_runs: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for the silver state: about `rows_per_bucket` breweries each.
+
+    The directory holds roughly one run's worth of rows; the feed's row count
+    comes from Parquet footers, so this costs no scan of the data.
+    """
+    per_run = feed.count() / max(1, n_runs)
+    return max(1, int(math.ceil(per_run / rows_per_bucket)))
+
+
 def upsert_runs(spark: SparkSession, feed: DataFrame, runs: DataFrame, root: str,
-                on_merged=None) -> DataFrame:
+                on_merged=None, buckets: int | None = None, with_groups: bool = False) -> DataFrame:
     """Merge every run into a stored silver table one at a time, in order of start.
 
+    The stored state and the prepared run rows are bucketed alike by id, so each
+    merge is a bucket-to-bucket join without a shuffle of the directory.
     `on_merged(previous, current, run_id)` is called after each merge with the
-    stored states before and after it. Returns the final stored table.
+    stored states before and after it. With `with_groups` the state also carries
+    each brewery's normalised gold group. Returns the final stored table.
     """
     order = run_order(feed, runs)
-    prepared = prepare_runs(feed, f"{root}/run_rows")
+    buckets = buckets or state_buckets(feed, len(order))
+    prepared = prepare_runs(feed, f"{root}/run_rows", buckets, with_groups)
     slots = [f"{root}/silver_a", f"{root}/silver_b"]
-    current = empty_silver_state(spark)
+    current = save_bucketed(empty_silver_state(spark), f"{root}/silver_empty", buckets)
     latest_complete = None
     for i, (run_id, t, complete) in enumerate(order):
         if complete:
             latest_complete = t if latest_complete is None else max(latest_complete, t)
-        rows = read_parquet(spark, prepared, RUN_ROWS_SCHEMA).where(F.col("run_id") == run_id)
+        rows = prepared.where(F.col("run_id") == run_id)
         nxt = merge_run(current, rows, t, latest_complete)
-        path = slots[i % 2]
-        write_partitioned(nxt, path)
-        stored = read_parquet(spark, path, SILVER_STATE_SCHEMA)
+        stored = save_bucketed(nxt, slots[i % 2], buckets)
         if on_merged is not None:
             on_merged(current, stored, run_id)
         current = stored
@@ -195,7 +237,7 @@ def incremental_gold(spark: SparkSession, feed: DataFrame, runs: DataFrame, root
         state["gold"] = refresh_gold(spark, state["gold"], before, after, path)
         state["i"] += 1
 
-    upsert_runs(spark, feed, runs, root, on_merged=step)
+    upsert_runs(spark, feed, runs, root, on_merged=step, with_groups=True)
     return state["gold"]
 
 
