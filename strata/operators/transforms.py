@@ -52,12 +52,19 @@ def rank_versions(df: DataFrame, keys=("id", "run_id"), order=None, name: str =
     """Number the rows of each key group 1, 2, ... in the given order.
 
     The default order is newest landing first (nulls last), then highest page
-    and position.
+    and position. Rows are numbered by one global sort over (keys, order), which
+    range-partitions across tasks, so a key group holding a third of all rows is
+    spread over many tasks; a row's number is its position minus its group's
+    first position, plus one.
     """
+    keys = list(keys)
     if order is None:
         order = (F.desc_nulls_last("landed_at"), F.desc("page"), F.desc("pos"))
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+    numbered = with_position(df, [F.asc_nulls_first(k) for k in keys] + list(order), "__pos")
+    starts = numbered.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.min("__pos").alias("__start"))
+    cond = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys]
+    out = numbered.join(starts, cond).withColumn(name, (F.col("__pos") - F.col("__start") + 1).cast("long"))
+    return out.select(*df.columns, name)
 
 
 def dedup_latest(df: DataFrame, keys=("id", "run_id"), order=("landed_at", "page", "pos")) -> DataFrame:
