@@ -63,17 +63,10 @@ def current_snapshot(feed: DataFrame, runs: DataFrame) -> DataFrame:
     brewery is listed in the latest complete run or any run started after it.
     The newest row is picked by a grouped max, aggregated before the shuffle.
     """
-    info = run_info(feed, runs).select("run_id", "started_at", "recent")
-    rows = feed.join(info, "run_id")
-    newest = F.max(F.struct("started_at", "landed_at", "page", "pos", "run_id",
-                            *[c for c in SOURCE_FIELDS if c != "id"])).alias("n")
-    g = rows.groupBy("id").agg(newest, F.max("recent").alias("is_active"))
-    out = g.select("id", *[F.col(f"n.{c}").alias(c) for c in ATTRIBUTE_FIELDS],
-                   F.col("n.run_id").alias("last_run_id"), "is_active")
-    return out.withColumns({
+    return current_rows_text(feed, runs).withColumns({
         "longitude": parse_number(F.col("longitude")),
         "latitude": parse_number(F.col("latitude")),
-    }).select(*SOURCE_FIELDS, "last_run_id", "is_active")
+    })
 
 
 def current_rows_text(feed: DataFrame, runs: DataFrame) -> DataFrame:

@@ -187,7 +187,7 @@ def _write_marker(spark: SparkSession, paths: LayerPaths, run_id: int, stage: st
         f"{paths.progress}/run_id={int(run_id)}/stage={stage}")
 
 
-def _clear_from(spark: SparkSession, paths: LayerPaths, run_id: int, stage: str) -> None:
+def reset_progress(spark: SparkSession, paths: LayerPaths, run_id: int, stage: str) -> None:
     """Forget the stages from `stage` on: an empty marker replaces each one."""
     for s in STAGES[STAGES.index(stage):]:
         _write_marker(spark, paths, run_id, s, False)
@@ -230,7 +230,7 @@ def run_stages(spark: SparkSession, pages: DataFrame, paths: LayerPaths, run_id:
 def full_refresh(spark: SparkSession, pages: DataFrame, root: str, run_id: int) -> DataFrame:
     """All four stages of one run, from API pages to gold; returns the stored gold table."""
     paths = LayerPaths(root)
-    _clear_from(spark, paths, run_id, "landing")
+    reset_progress(spark, paths, run_id, "landing")
     return run_stages(spark, pages, paths, run_id, STAGES)
 
 
@@ -247,7 +247,7 @@ def resume_refresh(spark: SparkSession, pages: DataFrame, root: str, run_id: int
     missing = [s for s in needed if s not in done]
     if missing:
         raise RuntimeError(f"run {run_id}: stages {missing} have not finished; resume from {missing[0]}")
-    _clear_from(spark, paths, run_id, stage)
+    reset_progress(spark, paths, run_id, stage)
     return run_stages(spark, pages, paths, run_id, STAGES[STAGES.index(stage):])
 
 
