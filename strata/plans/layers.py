@@ -262,7 +262,8 @@ def resume_point(spark: SparkSession, root: str, run_id: int) -> str | None:
 
 def default_pages_run(pages: DataFrame) -> int:
     """The latest run whose pages reached an end page (else the latest run)."""
-    classified = P.classify_pages(P.final_attempts(pages.select("run_id", "page", "attempt", "status", "body")))
+    cols = ["fetch_id", "run_id", "page", "attempt", "status", "body"]
+    classified = P.classify_pages(P.final_attempts(pages.select(*cols)))
     row = classified.groupBy("run_id").agg(F.max(F.col("page_class") == "end").alias("ended")).orderBy(
         F.desc("ended"), F.desc("run_id")).first()
     return int(row.run_id)
