@@ -26,14 +26,12 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_LATEST_SQL = "WITH " + SQL_CURRENT + """,
+app2 AS (SELECT f.id, f.run_id, i.started_at FROM brewery_feed f JOIN info2 i USING (run_id)),
 firsts AS (SELECT id, arg_min(run_id, started_at) AS first_run_id FROM app2 GROUP BY id)
 SELECT s.id, s.name, s.brewery_type, s.address_1, s.address_2, s.address_3, s.city, s.state_province,
        s.postal_code, s.country, s.longitude, s.latitude, s.phone, s.website_url, s.state, s.street,
        f.first_run_id, s.last_run_id, s.is_active
 FROM snap s JOIN firsts f USING (id)"""
-UPSERT_LATEST_SQL = UPSERT_LATEST_SQL.replace(
-    ",\nfirsts AS", ",\napp2 AS (SELECT f.id, f.run_id, i.started_at FROM brewery_feed f JOIN info2 i USING (run_id)),"
-    "\nfirsts AS", 1)
 
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +166,9 @@ rc AS (SELECT run_id, """ + sql_normal("brewery_type") + """ AS brewery_type, ""
               count(*) AS breweries
        FROM app GROUP BY ALL)"""
 
+RUN_COUNTS_SQL = _SQL_RUN_COUNTS + """
+SELECT run_id, brewery_type, state, breweries FROM rc"""
+
 GOLD_DAILY_SQL = _SQL_RUN_COUNTS + """
 SELECT rc.run_id, r.logical_date, rc.brewery_type, rc.state, rc.breweries
 FROM rc JOIN extract_runs r USING (run_id)"""
