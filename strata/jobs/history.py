@@ -342,3 +342,22 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known states without a current brewery of an operating type."""
     return D.coverage_gaps(current(spark, data_dir), read_table(spark, data_dir, "type_codes"),
                            read_table(spark, data_dir, "geo_areas"))
+
+
+ADDRESS_CHANGES_SQL = "WITH " + SQL_APPEARANCES + """,
+seq AS (
+  SELECT *, row_number() OVER w AS k, """ + ", ".join(
+    f"lag({c}) OVER w AS prev_{c}" for c in H.LOCATION_FIELDS) + """
+  FROM app WINDOW w AS (PARTITION BY id ORDER BY started_at, run_id)),
+long AS (
+  SELECT id, run_id, started_at,
+         unnest([""" + ", ".join(f"'{c}'" for c in H.LOCATION_FIELDS) + """]) AS field,
+         unnest([""" + ", ".join(f"prev_{c}" for c in H.LOCATION_FIELDS) + """]) AS old_value,
+         unnest([""" + ", ".join(H.LOCATION_FIELDS) + """]) AS new_value
+  FROM seq WHERE k > 1)
+SELECT * FROM long WHERE old_value IS DISTINCT FROM new_value"""
+
+
+def address_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brewery and run, the location fields that changed since its previous appearance."""
+    return H.address_change_log(feed(spark, data_dir), runs(spark, data_dir))

@@ -179,3 +179,18 @@ FROM h WHERE website_host IS NOT NULL GROUP BY website_host HAVING count(DISTINC
 def website_domain_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Website hosts shared by two or more current breweries, with their ids."""
     return Q.website_domain_groups(current(spark, data_dir))
+
+
+CITY_NORMALIZATION_SQL = """
+WITH s AS (SELECT """ + sql_normal("state") + " AS state, " + sql_normal("city") + """ AS nc, city AS raw_value,
+                  count(*) AS rows
+           FROM brewery_feed WHERE city IS NOT NULL GROUP BY ALL),
+s2 AS (SELECT * FROM s WHERE nc IS NOT NULL),
+b AS (SELECT state, nc, arg_min(raw_value, (-rows, raw_value)) AS canonical_city FROM s2 GROUP BY ALL)
+SELECT s2.state, s2.raw_value, b.canonical_city, s2.rows
+FROM s2 JOIN b ON s2.state IS NOT DISTINCT FROM b.state AND s2.nc = b.nc"""
+
+
+def city_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw city spellings per normalised state with their canonical spelling."""
+    return Q.city_normalization(feed(spark, data_dir))

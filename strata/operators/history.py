@@ -270,3 +270,18 @@ def type_mix_trend(feed: DataFrame, runs: DataFrame) -> DataFrame:
     return by_type.join(totals, "run_id").join(info, "run_id").select(
         "run_id", "logical_date", "brewery_type", F.col("breweries").cast("long").alias("breweries"),
         (F.col("breweries") / F.col("total")).alias("share"))
+
+
+LOCATION_FIELDS = ["address_1", "city", "state", "postal_code", "longitude", "latitude"]
+
+
+def address_change_log(feed: DataFrame, runs: DataFrame, fields=LOCATION_FIELDS) -> DataFrame:
+    """Per brewery and run, each location field that changed since its previous appearance,
+    with the old and new text, for geocoding review."""
+    app = _with_previous(appearances(feed, runs), fields).where(~F.col("first"))
+    changes = F.array(*[
+        F.when(~F.col(f).eqNullSafe(F.col(f"prev_{f}")),
+               F.struct(F.lit(f).alias("field"), F.col(f"prev_{f}").alias("old_value"), F.col(f).alias("new_value")))
+        for f in fields])
+    return app.select("id", "run_id", "started_at", F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c")) \
+        .select("id", "run_id", "started_at", "c.field", "c.old_value", "c.new_value")

@@ -160,3 +160,16 @@ def website_domain_groups(current: DataFrame) -> DataFrame:
     g = h.groupBy("website_host").agg(F.countDistinct("id").alias("breweries"),
                                       F.array_sort(F.collect_set("id")).alias("ids"))
     return g.where(F.col("breweries") >= 2)
+
+
+def city_normalization(feed: DataFrame) -> DataFrame:
+    """Every raw spelling of city within each normalised state, with the group's canonical
+    spelling (its most frequent raw spelling, ties to the smallest) and row counts."""
+    raw = feed.where(F.col("city").isNotNull()).groupBy("state", "city").agg(F.count(F.lit(1)).alias("rows"))
+    n = with_normal_lookup(raw, ["state", "city"]).where(F.col("n_city").isNotNull())
+    spellings = n.groupBy("n_state", "n_city", F.col("city").alias("raw_value")).agg(
+        F.sum("rows").cast("long").alias("rows"))
+    best = spellings.groupBy(F.col("n_state").alias("b_state"), F.col("n_city").alias("b_city")).agg(
+        F.min(F.struct(F.negative("rows").alias("r"), F.col("raw_value").alias("v"))).alias("best"))
+    j = spellings.join(best, F.col("n_state").eqNullSafe(F.col("b_state")) & (F.col("n_city") == F.col("b_city")))
+    return j.select(F.col("n_state").alias("state"), "raw_value", F.col("best.v").alias("canonical_city"), "rows")

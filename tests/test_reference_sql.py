@@ -70,6 +70,8 @@ CASES = [
     (pg.page_latency_report, pg.PAGE_LATENCY_SQL),
     (hist.type_mix_trend, hist.TYPE_MIX_TREND_SQL),
     (hist.coverage_gaps, hist.COVERAGE_GAPS_SQL),
+    (qa.city_normalization, qa.CITY_NORMALIZATION_SQL),
+    (hist.address_change_log, hist.ADDRESS_CHANGES_SQL),
 ]
 
 
