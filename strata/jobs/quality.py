@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.jobs.common import (SQL_CURRENT, SQL_CURRENT_TEXT, current, feed, runs, sql_blank, sql_normal,
                                 sql_number, sql_strip, sql_valid_point)
 from strata.operators import history as H
 from strata.operators import quality as Q
-from strata.schema import SOURCE_FIELDS
+from strata.schema import FEED_SCHEMA, SOURCE_FIELDS
+from strata.sources.files import read_parquet
 from strata.session import new_work_path, read_table
 from strata.sources.sinks import write_partitioned
 
@@ -56,13 +58,13 @@ def quarantine_records(spark: SparkSession, data_dir: str, root: str | None = No
     root = root or new_work_path(spark, "quarantine")
     checked = Q.with_reasons(feed(spark, data_dir), read_table(spark, data_dir, "type_codes"),
                              read_table(spark, data_dir, "geo_areas"))
+    schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
     write_partitioned(checked, f"{root}/checked", "run_id")
-    stored = spark.read.parquet(f"{root}/checked")
+    stored = read_parquet(spark, f"{root}/checked", schema)
     write_partitioned(stored.where(F.size("reasons") == 0).drop("reasons"), f"{root}/clean", "run_id")
     write_partitioned(stored.where(F.size("reasons") > 0), f"{root}/quarantine", "run_id")
     write_partitioned(Q.quarantine_counts(stored), f"{root}/counts")
-    bad = spark.read.parquet(f"{root}/quarantine")
-    return bad.select(*feed(spark, data_dir).columns, "reasons")
+    return read_parquet(spark, f"{root}/quarantine", schema)
 
 
 DATA_QUALITY_SQL = """
