@@ -1,8 +1,10 @@
 """Entity matching: duplicate listings, their clusters, and near-identical names.
 
-Candidate pairs come only from equi-joins on a shared key (same city and name,
-same phone, same similarity-sketch band), never from pairing every row of a
-group with every other row and filtering afterwards.
+Pairs come only from equi-joins on a shared key (same city and name, same
+phone, same similarity-sketch band). For exact keys every joined pair is an
+answer, so the work is the size of the output; near-duplicate names join only
+within sketch bands and then check the exact similarity. Clusters avoid pairs
+altogether by linking each key group to its smallest id.
 """
 
 from __future__ import annotations
@@ -52,13 +54,14 @@ def duplicate_candidates(current: DataFrame) -> DataFrame:
     return both.select("id_a", "id_b", F.when(F.size("rules") > 1, "both").otherwise(F.element_at("rules", 1)).alias("rule"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each vertex of an undirected graph with the smallest vertex of its component.
 
     Input: `src, dst`. Each round takes, per vertex, the smallest label among
     itself and its neighbours (a grouped join over the edges), then jumps each
     label to its own label's label, which halves path lengths; labels are
-    checkpointed per round to cut lineage. Stops when a round changes nothing.
+    checkpointed per round to cut lineage. Stops when a round changes nothing;
+    raises if that has not happened after `max_rounds` rounds.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -74,8 +77,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select(F.col("v").alias("vertex"), "label")
+            return labels.select(F.col("v").alias("vertex"), "label")
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def entity_clusters(current: DataFrame) -> DataFrame:
