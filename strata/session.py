@@ -19,12 +19,17 @@ def shared_dir(spark: SparkSession) -> str:
     else the `spark.checkpoint.dir` setting. Jobs never fall back to a
     machine-local folder, because executors on other hosts could not see it.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a Spark Connect session: the server owns the checkpoint folder
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if context is not None:
+            context.setCheckpointDir(configured)
         return configured
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
