@@ -80,7 +80,7 @@ class LayerPaths:
 def landing_lines(elements: DataFrame) -> DataFrame:
     """`run_id, value`: each record as one JSON object line with all its own fields,
     led by its page (`_page`) and position (`_pos`)."""
-    obj = F.to_json(F.col("e"))
+    obj = F.col("text")
     rest = F.when(obj == "{}", F.lit("}")).otherwise(F.concat(F.lit(","), obj.substr(F.lit(2), F.length(obj))))
     line = F.concat(F.lit('{"_page":'), F.col("page").cast("string"),
                     F.lit(',"_pos":'), F.col("pos").cast("string"), rest)

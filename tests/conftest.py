@@ -62,7 +62,7 @@ def norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.floating, float)):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, np.bool_):
@@ -82,6 +82,35 @@ def norm(v):
     return v
 
 
+def _split(row):
+    exact = tuple(x for x in row if not isinstance(x, float))
+    floats = tuple(x for x in row if isinstance(x, float))
+    return exact, floats
+
+
+def same_rows(a: Counter, b: Counter, rel: float = 1e-9) -> bool:
+    """Multisets of rows equal, floats compared with a relative tolerance."""
+    if sum(a.values()) != sum(b.values()):
+        return False
+    if a == b:
+        return True
+    ga, gb = {}, {}
+    for bag_, groups in ((a, ga), (b, gb)):
+        for row, n in bag_.items():
+            exact, floats = _split(row)
+            groups.setdefault(exact, []).extend([floats] * n)
+    if ga.keys() != gb.keys():
+        return False
+    for k in ga:
+        xs, ys = sorted(ga[k]), sorted(gb[k])
+        if len(xs) != len(ys):
+            return False
+        for x, y in zip(xs, ys):
+            if not all(math.isclose(p, q, rel_tol=rel, abs_tol=1e-9) for p, q in zip(x, y)):
+                return False
+    return True
+
+
 def bag(pdf: pd.DataFrame, cols) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in pdf[list(cols)].itertuples(index=False, name=None))
 
@@ -91,5 +120,5 @@ def assert_same(sdf, sql: str, data_dir: str):
     exp = duck(data_dir).execute(sql).df()
     assert list(exp.columns) == list(got.columns) or sorted(exp.columns) == sorted(got.columns)
     a, b = bag(got, sdf.columns), bag(exp, sdf.columns)
-    assert a == b, (f"rows spark={len(got)} sql={len(exp)} only_spark={list((a - b).elements())[:3]} "
+    assert same_rows(a, b), (f"rows spark={len(got)} sql={len(exp)} only_spark={list((a - b).elements())[:3]} "
                     f"only_sql={list((b - a).elements())[:3]}")
