@@ -22,8 +22,8 @@ def approx_distinct_by_state(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_coordinate_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
     """10th, 50th and 90th percentiles of latitude and longitude per state (rank error 1/accuracy)."""
-    p = current.where(valid_point(F.col("latitude"), F.col("longitude"))).withColumn(
-        "n_state", normal_text(F.col("state"))).where(F.col("n_state").isNotNull())
+    p = with_normal_lookup(current.where(valid_point(F.col("latitude"), F.col("longitude"))), ["state"])
+    p = p.where(F.col("n_state").isNotNull())
     qs = [0.1, 0.5, 0.9]
     g = p.groupBy(F.col("n_state").alias("state")).agg(
         F.count(F.lit(1)).alias("points"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import normal_key, normal_text
+from strata.functions.text import normal_key, normal_text, with_normal_lookup
 
 # The twelve brewery type codes, in the column order of the state-by-type layout.
 TYPE_COLUMNS = ["micro", "nano", "regional", "brewpub", "large", "planning", "bar",
@@ -18,7 +18,8 @@ TYPE_COLUMNS = ["micro", "nano", "regional", "brewpub", "large", "planning", "ba
 
 
 def with_normal(df: DataFrame, *cols: str) -> DataFrame:
-    return df.withColumns({f"n_{c}": normal_text(F.col(c)) for c in cols})
+    """Add `n_<col>`, the normal form of each column, computed once per distinct spelling."""
+    return with_normal_lookup(df, list(cols))
 
 
 def type_state_grid(current: DataFrame, type_codes: DataFrame, geo_areas: DataFrame) -> DataFrame:

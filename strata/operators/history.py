@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import normal_key, normal_text, parse_number
+from strata.functions.text import normal_key, parse_number, with_normal_lookup
 from strata.operators.transforms import latest_per_key
 from strata.schema import ATTRIBUTE_FIELDS, SOURCE_FIELDS
 
@@ -137,8 +137,9 @@ def lifecycle(feed: DataFrame, runs: DataFrame) -> DataFrame:
 def type_transitions(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Moves between normalised types across consecutive appearances of each brewery."""
     w = Window.partitionBy("id").orderBy("started_at", "run_id")
-    app = appearances(feed, runs).select("id", "run_id", "started_at",
-                                         _type_key(F.col("brewery_type")).alias("t"))
+    app = with_normal_lookup(appearances(feed, runs).select("id", "run_id", "started_at", "brewery_type"),
+                             ["brewery_type"], normal_key, "k_").select(
+        "id", "run_id", "started_at", F.col("k_brewery_type").alias("t"))
     moves = app.select("id", F.lag("t").over(w).alias("from_type"), F.col("t").alias("to_type"),
                        (F.row_number().over(w) > 1).alias("has_prev"))
     moves = moves.where(F.col("has_prev") & ~F.col("from_type").eqNullSafe(F.col("to_type")))
@@ -146,11 +147,6 @@ def type_transitions(feed: DataFrame, runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("id").alias("breweries"))
 
 
-def _type_key(c: Column) -> Column:
-    """Type compared across runs: NFC, trimmed, lower case, '' as null."""
-    return normal_key(c)
-
-
 def field_change_frequency(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per attribute field: changes between consecutive appearances, and breweries changed."""
     app = _with_previous(appearances(feed, runs))
@@ -199,8 +195,9 @@ def snapshot_diff(feed: DataFrame, runs: DataFrame, run_a: int | None = None,
 def churn_by_state(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per complete run and normalised state: breweries listed, newly added and removed."""
     info = run_info(feed, runs).where("complete").select("run_id", "prev_complete", "next_complete")
-    app = run_rows(feed.join(info.select("run_id"), "run_id")).select(
-        "id", "run_id", normal_key_state(F.col("state")).alias("state")).join(info, "run_id")
+    app = with_normal_lookup(run_rows(feed.join(info.select("run_id"), "run_id")).select("id", "run_id", "state"),
+                             ["state"], normal_key, "k_")
+    app = app.select("id", "run_id", F.col("k_state").alias("state")).join(info, "run_id")
     prev_ids = app.select("id", F.col("run_id").alias("prev_complete"), F.lit(True).alias("was_there"))
     cur = app.join(prev_ids, ["id", "prev_complete"], "left")
     listed = cur.groupBy("run_id", "state").agg(
@@ -222,16 +219,11 @@ def churn_by_state(feed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def normal_key_state(c: Column) -> Column:
-    """State compared across runs: NFC, trimmed, lower case, '' as null."""
-    return normal_key(c)
-
-
 def normal_counts_per_run(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, normalised type and state: distinct breweries, each by its latest row."""
     rows = run_rows(feed.select("id", "run_id", "landed_at", "page", "pos", "brewery_type", "state"))
-    rows = rows.select("run_id", normal_text(F.col("brewery_type")).alias("brewery_type"),
-                       normal_text(F.col("state")).alias("state"))
+    rows = with_normal_lookup(rows, ["brewery_type", "state"]).select(
+        "run_id", F.col("n_brewery_type").alias("brewery_type"), F.col("n_state").alias("state"))
     return rows.groupBy("run_id", "brewery_type", "state").agg(F.count(F.lit(1)).alias("breweries"))
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.geo import haversine_km, valid_point
-from strata.functions.text import normal_key, website_host
+from strata.functions.text import normal_key, website_host, with_normal_lookup
 
 
 def labelled(current: DataFrame, type_codes: DataFrame) -> DataFrame:
     """Current breweries with `label` (a known type code or null) and model text."""
     codes = type_codes.select(F.col("type_code").alias("label"))
-    n = current.withColumn("label_raw", normal_key(F.col("brewery_type")))
-    n = n.join(codes, n.label_raw == codes.label, "left").drop("label_raw")
+    n = with_normal_lookup(current, ["brewery_type"], normal_key, "label_raw_")
+    n = n.join(codes, F.col("label_raw_brewery_type") == F.col("label"), "left").drop("label_raw_brewery_type")
     host = F.coalesce(website_host(F.col("website_url")), F.lit(""))
     text = F.concat_ws(" ", F.lower(F.coalesce(F.col("name"), F.lit(""))),
                        F.regexp_replace(host, r"[.\-]", " "))

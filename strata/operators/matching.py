@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import normal_text, phone_digits
+from strata.functions.text import normal_text, phone_digits, with_normal_lookup
 
 
 def match_keys(current: DataFrame) -> DataFrame:
     """`id, city_key, name_key, phone_key` for matching listings."""
     name = F.regexp_replace(normal_text(F.col("name")), " llc$", "")
-    return current.select("id", normal_text(F.col("city")).alias("city_key"),
-                          F.when(name != "", name).alias("name_key"),
-                          phone_digits(F.col("phone")).alias("phone_key"))
+    keyed = with_normal_lookup(current.select("id", "name", "city", "phone"), ["city"])
+    return keyed.select("id", F.col("n_city").alias("city_key"),
+                        F.when(name != "", name).alias("name_key"),
+                        phone_digits(F.col("phone")).alias("phone_key"))
 
 
 def _keyed(keys: DataFrame, cols: list[str]) -> DataFrame:
@@ -118,7 +119,8 @@ def name_near_duplicates(current: DataFrame, threshold: float = 0.8, bands: int
     of each candidate is then computed, so every reported value is exact; a pair
     at the threshold is found with probability 1 - (1 - 0.8^r)^b.
     """
-    n = current.select("id", normal_text(F.col("state")).alias("st"), normal_text(F.col("name")).alias("nm"))
+    n = with_normal_lookup(current.select("id", "state", "name"), ["state"]).select(
+        "id", F.col("n_state").alias("st"), normal_text(F.col("name")).alias("nm"))
     n = n.where(F.col("st").isNotNull() & F.col("nm").isNotNull()).withColumn("g", trigrams(F.col("nm")))
     k = bands * rows_per_band
     mins = [F.array_min(F.transform("g", _seeded_hash(seed + i))) for i in range(k)]

@@ -138,9 +138,9 @@ def coordinate_quality(current_text: DataFrame, geo_areas: DataFrame) -> DataFra
     """Per normalised state: breweries with valid, missing or invalid coordinates, and
     valid points outside their own state's box."""
     c = current_text.select("id", "state", "longitude", "latitude")
-    c = c.withColumns({"cls": coordinate_class(F.col("longitude"), F.col("latitude")),
-                       "n_state": normal_text(F.col("state")),
-                       "x": parse_number(F.col("longitude")), "y": parse_number(F.col("latitude"))})
+    c = with_normal_lookup(c, ["state"]).withColumns({
+        "cls": coordinate_class(F.col("longitude"), F.col("latitude")),
+        "x": parse_number(F.col("longitude")), "y": parse_number(F.col("latitude"))})
     boxes = geo_areas.select(normal_text(F.col("state")).alias("g_state"), "min_latitude", "max_latitude",
                              "min_longitude", "max_longitude")
     j = c.join(boxes, c.n_state == boxes.g_state, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_point
-from strata.functions.text import normal_text
+from strata.functions.text import normal_text, with_normal_lookup
 from strata.operators.quality import in_box
 from strata.operators.transforms import with_position
 
@@ -36,8 +36,8 @@ def geo_grid_density(current: DataFrame) -> DataFrame:
 
 def impute_missing_coordinates(current: DataFrame) -> DataFrame:
     """A location for breweries lacking one: the mean point of the same city and state."""
-    n = current.withColumns({"n_city": normal_text(F.col("city")), "n_state": normal_text(F.col("state")),
-                             "ok": F.coalesce(valid_point(F.col("latitude"), F.col("longitude")), F.lit(False))})
+    n = with_normal_lookup(current, ["city", "state"]).withColumn(
+        "ok", F.coalesce(valid_point(F.col("latitude"), F.col("longitude")), F.lit(False)))
     donors = (n.where(F.col("ok") & F.col("n_city").isNotNull() & F.col("n_state").isNotNull())
               .groupBy("n_city", "n_state").agg(F.avg("latitude").alias("d_lat"), F.avg("longitude").alias("d_lon"),
                                                 F.count(F.lit(1)).alias("donors")))
@@ -67,7 +67,7 @@ def group_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def coordinate_outliers(current: DataFrame, min_group: int = 5, max_km: float = 50.0) -> DataFrame:
     """Breweries farther than `max_km` from the median point of their city (cities of 5+)."""
-    p = located(current).withColumns({"n_city": normal_text(F.col("city")), "n_state": normal_text(F.col("state"))})
+    p = with_normal_lookup(located(current), ["city", "state"])
     p = p.where(F.col("n_city").isNotNull() & F.col("n_state").isNotNull()).select(
         "id", "n_state", "n_city", "latitude", "longitude").cache()
     sizes = p.groupBy("n_state", "n_city").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_group)
@@ -92,7 +92,7 @@ def _box_cells(geo_areas: DataFrame) -> DataFrame:
 
 def coordinates_outside_state(current: DataFrame, geo_areas: DataFrame) -> DataFrame:
     """Breweries whose valid point lies outside their own state's box, and the state it lies in."""
-    p = located(current).withColumn("n_state", normal_text(F.col("state")))
+    p = with_normal_lookup(located(current), ["state"])
     own = geo_areas.select(normal_text(F.col("state")).alias("n_state"), F.col("state").alias("own_state"),
                            "min_latitude", "max_latitude", "min_longitude", "max_longitude")
     p = p.join(own, "n_state").where(~in_box(F.col("latitude"), F.col("longitude")))
