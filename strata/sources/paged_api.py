@@ -117,3 +117,14 @@ def crawl(spark: SparkSession, fetch: Fetch, store: str, wave_size: int = 256, p
     if end is None:
         end = pages.where(~F.coalesce(F.col("status") == 404, F.lit(False))).agg(F.max("page").alias("e")).first().e
     return (pages.where(F.col("page") <= end) if end is not None else pages.limit(0)), k
+
+
+def as_requests(pages: DataFrame, run_id: int) -> DataFrame:
+    """Fetched pages as the request rows of one run, ready for the landing job.
+
+    Each page is one request (retries happened inside the fetch); request ids are
+    made unique across runs from the run id and page number.
+    """
+    run = F.lit(int(run_id)).cast("long")
+    return pages.select((run * F.lit(1_000_000_000) + F.col("page")).alias("fetch_id"),
+                        run.alias("run_id"), "page", F.lit(1).alias("attempt"), "status", "body", "error")

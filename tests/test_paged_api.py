@@ -50,3 +50,12 @@ def test_crawl_in_waves(spark):
     assert waves == 3 and sorted(r.page for r in pages.collect()) == list(range(1, 41))
     pages, waves = A.crawl(spark, fake_api(absent_after=20), new_work_path(spark, "crawl"), wave_size=16)
     assert waves == 3 and sorted(r.page for r in pages.collect()) == list(range(1, 21))
+
+
+def test_fetched_pages_feed_the_refresh(spark):
+    from strata.plans.layers import full_refresh
+
+    fetched = A.read_pages(spark, fake_api(end_page=4), new_work_path(spark, "pages"), max_pages=10)
+    gold = full_refresh(spark, A.as_requests(fetched, run_id=42), new_work_path(spark, "lake"), 42)
+    # Each fake page holds one record without a type or state: one group counting 0.
+    assert [tuple(r) for r in gold.collect()] == [(None, None, 0)]
