@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.geo import valid_point
-from strata.functions.text import normal_text, with_normal_lookup
+from strata.functions.text import with_normal_lookup
 
 
 def approx_distinct_by_state(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
