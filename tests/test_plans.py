@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -55,3 +56,16 @@ def test_silver_job_can_deduplicate(spark):
     L.silver_job(spark, bronze, silver, dedup_keys=["id"], dedup_order=["name"])
     got = sorted((r.id, r.name) for r in read_parquet(spark, silver, SILVER_SCHEMA).collect())
     assert got == [("a", "y"), ("b", "z")]
+
+
+def test_top_k_per_state_limits_before_the_window(spark, sf0001):
+    plan = plan_of(hist.top_cities_per_state(spark, sf0001))
+    assert "WindowGroupLimit" in plan
+
+
+def test_newest_row_per_key_aggregates_before_the_shuffle(spark, sf0001):
+    feed = spark.read.parquet(f"{sf0001}/brewery_feed.parquet")
+    plan = plan_of(X.dedup_latest(feed))
+    assert "Window" not in plan
+    # A partial aggregate before the exchange and a final one after it.
+    assert len(re.findall(r"\(\d+\) \w*Aggregate", plan)) >= 2
