@@ -10,14 +10,17 @@ from strata.session import read_table
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed (`brewery_feed`)."""
     return read_table(spark, data_dir, "brewery_feed")
 
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extraction run log (`extract_runs`)."""
     return read_table(spark, data_dir, "extract_runs")
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw API responses (`api_pages`), one row per request."""
     return read_table(spark, data_dir, "api_pages")
 
 
@@ -45,6 +48,7 @@ def sql_key(x: str) -> str:
 
 
 def sql_strip(x: str) -> str:
+    """Text without leading and trailing white space."""
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
@@ -56,10 +60,12 @@ def sql_number(x: str) -> str:
 
 
 def sql_blank(x: str) -> str:
+    """True when the text is null or empty after trimming."""
     return f"({x} IS NULL OR {sql_strip(x)} = '')"
 
 
 def sql_valid_point(lat: str, lon: str) -> str:
+    """A usable location: both present, in range, not (0, 0)."""
     return (f"({lat} IS NOT NULL AND {lon} IS NOT NULL AND {lat} BETWEEN -90 AND 90 "
             f"AND {lon} BETWEEN -180 AND 180 AND NOT ({lat} = 0 AND {lon} = 0))")
 

@@ -82,6 +82,7 @@ def current_rows_text(feed: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def active(snapshot: DataFrame) -> DataFrame:
+    """Breweries of a snapshot still listed (`is_active`)."""
     return snapshot.where(F.col("is_active"))
 
 

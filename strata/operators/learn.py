@@ -64,6 +64,7 @@ def train_type_classifier(current: DataFrame, type_codes: DataFrame, model_path:
 
 
 def load_type_classifier(path: str) -> PipelineModel:
+    """A stored type classifier, for scoring later."""
     return PipelineModel.load(path)
 
 

@@ -129,6 +129,7 @@ def coordinate_class(lon_text: Column, lat_text: Column) -> Column:
 
 
 def in_box(lat: Column, lon: Column, box_prefix: str = "") -> Column:
+    """True when the point lies in the box given by the `min_`/`max_` columns (edges inside)."""
     p = box_prefix
     return (lat.between(F.col(f"{p}min_latitude"), F.col(f"{p}max_latitude"))
             & lon.between(F.col(f"{p}min_longitude"), F.col(f"{p}max_longitude")))

@@ -42,6 +42,7 @@ def load_runs_into_bronze(landed: DataFrame, bronze_path: str) -> str:
 
 
 def read_bronze_runs(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The bronze-by-run table: sixteen text fields and run_id."""
     return read_parquet(spark, bronze_path, BRONZE_RUN_SCHEMA)
 
 
@@ -63,6 +64,7 @@ RUN_ROWS_SCHEMA = T.StructType(
 
 
 def empty_silver_state(spark: SparkSession) -> DataFrame:
+    """A silver state with no breweries, the start of a sequence of merges."""
     return spark.createDataFrame([], SILVER_STATE_SCHEMA)
 
 
@@ -271,5 +273,6 @@ def backfill_gold(feed: DataFrame, runs: DataFrame, gold_path: str, first=None,
 
 
 def read_gold_by_date(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The gold-by-date table, logical date first."""
     return read_parquet(spark, gold_path, GOLD_BY_DATE_SCHEMA).select(
         "logical_date", "run_id", "brewery_type", "state", "qty_brewery_type_location")

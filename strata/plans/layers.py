@@ -158,6 +158,7 @@ def silver_job(spark: SparkSession, bronze_path: str, silver_path: str,
 
 
 def gold_schema(silver_schema: T.StructType, keys) -> T.StructType:
+    """The gold table's schema: the key columns' types from silver, then the count."""
     by_name = {f.name: f for f in silver_schema.fields}
     return T.StructType([by_name[k] for k in keys] + [T.StructField(GOLD_COUNT, T.LongType())])
 

@@ -74,6 +74,7 @@ def fetch_page_range(spark: SparkSession, fetch: Fetch, first: int, last: int, p
 
 
 def is_end(status, body):
+    """An end page: a 2xx answer whose body is an empty JSON array."""
     return is_ok_status(status) & (F.size(elements(body)) == 0)
 
 
