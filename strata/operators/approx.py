@@ -34,8 +34,12 @@ def approx_coordinate_quantiles(current: DataFrame, accuracy: int = 10000) -> Da
                     *[F.col("lon")[i].alias(f"lon_p{int(q * 100)}") for i, q in enumerate(qs)])
 
 
-def approx_top_cities(feed: DataFrame, k: int = 10, tracked: int = 10000) -> DataFrame:
-    """The k cities with the most landed rows, from a frequent-items sketch."""
+def approx_top_cities(feed: DataFrame, k: int = 10, tracked: int = 100_000) -> DataFrame:
+    """The k cities with the most landed rows, from a frequent-items sketch.
+
+    The sketch tracks `tracked` items per task; counts are exact while the
+    distinct cities stay under it, and the error grows with rows per tracked item.
+    """
     n = with_normal_lookup(feed.select("city"), ["city"]).where(F.col("n_city").isNotNull())
     top = n.agg(F.expr(f"approx_top_k(n_city, {int(k)}, {int(tracked)})").alias("top"))
     return top.select(F.explode("top").alias("t")).select(
