@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpointed in the shared folder, which also cuts the lineage.
     """
     ends = edges.select("src", "dst").where("src <> dst")
-    links = ends.unionByName(ends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    links = links.checkpoint(eager=True)
+    both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = ends.select(F.inline(both)).distinct().checkpoint(eager=True)
     handed: list[DataFrame] = []
     while not links.isEmpty():
         draw = F.lit(len(handed))
