@@ -21,19 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     does not appear. Runs until no edge is left. Each round's hand-overs are
     checkpointed in the shared folder, which also cuts the lineage.
     """
-    ends = edges.select("src", "dst").where("src <> dst")
     both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = ends.select(F.inline(both)).distinct().checkpoint(eager=True)
+    links = (edges.where("src <> dst").select(F.inline(both)).distinct()
+             .withColumn("draw", F.lit(0)).checkpoint(eager=True))
     handed: list[DataFrame] = []
     while not links.isEmpty():
-        draw = F.lit(len(handed))
-        near = links.groupBy("src").agg(F.min(F.struct(F.xxhash64(draw, "dst").alias("h"), F.col("dst").alias("v"))).alias("n"))
-        own = F.struct(F.xxhash64(draw, "src").alias("h"), F.col("src").alias("v"))
+        number = F.xxhash64("draw", "dst").alias("h"), F.xxhash64("draw", "src").alias("h")
+        near = links.groupBy("src", "draw").agg(F.min(F.struct(number[0], F.col("dst").alias("v"))).alias("n"))
+        own = F.struct(number[1], F.col("src").alias("v"))
         to = near.select(F.col("src").alias("v"), F.least(own, F.col("n"))["v"].alias("to")).checkpoint(eager=True)
         handed.append(to)
         links = (links.join(to.select(F.col("v").alias("src"), F.col("to").alias("a")), "src")
                  .join(to.select(F.col("v").alias("dst"), F.col("to").alias("b")), "dst")
-                 .where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+                 .where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst"), (F.col("draw") + 1).alias("draw"))
                  .distinct().checkpoint(eager=True))
     if not handed:
         return links.select(F.col("src").alias("vertex"), F.col("dst").alias("label"))
