@@ -11,24 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pair_blocks(rows: DataFrame, group: str, member: str, most: int, weight: Column | None = None) -> DataFrame:
+def pair_blocks(rows: DataFrame, member: str) -> DataFrame:
     """Deal each group out so that any two of its members meet in exactly one bounded place.
 
-    A group is cut into as few blocks of about `most` members (or units of
-    `weight`) as it needs, and every pair of blocks gets a place of its own, named
-    by `group, low, high`; `block` is the row's own block. A group of one block
-    is sent once; groups with one member are left out.
+    Each row says into how many `blocks` its group is cut. Every pair of blocks
+    gets a place of its own, named by the group and `low, high`; `block` is the
+    row's own block. A group of one block is sent once.
     """
-    weight = F.lit(1) if weight is None else weight
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("members"), F.sum(weight).alias("weight"))
-    cut = sizes.where("members > 1").select(group, F.ceil(F.col("weight") / most).cast("int").alias("blocks"))
-    dealt = rows.join(cut, group).withColumn("block", F.pmod(F.xxhash64(F.lit("block"), member), "blocks").cast("int"))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), member), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     return (dealt.select("*", other)
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .drop("blocks", "other"))
 
 
+def blocks_of(weight: Column, most: int) -> Column:
+    """How many blocks of about `most` a group of this weight needs."""
+    return F.ceil(weight / most).cast("int").alias("blocks")
+
+
 def by_group(rows: DataFrame, *group: str) -> DataFrame:
     """Bring the rows of each group together, one after another, in a single task."""
     return rows.repartition(*group).sortWithinPartitions(*group)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.groups import by_group, pair_blocks, roots, whole_groups
+from strata.llm.groups import blocks_of, by_group, pair_blocks, roots, whole_groups
 from strata.llm.words import ODD, SPACED, mix, slices, words
 from strata.operators.components import connected_components
 from strata.session import new_work_path
@@ -183,17 +183,18 @@ def _flush(pending: list, sketch: np.ndarray, sizes: np.ndarray, percent: int, s
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's shingle set, if it is the set that the row stands for."""
     for batch in batches:
-        wanted, family = batch["set_print"].to_pylist(), batch["family"].to_pylist()
-        rows, size = [], 0
+        wanted = batch["set_print"].to_pylist()
+        rows, kept, size = [], [], 0
         for k, s in enumerate(shingle_sets(batch["text"])):
             if hashlib.blake2b(s.tobytes(), digest_size=16).digest() == wanted[k]:
-                rows.append((family[k], wanted[k], len(s), s.tobytes()))
+                rows.append(k)
+                kept.append(s.tobytes())
                 size += len(s)
             if size > 1 << 21 or k == len(wanted) - 1:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows, strict=True) if rows else [()] * 4, (pa.binary(), pa.binary(), pa.int64(), pa.binary()), strict=True)],
-                    ["family", "set_print", "n_shingles", "shingles"])
-                rows, size = [], 0
+                part = batch.take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays([part["family"], part["blocks"], part["set_print"], pa.array(kept, pa.binary())],
+                                                 ["family", "blocks", "set_print", "shingles"])
+                rows, kept, size = [], [], 0
 
 
 def _linked(percent: int):
@@ -263,24 +264,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block
     sketches = spark.read.schema(SKETCH_TYPE.format(id=id_type)).parquet(path)
 
     # sets of one or two shingles are similar only if they are equal
-    classes = sketches.where("n_shingles > 2").select("set_print", "n_shingles", "registers").dropDuplicates(["set_print"])
+    classes = (sketches.where("n_shingles > 2").select("set_print", "n_shingles", "registers").dropDuplicates(["set_print"])
+               .withColumn("short", F.xxhash64("set_print")))  # two classes with one short name merely meet more often
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
         b, F.substring("registers", b * (2 * BAND) + 1, F.lit(2 * BAND)))))
-    keyed = classes.select("set_print", band.alias("key"))
-    met = keyed.groupBy("key").agg(F.min("set_print").alias("a"), F.max("set_print").alias("b")).where("a <> b").select("key")
-    members = keyed.join(met, "key").join(classes, "set_print")
-    likely = (by_group(pair_blocks(members, "key", "set_print", block), "key", "low", "high")
-              .mapInArrow(_likely(percent), "src binary, dst binary"))
+    keyed = classes.select("short", band.alias("key"))
+    met = keyed.groupBy("key").count().where("count > 1").select("key", blocks_of(F.col("count"), block))
+    members = keyed.join(met, "key").join(classes, "short").drop("short")
+    likely = by_group(pair_blocks(members, "set_print"), "key", "low", "high").mapInArrow(_likely(percent), "src binary, dst binary")
     families = connected_components(likely).select(F.col("vertex").alias("set_print"), F.col("label").alias("family"))
-    families = families.checkpoint(eager=True)
-
-    chosen = (sketches.select("doc_id", "set_print").join(families, "set_print")
-              .groupBy("set_print", "family").agg(F.min("doc_id").alias("id")))
-    sets = (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id"))).select("family", "set_print", "text")
-            .mapInArrow(_full_sets, "family binary, set_print binary, n_shingles long, shingles binary")
-            .dropDuplicates(["set_print"]))
-    links = (by_group(pair_blocks(sets, "family", "set_print", block_shingles, F.col("n_shingles") + block_shingles // block),
-                      "family", "low", "high").mapInArrow(_linked(percent), "src binary, dst binary"))
+
+    chosen = (sketches.select("doc_id", "set_print", "n_shingles").join(families, "set_print")
+              .groupBy("set_print", "family").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))).checkpoint(eager=True)
+    weight = F.greatest(F.count(F.lit(1)) / block, F.sum("n") / block_shingles)
+    chosen = chosen.join(chosen.groupBy("family").agg(blocks_of(weight, 1)), "family")
+    sets = (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id"))).select("family", "blocks", "set_print", "text")
+            .mapInArrow(_full_sets, "family binary, blocks int, set_print binary, shingles binary"))
+    links = by_group(pair_blocks(sets, "set_print"), "family", "low", "high").mapInArrow(_linked(percent), "src binary, dst binary")
     linked = connected_components(links)
 
     placed = sketches.select("doc_id", "n_shingles", "set_print").join(

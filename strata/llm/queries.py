@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.llm import decontaminate, language, personal_data
 from strata.llm import near_duplicates as near
 from strata.session import read_table
 
@@ -11,3 +13,35 @@ from strata.session import read_table
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return near.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are benchmark text, from which items, and whether that is too much.
+
+    A document is contaminated if at least one word in twenty is. `items_sha256`
+    names the items: the digest of their ids as text, sorted and joined by commas.
+    """
+    hits = decontaminate.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(ids, 256).alias("items_sha256"), decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from the labels of three quarters of them.
+
+    `held_out` marks the quarter that is never learned from, so accuracy can be measured on it.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(language.is_held_out(F.col("doc_id")), F.lit(False))
+    found = language.identify(docs, language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts by kind, the digest of the rule-based spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.with_personal_data(docs.select("doc_id", "text"), personal_data.learn(docs))
+    counts = [personal_data.count_of("base", k).alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.as_text(F.concat("base", "added")).alias("spans"))
