@@ -13,7 +13,7 @@ index.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from strata.llm.carry import packed, unpacked
+from strata.llm.groups import spread
 from strata.llm.words import ALPHANUMERIC, ODD, Words, mix, slices, words
 
 WINDOW = 13
@@ -90,12 +93,6 @@ def build_index(found: Words, frequency: np.ndarray) -> Index:
                  np.searchsorted(place[pairs[:, 0]], np.arange(len(one) + 1)), pairs[:, 1])
 
 
-def spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ranges of `count` numbers from `first`: the range's position, and each number."""
-    owner = np.repeat(np.arange(len(count)), count)
-    return owner, np.repeat(first - (np.cumsum(count) - count), count) + np.arange(len(owner))
-
-
 def occurrences(found: Words, index: Index, lookup: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows that occur: their row, first word and place in the index."""
     position, key = lookup.find(found.prints)
@@ -121,7 +118,7 @@ def _count(vocabulary):
     return run
 
 
-def _scan(part, last: bool):
+def _scan(part, last: bool, with_text: bool):
     """Mark the words of each document that lie in windows of this part of the benchmark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, ids = part.value
@@ -154,22 +151,24 @@ def _scan(part, last: bool):
                         n_hit[r] = mine.sum()
                         old = np.packbits(mine).tobytes()
                     hits.append(old)
-                columns = {"doc_id": rows["doc_id"], "n_words": pa.array(np.diff(found.rows)), "n_hit": pa.array(n_hit),
+                columns = {"row": rows["row"], "n_words": pa.array(np.diff(found.rows)), "n_hit": pa.array(n_hit),
                            "new_items": items, "items": rows["items"]}
+                if with_text or not last:
+                    columns["text"] = rows["text"]
                 if not last:
-                    columns |= {"text": rows["text"], "hits": pa.array(hits, pa.binary())}
+                    columns["hits"] = pa.array(hits, pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 16 << 20) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",), part_bytes: int = 16 << 20) -> DataFrame:
     """Say how much of each document is benchmark text, and from which items.
 
-    Input: documents `doc_id, text` and benchmark items `item_id, text`; other
-    columns are ignored. Words are runs of digits, letters and anything beyond
-    ASCII, in lower case. Returns one row per input row: `doc_id, n_words, n_hit`
-    (words inside an occurring window) and `items` (different ids of the items
-    with such windows, in no order).
+    Looks at the documents' `text` and at benchmark items `item_id, text`. Words are
+    runs of digits, letters and anything beyond ASCII, in lower case. Returns one row
+    per input row: the columns `keep`, then `n_words`, `n_hit` (words inside an
+    occurring window) and `items` (different ids of the items with such windows, in
+    no order).
 
     A null or empty text has no words and no hits; an item without words is never
     found. An item without an id marks words but is not listed. `part_bytes`
@@ -177,11 +176,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 16 <
     """
     context = docs.sparkSession.sparkContext
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    types = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
+    item_type = ArrayType(benchmark.schema["item_id"].dataType)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // part_bytes
-    out = docs.select("doc_id", "text", F.lit(None).cast("binary").alias("hits"),
-                      F.array().cast(f"array<{types[1]}>").alias("items"))
+    out = packed(docs, keep).withColumns({"hits": F.lit(None).cast("binary"), "items": F.array().cast(item_type)})
+    row, with_text = out.schema["row"].dataType, "text" in keep
     for k in range(parts):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).toArrow().combine_chunks()
         text = part["text"].combine_chunks() if part.num_rows else pa.array([], pa.string())
@@ -195,10 +194,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 16 <
         ids = part["item_id"].combine_chunks() if part.num_rows else pa.array([], pa.string())
         index = context.broadcast((build_index(found, frequency[word]), ids))
         last = k == parts - 1
-        schema = f"doc_id {types[0]}, n_words long, n_hit long, new_items array<{types[1]}>, items array<{types[1]}>"
-        out = out.mapInArrow(_scan(index, last), schema + ("" if last else ", text string, hits binary"))
+        schema = StructType().add("row", row).add("n_words", "long").add("n_hit", "long").add("new_items", item_type).add("items", item_type)
+        if with_text or not last:
+            schema = schema.add("text", "string")
+        out = out.mapInArrow(_scan(index, last, with_text), schema if last else schema.add("hits", "binary"))
         out = out.withColumn("items", F.array_union("items", "new_items")).drop("new_items")
-    return out
+    return unpacked(out, keep, F.col("n_words"), F.col("n_hit"), F.col("items"))
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

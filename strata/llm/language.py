@@ -14,7 +14,9 @@ takes two table reads per byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,7 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
+from strata.llm.carry import packed, unpacked
 from strata.llm.words import slices, utf8
 
 ORDER = 3
@@ -43,9 +47,6 @@ class ByteModel:
 @lru_cache(maxsize=1)
 def _tables(key: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Code lengths for a packed model; see `_expand`."""
-    import pickle
-    import zlib
-
     return _expand(pickle.loads(zlib.decompress(key)))
 
 
@@ -134,9 +135,6 @@ def learn(labelled: DataFrame, texts_per_language: int = 400, most_bytes: int =
     among those of at most `most_bytes` bytes. These two bounds limit the model's size.
     Rows without a text or a language are not used.
     """
-    import pickle
-    import zlib
-
     usable = labelled.select("text", "lang").where(
         (F.octet_length("text") <= most_bytes) & (F.octet_length("text") > 0) & F.col("lang").isNotNull())
     sizes = usable.groupBy("lang").count().collect()  # a row per language
@@ -151,7 +149,7 @@ def learn(labelled: DataFrame, texts_per_language: int = 400, most_bytes: int =
     return zlib.compress(pickle.dumps(model), 1)
 
 
-def _predict(model, languages: list[str]):
+def _predict(model, languages: list[str], with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], 2 << 20):
@@ -161,32 +159,32 @@ def _predict(model, languages: list[str]):
                 best = bits.argmin(1)
                 least = bits[np.arange(len(bits)), best]
                 score = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array([languages[k] for k in best], pa.string()), pa.array(score),
-                     pa.array(least / np.maximum(length, 1)), rows["letters"]],
-                    ["doc_id", "best", "score", "bits_per_byte", "letters"])
+                carried = {"row": rows["row"], "text": rows["text"]} if with_text else {"row": rows["row"]}
+                yield pa.RecordBatch.from_pydict(carried | {
+                    "best": pa.array([languages[k] for k in best], pa.string()), "score": pa.array(score),
+                    "bits_per_byte": pa.array(least / np.maximum(length, 1)), "letters": rows["letters"]})
     return run
 
 
-def identify(docs: DataFrame, model: bytes) -> DataFrame:
+def identify(docs: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Name the language of each text with a model from `learn`.
 
-    Input: `doc_id, text`; other columns are ignored. Returns one row per input row:
-    `doc_id, lang_pred, score, bits_per_byte`. `score` is the probability of the
+    Returns one row per input row: the columns `keep`, then `lang_pred, score,
+    bits_per_byte`. Only `text` is looked at. `score` is the probability of the
     language given the text if all learned ones are equally likely; `bits_per_byte`
     is the code length, and 8 or more means that no learned language describes the
     text better than its raw bytes. A text that is null or has no letter is `und`,
     with a score and a length of 0; so is every text if nothing was learned.
     """
-    import pickle
-    import zlib
-
     languages = pickle.loads(zlib.decompress(model)).languages
-    named = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not languages:
-        return named.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits_per_byte"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = named.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model), languages),
-                             f"doc_id {id_type}, best string, score double, bits_per_byte double, letters boolean")
-    return found.select("doc_id", F.when(F.col("letters"), F.col("best")).otherwise(UNKNOWN).alias("lang_pred"),
-                        *(F.when(F.col("letters"), F.col(c)).otherwise(0.0).alias(c) for c in ("score", "bits_per_byte")))
+        return unpacked(packed(docs, keep), keep, F.lit(UNKNOWN).alias("lang_pred"), *(F.lit(0.0).alias(c) for c in ("score", "bits_per_byte")))
+    named = packed(docs, keep).withColumn("letters", letters)
+    with_text = "text" in keep
+    schema = StructType([f for f in named.schema if f.name == "row" or f.name == "text" and with_text])
+    for name, kind in (("best", StringType()), ("score", DoubleType()), ("bits_per_byte", DoubleType()), ("letters", BooleanType())):
+        schema = schema.add(name, kind)
+    found = named.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model), languages, with_text), schema)
+    return unpacked(found, keep, F.when(F.col("letters"), F.col("best")).otherwise(UNKNOWN).alias("lang_pred"),
+                    *(F.when(F.col("letters"), F.col(c)).otherwise(0.0).alias(c) for c in ("score", "bits_per_byte")))

@@ -254,7 +254,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block
 
     A null, empty or blank text has no shingles and is linked with nothing. Rows
     that repeat a doc_id are judged by their own texts. A null doc_id never names
-    a component unless all its members lack one; then it is null and `kept` false.
+    a component unless all its members lack one.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -289,4 +289,4 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     found = placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
-    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, language, personal_data
+from strata.llm import bpe, decontaminate, language, personal_data
 from strata.llm import near_duplicates as near
 from strata.session import read_table
 
@@ -45,3 +47,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [personal_data.count_of("base", k).alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.as_text(F.concat("base", "added")).alias("spans"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document with a BPE tokenizer and decode it again: token counts and digests of ids and bytes.
+
+    `tokenizer` is a rank file; by default `byte_bpe_multi_50k.tiktoken` in the folder TOKENIZER_DIR.
+    """
+    rank_file = bpe.read_rank_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), rank_file), rank_file)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
