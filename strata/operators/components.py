@@ -1,10 +1,12 @@
 """Connected components of an undirected graph by randomised contraction.
 
-Every round each vertex hands itself over to the vertex with the smallest
-pseudo-random number among itself and its neighbours, and the edges are redrawn
-between the receivers. The numbers change each round, so a constant share of the
-vertices disappears whatever the shape or labelling of the graph: rounds grow
-with the logarithm of the number of vertices and later rounds are small.
+Every round each vertex hands itself over to the first vertex, in some order, among
+itself and its neighbours, and the edges are redrawn between the receivers. Every
+other round takes a new random order, so a constant share of the vertices
+disappears whatever the shape or labelling of the graph: rounds grow with the
+logarithm of the number of vertices, and later ones are small. The rounds between
+take the vertices' own order, which finishes at once where groups are linked to
+their smallest member.
 """
 
 from __future__ import annotations
@@ -26,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
              .withColumn("draw", F.lit(0)).checkpoint(eager=True))
     handed: list[DataFrame] = []
     while not links.isEmpty():
-        number = F.xxhash64("draw", "dst").alias("h"), F.xxhash64("draw", "src").alias("h")
-        near = links.groupBy("src", "draw").agg(F.min(F.struct(number[0], F.col("dst").alias("v"))).alias("n"))
-        own = F.struct(number[1], F.col("src").alias("v"))
+        dst, own = (F.struct(F.when(F.col("draw") % 2 == 1, F.xxhash64("draw", v)).otherwise(0).alias("h"), F.col(v).alias("v"))
+                    for v in ("dst", "src"))
+        near = links.groupBy("src", "draw").agg(F.min(dst).alias("n"))
         to = near.select(F.col("src").alias("v"), F.least(own, F.col("n"))["v"].alias("to")).checkpoint(eager=True)
         handed.append(to)
         links = (links.join(to.select(F.col("v").alias("src"), F.col("to").alias("a")), "src")
