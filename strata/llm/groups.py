@@ -30,9 +30,9 @@ def blocks_of(weight: Column, most: int) -> Column:
     return F.ceil(weight / most).cast("int").alias("blocks")
 
 
-def by_group(rows: DataFrame, *group: str) -> DataFrame:
-    """Bring the rows of each group together, one after another, in a single task."""
-    return rows.repartition(*group).sortWithinPartitions(*group)
+def by_group(rows: DataFrame, *group: str, order: str) -> DataFrame:
+    """Bring the rows of each group together in a single task, one after another and in order."""
+    return rows.repartition(*group).sortWithinPartitions(*group, order)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:

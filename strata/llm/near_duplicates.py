@@ -271,7 +271,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block
     keyed = classes.select("short", band.alias("key"))
     met = keyed.groupBy("key").count().where("count > 1").select("key", blocks_of(F.col("count"), block))
     members = keyed.join(met, "key").join(classes, "short").drop("short")
-    likely = by_group(pair_blocks(members, "set_print"), "key", "low", "high").mapInArrow(_likely(percent), "src binary, dst binary")
+    likely = by_group(pair_blocks(members, "set_print"), "key", "low", "high", order="set_print").mapInArrow(_likely(percent), "src binary, dst binary")
     families = connected_components(likely).select(F.col("vertex").alias("set_print"), F.col("label").alias("family"))
 
     chosen = (sketches.select("doc_id", "set_print", "n_shingles").join(families, "set_print")
@@ -280,7 +280,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block
     chosen = chosen.join(chosen.groupBy("family").agg(blocks_of(weight, 1)), "family")
     sets = (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id"))).select("family", "blocks", "set_print", "text")
             .mapInArrow(_full_sets, "family binary, blocks int, set_print binary, shingles binary"))
-    links = by_group(pair_blocks(sets, "set_print"), "family", "low", "high").mapInArrow(_linked(percent), "src binary, dst binary")
+    links = by_group(pair_blocks(sets, "set_print"), "family", "low", "high", order="set_print").mapInArrow(_linked(percent), "src binary, dst binary")
     linked = connected_components(links)
 
     placed = sketches.select("doc_id", "n_shingles", "set_print").join(

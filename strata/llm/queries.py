@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, language, personal_data
+from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data
 from strata.llm import near_duplicates as near
 from strata.session import read_table
 
@@ -58,3 +58,13 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     found = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), rank_file), rank_file)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and the like."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates, its group, and whether it is the one that stays."""
+    return embedding_links.embedding_links(read_table(spark, data_dir, "embeddings"))
