@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data
+from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data, repeated_passages
 from strata.llm import near_duplicates as near
 from strata.session import read_table
 
@@ -68,3 +68,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of near duplicates, its group, and whether it is the one that stays."""
     return embedding_links.embedding_links(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is passages that occur more than once, and the digest of what is left."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
