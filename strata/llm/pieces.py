@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from strata.llm.words import utf8
+from strata.llm.groups import spread
+from strata.llm.words import prints, utf8
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -95,3 +96,17 @@ def piece_starts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         end = hit + 1 + len(ending)
         start[end[end < len(data)]] = True
     return np.flatnonzero(start), data, offsets
+
+
+def encode_texts(column: pa.Array, file: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in one array, and the `rows + 1` bounds of each text's ids; equal pieces are encoded once."""
+    starts, data, offsets = piece_starts(column)
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    _, one, which = np.unique(prints(np.concatenate((data, np.zeros(8, np.uint8))), starts, ends), return_index=True, return_inverse=True)
+    text, encode = data.tobytes(), encoder(file).encode_ordinary
+    ids = [encode(text[a:b].decode()) for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
+    count = np.fromiter(map(len, ids), np.int64, len(ids))
+    flat = np.fromiter((i for some in ids for i in some), np.int64, int(count.sum()))
+    each = count[which]
+    bounds = np.concatenate(([0], np.cumsum(each)))[np.searchsorted(starts, offsets)]
+    return flat[spread((np.cumsum(count) - count)[which], each)[1]], bounds

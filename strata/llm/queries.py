@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data, repeated_passages
+from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data, repeated_passages, training_order
 from strata.llm import near_duplicates as near
-from strata.session import read_table
+from strata.session import new_work_path, read_table
+
+
+def _rank_file(path: str | None) -> bytes:
+    return bpe.read_rank_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
     `tokenizer` is a rank file; by default `byte_bpe_multi_50k.tiktoken` in the folder TOKENIZER_DIR.
     """
-    rank_file = bpe.read_rank_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    rank_file = _rank_file(tokenizer)
     found = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), rank_file), rank_file)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -75,3 +79,10 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def training_order_records(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's token ids in training order to flat files of fixed-size records, and read all records back."""
+    path = new_work_path(spark, "training-order")
+    training_order.write_training_order(read_table(spark, data_dir, "documents"), _rank_file(tokenizer), path)
+    return training_order.read_training_order(spark, path)
