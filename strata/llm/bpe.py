@@ -22,7 +22,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +46,7 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def _blocks(batches: Iterator[pa.RecordBatch]):
     """Blocks of texts: name, rows, the piece number at every position, pieces per row, and each distinct piece's place."""
-    partition, n = TaskContext.get().partitionId(), 0
+    n = 0
     for batch in batches:
         for a, b in slices(batch["text"], BLOCK_BYTES):
             rows = batch.slice(a, b - a)
@@ -60,7 +59,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]):
             rank[order] = np.arange(len(order))
             per_row = np.diff(np.searchsorted(starts, offsets))
             digest = hashlib.blake2b(distinct.tobytes(), digest_size=8).hexdigest()
-            yield f"{partition}-{n}-{digest}", rows, rank[which], per_row, (distinct, rank, data, starts[one], ends[one])
+            yield f"{batch['partition'][0]}-{n}-{digest}", rows, rank[which], per_row, (distinct, rank, data, starts[one], ends[one])
             n += 1
 
 
@@ -172,7 +171,7 @@ def encode(docs: DataFrame, rank_file: bytes, buckets: int = 512) -> DataFrame:
     table does; if they do not, the job fails. `buckets` bounds what one task keeps:
     the distinct pieces of one bucket.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.spark_partition_id().alias("partition"))
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
     packed = "block string, part int, numbers binary, lengths binary, bytes binary"
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -183,7 +183,7 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, block: int = 20
     groups = connected_components(found.select("src", "dst").where("dst IS NOT NULL"))
     placed = copies.join(linked, "name", "left").join(groups.withColumnRenamed("vertex", "name"), "name", "left").select(
         "name", "first", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("label", "name").alias("label"))
-    smallest = placed.groupBy("label").agg(F.min("first").alias("component_id"))
+    smallest = placed.groupBy("label").agg(F.min("first").alias("component_id")).checkpoint()
     out = stored.select("vec_id", "name").join(placed.join(smallest, "label").select("name", "n_links", "component_id"), "name", "left")
     component = F.when(F.col("name").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

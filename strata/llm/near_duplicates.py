@@ -286,7 +286,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block
     placed = sketches.select("doc_id", "n_shingles", "set_print").join(
         linked.withColumnRenamed("vertex", "set_print"), "set_print", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_print")).alias("component"))
-    smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest")).checkpoint()
     found = placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -19,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,10 +48,13 @@ def slots(numbers: np.ndarray, total: int, key: int, rounds: int = 6) -> np.ndar
 def _encode(first: dict[int, int], counts: dict[int, int], total: int, per_shard: int, key: int, rank_file, separator: int):
     """Each document's slot, shard and packed ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        number, end = first.get(partition, 0), first.get(partition, 0) + counts.get(partition, 0)
+        number = end = None
         pack = zstandard.ZstdCompressor(1).compress
         for batch in batches:
+            if batch.num_rows and number is None:
+                partition = batch["partition"][0].as_py()
+                number = first[partition]
+                end = number + counts[partition]
             for a, b in slices(batch["text"], 16 << 20):
                 slot = slots(np.arange(number, number + b - a), total, key)
                 number += b - a
@@ -119,7 +121,7 @@ def write_training_order(docs: DataFrame, rank_file: bytes, path: str, key: int
     if separator >= 1 << 16:
         raise ValueError("records hold 16-bit ids, and this tokenizer has more tokens")
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
-    encoded = docs.mapInArrow(_encode(first, counts, total, per_shard, key, shared, separator), "shard long, slot long, ids binary")
+    encoded = docs.select("text", F.spark_partition_id().alias("partition")).mapInArrow(_encode(first, counts, total, per_shard, key, shared, separator), "shard long, slot long, ids binary")
     records = by_group(encoded, "shard", order="slot").mapInArrow(_records(length, separator), "shard long, value binary")
     (records.select("shard", F.col("value").cast("string")).write.partitionBy("shard")
      .option("encoding", "ISO-8859-1").option("lineSep", LAST_WORD).text(path))
