@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import normal_text, phone_digits, with_normal_lookup
+from strata.operators.components import connected_components
 
 
 def match_keys(current: DataFrame) -> DataFrame:
@@ -55,33 +56,6 @@ def duplicate_candidates(current: DataFrame) -> DataFrame:
     return both.select("id_a", "id_b", F.when(F.size("rules") > 1, "both").otherwise(F.element_at("rules", 1)).alias("rule"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label each vertex of an undirected graph with the smallest vertex of its component.
-
-    Input: `src, dst`. Each round takes, per vertex, the smallest label among
-    itself and its neighbours (a grouped join over the edges), then jumps each
-    label to its own label's label, which halves path lengths; labels are
-    checkpointed per round to cut lineage. Stops when a round changes nothing;
-    raises if that has not happened after `max_rounds` rounds.
-    """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        seen = both.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
-        m = (seen.groupBy(F.col("src").alias("v")).agg(F.min("nl").alias("nl"))
-             .join(labels, "v").select("v", F.least("label", "nl").alias("m")))
-        jumped = m.join(m.select(F.col("v").alias("m"), F.col("m").alias("mm")), "m").select(
-            "v", F.least("m", "mm").alias("label")).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("v").alias("vertex"), "label")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def entity_clusters(current: DataFrame) -> DataFrame:
     """Connected groups of ids linked by duplicate candidate pairs: cluster id and size per id.
 
@@ -115,9 +89,10 @@ def name_near_duplicates(current: DataFrame, threshold: float = 0.8, bands: int
 
     Candidates come from MinHash banding: each name gets `bands * rows_per_band`
     min-hashes of its trigram set, and two names are candidates when all hashes
-    of some band agree (same state and band key, an equi-join). The exact Jaccard
-    of each candidate is then computed, so every reported value is exact; a pair
-    at the threshold is found with probability 1 - (1 - 0.8^r)^b.
+    of some band agree (same state and band key, an equi-join); the pair is taken
+    from the first such band only, so it is formed once however many agree. The
+    exact Jaccard of each candidate is then computed, so every reported value is
+    exact; a pair at the threshold is found with probability 1 - (1 - 0.8^r)^b.
     """
     n = with_normal_lookup(current.select("id", "state", "name"), ["state"]).select(
         "id", F.col("n_state").alias("st"), normal_text(F.col("name")).alias("nm"))
@@ -125,13 +100,15 @@ def name_near_duplicates(current: DataFrame, threshold: float = 0.8, bands: int
     k = bands * rows_per_band
     mins = [F.array_min(F.transform("g", _seeded_hash(seed + i))) for i in range(k)]
     sig = n.select("id", "st", "g", F.array(*mins).alias("sig"))
-    keyed = sig.select("id", "st", "g", F.posexplode(F.transform(
+    banded = sig.select("id", "st", "g", F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))).alias("band", "key"))
-    a = keyed.select(F.col("id").alias("id_a"), "st", "band", "key", F.col("g").alias("g_a"))
-    b = keyed.select(F.col("id").alias("id_b"), "st", "band", "key", F.col("g").alias("g_b"))
-    cand = a.join(b, ["st", "band", "key"]).where(F.col("id_a") < F.col("id_b"))
-    cand = cand.groupBy("id_a", "id_b").agg(F.first("g_a").alias("g_a"), F.first("g_b").alias("g_b"))
+        lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band))).alias("keys"))
+    keyed = banded.select("*", F.posexplode("keys").alias("band", "key"))
+    a = keyed.select(F.col("id").alias("id_a"), "st", "band", "key", F.col("g").alias("g_a"), F.col("keys").alias("keys_a"))
+    b = keyed.select(F.col("id").alias("id_b"), "st", "band", "key", F.col("g").alias("g_b"), F.col("keys").alias("keys_b"))
+    earlier = F.exists(F.arrays_zip(F.slice("keys_a", 1, F.col("band")).alias("a"), F.slice("keys_b", 1, F.col("band")).alias("b")),
+                       lambda k: k["a"] == k["b"])
+    cand = a.join(b, ["st", "band", "key"]).where((F.col("id_a") < F.col("id_b")) & ~earlier)
     inter = F.size(F.array_intersect("g_a", "g_b"))
     union = F.size(F.array_union("g_a", "g_b"))
     j = cand.select("id_a", "id_b", (inter / union).alias("jaccard"))

@@ -86,6 +86,16 @@ def test_connected_components_equal_union_find(spark):
     assert got == exp
 
 
+def test_components_of_a_long_path_take_few_rounds(spark, monkeypatch):
+    ids = random.Random(3).sample(range(10 ** 6), 2000)
+    rounds, frame = [], type(spark.range(1))
+    is_empty = frame.isEmpty
+    monkeypatch.setattr(frame, "isEmpty", lambda self: rounds.append(1) or is_empty(self))
+    got = M.connected_components(spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")).collect()
+    assert {r.label for r in got} == {min(ids)} and len(got) == 2000
+    assert 3 < len(rounds) < 30
+
+
 def _jaccard(a, b):
     def grams(s):
         return {s} if len(s) < 3 else {s[i:i + 3] for i in range(len(s) - 2)}
