@@ -95,3 +95,20 @@ def test_landing_replaces_only_the_landed_run(spark, pages):
     again = L.read_landing(spark, root)
     assert again.count() == first == 5
     assert sorted(r.id for r in again.collect()) == ["a", "b", "c", "x", "y"]
+
+
+def test_repeated_keys_and_number_spelling_survive(spark):
+    # Made-up responses for the test: a record with a repeated key, and numbers in unusual spellings.
+    bodies = ['[{"id":"a","id":"a2"},{"id":"b"}]', '[{"id":"c 1.50","longitude":1.50,"latitude":1e-05,"t":[1.0,"2.50"]}]']
+    pages = spark.createDataFrame([(k, 1, k, 1, 200, b) for k, b in enumerate(bodies, 1)], SCHEMA)
+    kept = P.kept_data_pages(pages)
+    assert sorted((r.page, r.n_elements) for r in kept.collect()) == [(1, 2), (2, 1)]
+    recs = {r.id: (r.longitude, r.latitude) for r in P.land_records(kept).collect()}
+    assert len(recs) == 3 and recs["c 1.50"] == ("1.50", "1e-05") and "b" in recs
+    flat = {r.element for r in P.flatten_pages(pages).collect()}
+    assert bodies[1][1:-1] in flat
+
+    landing = new_work_path(spark, "landing")
+    L.landing_job(spark, pages, landing)
+    stored = {r.id: (r.longitude, r.latitude) for r in L.read_landing(spark, landing).collect()}
+    assert stored["c 1.50"] == ("1.50", "1e-05") and len(stored) == 3
