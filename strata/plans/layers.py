@@ -99,7 +99,8 @@ def landing_job(spark: SparkSession, pages: DataFrame, landing_path: str,
                 run_ids: list[int] | None = None, on_error: str = "skip") -> DataFrame:
     """Land the records of each run's kept data pages as JSON Lines, one folder per run.
 
-    Only the landed runs' folders are replaced. A run whose pages failed with none
+    Only the landed runs' folders are replaced; one whose listing is empty gets an
+    empty folder. A run whose pages failed with none
     holding data is refused (its previous landing stays) and reported by raising
     `EmptyExtraction` after the other runs are landed. With `on_error="skip"`
     failed pages are skipped and counted; with `"fail"` any failed page stops
@@ -122,6 +123,10 @@ def landing_job(spark: SparkSession, pages: DataFrame, landing_path: str,
     lines = landing_lines(P.record_elements(P.kept_data_pages(good)))
     (lines.hint("rebalance", "run_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(landing_path))
+    # a dynamic overwrite leaves the folders of runs without records as they were
+    for r in totals.where(F.col("total_items") == F.col("dropped_elements")).select("run_id").collect():
+        if r.run_id not in refused:
+            spark.createDataFrame([], "value string").write.mode("overwrite").text(f"{landing_path}/run_id={int(r.run_id)}")
     if refused:
         raise EmptyExtraction(f"runs {refused}: pages failed and none held data; landing kept")
     return totals

@@ -75,3 +75,14 @@ def test_overlapping_paths_are_refused(spark):
         L.silver_job(spark, f"{root}/bronze", f"{root}/bronze/silver")
     with pytest.raises(ValueError):
         L.gold_job(spark, f"{root}/t", f"{root}/t")
+
+
+def test_refresh_of_an_empty_listing_empties_every_layer(spark):
+    end = spark.createDataFrame([(1, 7, 1, 1, 200, "[]")], SCHEMA)
+    assert L.full_refresh(spark, end, new_work_path(spark, "first"), 7).count() == 0
+    root = new_work_path(spark, "again")
+    paths = L.LayerPaths(root)
+    assert L.full_refresh(spark, _pages(spark), root, 7).count() > 0
+    assert L.full_refresh(spark, end, root, 7).count() == 0
+    assert L.read_landing(spark, paths.landing).count() == 0
+    assert read_parquet(spark, paths.silver, SILVER_SCHEMA).count() == 0
