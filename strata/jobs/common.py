@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.history import active, current_snapshot, run_info
+from strata.operators.history import current_directory, run_info
 from strata.session import read_table
 
 
@@ -26,7 +26,7 @@ def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active breweries of the current snapshot."""
-    return active(current_snapshot(feed(spark, data_dir), runs(spark, data_dir)))
+    return current_directory(feed(spark, data_dir), runs(spark, data_dir))
 
 
 def latest_feed_run(spark: SparkSession, data_dir: str) -> int:

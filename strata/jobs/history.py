@@ -141,19 +141,19 @@ cr AS (SELECT run_id, started_at, lag(run_id) OVER (ORDER BY started_at, run_id)
        FROM info2 WHERE complete),
 a AS (SELECT app.id, app.run_id, """ + sql_key("app.state") + """ AS st FROM app JOIN cr USING (run_id)),
 cur AS (SELECT a.*, cr.prev_run FROM a JOIN cr USING (run_id)),
-listed AS (
-  SELECT c.run_id, c.st, count(*) AS listed,
-         count(*) FILTER (WHERE p.id IS NULL) AS added
-  FROM cur c LEFT JOIN a p ON p.id = c.id AND p.run_id = c.prev_run GROUP BY ALL),
-removed AS (
-  SELECT cr.run_id, p.st, count(*) AS removed
+parts AS (
+  SELECT c.run_id, c.st, 1 AS listed, (p.id IS NULL)::int AS added, 0 AS removed
+  FROM cur c LEFT JOIN a p ON p.id = c.id AND p.run_id = c.prev_run
+  UNION ALL
+  SELECT cr.run_id, p.st, 0, 0, 1
   FROM cr JOIN a p ON p.run_id = cr.prev_run
   LEFT JOIN a c ON c.id = p.id AND c.run_id = cr.run_id
-  WHERE c.id IS NULL GROUP BY ALL)
-SELECT run_id, st AS state, coalesce(l.listed, 0) AS listed,
-       CASE WHEN cr.prev_run IS NOT NULL THEN coalesce(l.added, 0) END AS added,
-       CASE WHEN cr.prev_run IS NOT NULL THEN coalesce(r.removed, 0) END AS removed
-FROM listed l FULL JOIN removed r USING (run_id, st) JOIN cr USING (run_id)"""
+  WHERE c.id IS NULL),
+sums AS (SELECT run_id, st, sum(listed) AS listed, sum(added) AS added, sum(removed) AS removed FROM parts GROUP BY ALL)
+SELECT run_id, st AS state, listed::BIGINT AS listed,
+       CASE WHEN prev_run IS NOT NULL THEN added END::BIGINT AS added,
+       CASE WHEN prev_run IS NOT NULL THEN removed END::BIGINT AS removed
+FROM sums JOIN cr USING (run_id)"""
 
 
 def churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

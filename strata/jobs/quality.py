@@ -52,19 +52,19 @@ SELECT * FROM r WHERE len(reasons) > 0"""
 def quarantine_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the feed into clean and quarantined tables (with reasons); return the quarantined.
 
-    Both tables are written partitioned by run; the per-run counts of each are
-    logged alongside.
+    Both are folders of one table, `is_clean=true` and `is_clean=false`, written in a
+    single pass and partitioned by run within; the per-run counts lie alongside.
     """
     root = root or new_work_path(spark, "quarantine")
     checked = Q.with_reasons(feed(spark, data_dir), read_table(spark, data_dir, "type_codes"),
                              read_table(spark, data_dir, "geo_areas"))
-    schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
-    write_partitioned(checked, f"{root}/checked", "run_id")
-    stored = read_parquet(spark, f"{root}/checked", schema)
-    write_partitioned(stored.where(F.size("reasons") == 0).drop("reasons"), f"{root}/clean", "run_id")
-    write_partitioned(stored.where(F.size("reasons") > 0), f"{root}/quarantine", "run_id")
-    write_partitioned(Q.quarantine_counts(stored), f"{root}/counts")
-    return read_parquet(spark, f"{root}/quarantine", schema)
+    schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType())),
+                                                T.StructField("is_clean", T.BooleanType())])
+    (checked.withColumn("is_clean", F.size("reasons") == 0).hint("rebalance", "is_clean", "run_id")
+     .write.partitionBy("is_clean", "run_id").parquet(f"{root}/checked"))
+    stored = spark.read.schema(schema).parquet(f"{root}/checked").select(*schema.fieldNames())
+    write_partitioned(Q.quarantine_counts(stored.drop("is_clean")), f"{root}/counts")
+    return stored.where("NOT is_clean").drop("is_clean")
 
 
 DATA_QUALITY_SQL = """

@@ -37,10 +37,12 @@ def approx_coordinate_quantiles(current: DataFrame, accuracy: int = 10000) -> Da
 def approx_top_cities(feed: DataFrame, k: int = 10, tracked: int = 100_000) -> DataFrame:
     """The k cities with the most landed rows, from a frequent-items sketch.
 
-    The sketch tracks `tracked` items per task; counts are exact while the
-    distinct cities stay under it, and the error grows with rows per tracked item.
+    Cities are dealt out by a hash, each part keeps a sketch of `tracked` items, and
+    64 sketches are combined in the end. Counts are exact while the distinct cities
+    stay under `tracked`, and the error grows with rows per tracked item.
     """
     n = with_normal_lookup(feed.select("city"), ["city"]).where(F.col("n_city").isNotNull())
-    top = n.agg(F.expr(f"approx_top_k(n_city, {int(k)}, {int(tracked)})").alias("top"))
+    parts = n.groupBy(F.pmod(F.xxhash64("n_city"), F.lit(64))).agg(F.expr(f"approx_top_k_accumulate(n_city, {int(tracked)})").alias("part"))
+    top = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(part, {int(tracked)}), {int(k)})").alias("top"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("city"), F.col("t.count").cast("double").alias("approx_rows"))

@@ -28,7 +28,7 @@ def run_info(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run holding feed rows: start, logical date, completeness, order.
 
     `prev_complete` and `next_complete` link each complete run to its neighbours;
-    `recent` marks runs started no earlier than the latest complete run. The
+    `recent` marks runs started no earlier than the latest complete run (none without one). The
     windows here run over the run log only (one row per run).
     """
     present = feed.select("run_id").distinct()
@@ -41,7 +41,7 @@ def run_info(feed: DataFrame, runs: DataFrame) -> DataFrame:
         "*",
         F.when(F.col("complete"), F.lag("run_id").over(w_c)).alias("prev_complete"),
         F.when(F.col("complete"), F.lead("run_id").over(w_c)).alias("next_complete"),
-        (F.col("started_at") >= latest_complete).alias("recent"),
+        F.coalesce(F.col("started_at") >= latest_complete, F.lit(False)).alias("recent"),
     )
 
 
@@ -81,6 +81,19 @@ def current_rows_text(feed: DataFrame, runs: DataFrame) -> DataFrame:
         *SOURCE_FIELDS, "last_run_id", "is_active")
 
 
+def current_directory(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The active rows of `current_snapshot`, read from the recent runs alone.
+
+    An active brewery is listed in the latest complete run or a later one, and so is
+    its newest row, so older runs are never scanned: the smallest and largest recent
+    run id go to the scan as a filter.
+    """
+    recent = run_info(feed, runs).where("recent").agg(F.min("run_id").alias("a"), F.max("run_id").alias("b")).first()
+    if recent.a is None:
+        return current_snapshot(feed.limit(0), runs)
+    return active(current_snapshot(feed.where(F.col("run_id").between(recent.a, recent.b)), runs))
+
+
 def active(snapshot: DataFrame) -> DataFrame:
     """Breweries of a snapshot still listed (`is_active`)."""
     return snapshot.where(F.col("is_active"))
@@ -170,12 +183,15 @@ def snapshot_diff(feed: DataFrame, runs: DataFrame, run_a: int | None = None,
                   run_b: int | None = None) -> DataFrame:
     """Breweries added, removed and changed between runs A and B, with the changed fields.
 
-    By default B is the latest-started complete run and A the complete run before it.
+    By default B is the latest-started complete run and A the complete run before it;
+    with fewer than two complete runs there is nothing to compare, and no rows.
     """
     if run_a is None or run_b is None:
         info = run_info(feed, runs).where("complete").orderBy(F.desc("started_at"), F.desc("run_id"))
         last_two = [r.run_id for r in info.select("run_id").limit(2).collect()]
-        run_b, run_a = last_two[0], last_two[1]
+        if len(last_two) < 2:
+            return feed.limit(0).select("id", F.lit("").alias("change"), F.array().cast("array<string>").alias("changed_fields"))
+        run_b, run_a = last_two
     rows = run_rows(feed.where(F.col("run_id").isin(int(run_a), int(run_b))))
     a = rows.where(F.col("run_id") == int(run_a)).select(
         "id", *[F.col(f).alias(f"a_{f}") for f in ATTRIBUTE_FIELDS], F.lit(True).alias("in_a"))
@@ -200,24 +216,18 @@ def churn_by_state(feed: DataFrame, runs: DataFrame) -> DataFrame:
                              ["state"], normal_key, "k_")
     app = app.select("id", "run_id", F.col("k_state").alias("state")).join(info, "run_id")
     prev_ids = app.select("id", F.col("run_id").alias("prev_complete"), F.lit(True).alias("was_there"))
-    cur = app.join(prev_ids, ["id", "prev_complete"], "left")
-    listed = cur.groupBy("run_id", "state").agg(
-        F.count(F.lit(1)).alias("listed"),
-        F.count_if(F.col("was_there").isNull()).alias("added_raw"))
+    cur = app.join(prev_ids, ["id", "prev_complete"], "left").select(
+        "run_id", "state", F.lit(1).alias("listed"), F.col("was_there").isNull().cast("int").alias("added"), F.lit(0).alias("removed"))
     next_ids = app.select("id", F.col("run_id").alias("next_complete"), F.lit(True).alias("stays"))
     gone = (app.where(F.col("next_complete").isNotNull())
-            .join(next_ids, ["id", "next_complete"], "left")
-            .where(F.col("stays").isNull())
-            .groupBy(F.col("next_complete").alias("run_id"), "state")
-            .agg(F.count(F.lit(1)).alias("removed_raw")))
+            .join(next_ids, ["id", "next_complete"], "left_anti")
+            .select(F.col("next_complete").alias("run_id"), "state", F.lit(0).alias("listed"), F.lit(0).alias("added"),
+                    F.lit(1).alias("removed")))
+    # one aggregation over all contributions, so a null state is one group like any other
+    sums = cur.unionByName(gone).groupBy("run_id", "state").agg(*(F.sum(c).alias(c) for c in ("listed", "added", "removed")))
     firsts = info.select("run_id", F.col("prev_complete").isNotNull().alias("run_has_prev"))
-    j = listed.join(gone, ["run_id", "state"], "full").join(firsts, "run_id")
-    return j.select(
-        "run_id", "state",
-        F.coalesce("listed", F.lit(0)).alias("listed"),
-        F.when(F.col("run_has_prev"), F.coalesce("added_raw", F.lit(0))).cast("long").alias("added"),
-        F.when(F.col("run_has_prev"), F.coalesce("removed_raw", F.lit(0))).cast("long").alias("removed"),
-    )
+    return sums.join(firsts, "run_id").select(
+        "run_id", "state", "listed", *(F.when(F.col("run_has_prev"), F.col(c)).alias(c) for c in ("added", "removed")))
 
 
 def normal_counts_per_run(feed: DataFrame, runs: DataFrame) -> DataFrame:

@@ -22,13 +22,6 @@ from strata.sources.sinks import replace_partitions, write_partitioned
 
 BRONZE_RUN_SCHEMA = T.StructType(SOURCE_SCHEMA.fields + [T.StructField("run_id", T.LongType())])
 
-SILVER_STATE_SCHEMA = T.StructType(
-    [T.StructField(f, T.DoubleType() if f in ("longitude", "latitude") else T.StringType()) for f in SOURCE_FIELDS]
-    + [T.StructField("first_run_id", T.LongType()), T.StructField("first_started_at", T.TimestampType()),
-       T.StructField("last_run_id", T.LongType()), T.StructField("last_started_at", T.TimestampType()),
-       T.StructField("is_active", T.BooleanType())]
-)
-
 
 # ---------------------------------------------------------------- bronze by run
 
@@ -130,7 +123,7 @@ def merge_run(stored: DataFrame, rows: DataFrame, started_at_micros: int,
     })
     merged = j.withColumns(cols)
     if latest_complete_micros is None:
-        active = F.lit(False)
+        active = F.lit(True)  # no complete listing has shown anything to be gone
     else:
         active = F.col("last_started_at") >= F.timestamp_micros(F.lit(int(latest_complete_micros)))
     return merged.withColumn("is_active", active).select(*SILVER_STATE_SCHEMA.fieldNames())
