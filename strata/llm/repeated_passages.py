@@ -1,4 +1,4 @@
-"""Remove passages that occur more than once, byte by byte, with suffix ranks.
+"""Remove passages that occur more than once, byte by byte, with sorted suffixes.
 
 A byte goes if a string of 400 bytes around it also starts somewhere else. Sorting
 every suffix of a corpus would answer that, but almost all suffixes are alone, so:
@@ -9,12 +9,12 @@ every suffix of a corpus would answer that, but almost all suffixes are alone, s
    about every 185 bytes.
 2. Anchors with equal surroundings (all strings that contain them) repeat whole.
    One copy of each kind of surroundings is enough for the rest.
-3. Where an anchor has different surroundings, these are dealt out by anchor and
-   their suffixes are ranked by Larsson-Sadakane refinement: ranks for 8 bytes,
-   then for 16, 32, … from pairs of ranks, each time only for suffixes that still
-   share theirs. Suffixes that share a rank for 400 bytes have a common prefix of
-   that length. An anchor with very many surroundings is ranked in blocks, every
-   pair of blocks in a task of its own.
+3. Where an anchor has different surroundings, these are dealt out by anchor, and
+   their suffixes are named by doubling: a name for the first 8 bytes, then for 16,
+   32, … from pairs of names, up to 400. One sort of the names then brings suffixes
+   with a common prefix of 400 bytes together. Names are 64-bit prints, so the sorts
+   between the doublings, which ranks would need, fall away. An anchor with very many
+   surroundings is sorted in blocks, every pair of blocks in a task of its own.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from strata.llm.groups import blocks_of, by_group, pair_blocks, whole_groups
+from strata.llm.groups import blocks_of, by_group, pair_blocks, spread, whole_groups
 from strata.llm.words import ODD, mix, prints, utf8
 from strata.session import new_work_path
 
 LENGTH, RUN = 400, 32
 REACH = LENGTH - RUN  # how far before its anchor a string can start
-CHUNK = 2 << 20
+CHUNK = 1 << 20
 
 
 def sliding(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -51,7 +51,6 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     spare = np.concatenate((data, np.zeros(RUN + 8, np.uint8)))
     eight = np.ndarray((len(spare) - 7,), "<u8", spare, strides=(1,))
     factors = [np.uint64(pow(int(ODD), k + 1, 1 << 64)) for k in range(RUN // 8)]
-    room = np.repeat(offsets[1:], np.diff(offsets))
     places, names = [], []
     for x in range(0, len(data), CHUNK):
         low, high = max(0, x - REACH), min(len(data), x + CHUNK + REACH)
@@ -59,8 +58,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
             continue
         run = mix(sum(eight[low + 8 * k:high + 8 * k] * f for k, f in enumerate(factors)))
         least = sliding(run, REACH + 1, np.minimum)
-        starts = np.arange(low, low + len(least))
-        least[starts + LENGTH > room[low:low + len(least)]] = 0
+        text_end = np.repeat(offsets[1:], np.diff(np.clip(offsets, low, low + len(least))))
+        least[np.arange(low + LENGTH, low + LENGTH + len(least)) > text_end] = 0
         edge = np.zeros(REACH, np.uint64)
         highest = sliding(np.concatenate((edge, least, edge)), REACH + 1, np.maximum)
         here = np.flatnonzero((highest == run) & (highest > 0)) + low
@@ -89,14 +88,15 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each anchor."""
+    """The bytes around each anchor that a text is the holder of."""
     for batch in batches:
-        data, offsets = utf8(batch["text"])
-        begin = offsets[:-1] + batch["at"].to_numpy() - batch["before"].to_numpy()
-        end = begin + batch["before"].to_numpy() + batch["after"].to_numpy()
-        pieces = [data[a:b].tobytes() for a, b in zip(begin, end, strict=True)]
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("anchor", "around", "blocks", "before")), pa.array(pieces, pa.binary())],
-                                         ["anchor", "around", "blocks", "before", "bytes"])
+        for r in range(batch.num_rows):
+            text, wanted = (batch["text"][r].as_py() or "").encode(), batch["wanted"][r].values
+            begin = wanted.field("at").to_numpy() - wanted.field("before").to_numpy()
+            end = wanted.field("at").to_numpy() + wanted.field("after").to_numpy()
+            pieces = [text[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*(wanted.field(c) for c in ("anchor", "around", "blocks", "before")), pa.array(pieces, pa.binary())],
+                                             ["anchor", "around", "blocks", "before", "bytes"])
 
 
 def shared_starts(pieces: list[bytes], before: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,37 +104,51 @@ def shared_starts(pieces: list[bytes], before: np.ndarray, group: np.ndarray) ->
 
     Returns the piece and the start in it of each such string, in order.
     """
-    text = np.frombuffer(b"".join([*pieces, bytes(8)]), np.uint8)
+    text = np.frombuffer(b"".join([*pieces, bytes(LENGTH + 8)]), np.uint8)
     size = np.array([len(p) for p in pieces], np.int64)
-    owner = np.repeat(np.arange(len(pieces)), size)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-    room = np.repeat(size, size) - inside
-    eight = np.ndarray((len(owner),), "<u8", text, strides=(1,))
-    place = (group[owner] * (2 * LENGTH) + inside - before[owner] + REACH).astype(np.uint64)
-    alive = np.flatnonzero(room >= 8)
-    key = mix(mix(place[alive] + ODD) ^ eight[alive])
-    rank, width = np.full(len(owner), -1, np.int64), 8
-    while True:
-        _, which, count = np.unique(key, return_inverse=True, return_counts=True)
-        again = count[which] > 1
-        rank[:] = -1
-        alive = alive[again]
-        rank[alive] = which[again]
-        if width == LENGTH:
-            return owner[alive], inside[alive]
+    anchor = np.cumsum(size) - size + before
+    # strings that start in the same eighth of the reach have most of their bytes in common: compare those first
+    edge = np.arange(0, REACH + 1, REACH // 8)
+    edge[-1] += 1
+    piece, part = (x.ravel() for x in np.indices((len(pieces), len(edge) - 1)))
+    low, high = edge[part], edge[part + 1] - 1
+    fits = (low <= before[piece]) & (LENGTH - high <= (size - before)[piece])
+    piece, part, low, high = piece[fits], part[fits], low[fits], high[fits]
+    met = _twice(prints(text, anchor[piece] - low, anchor[piece] - high + LENGTH), group[piece] * 8 + part)
+    piece, low, high = piece[met], np.maximum(low[met], LENGTH - (size - before)[piece[met]]), np.minimum(high[met], before[piece[met]])
+
+    owner, distance = spread(low, np.maximum(high - low + 1, 0))
+    owner = piece[owner]
+    wanted = np.unique(owner)
+    new = np.zeros(len(pieces), np.int64)
+    new[wanted] = np.cumsum(size[wanted]) - size[wanted] + before[wanted]
+    text = np.frombuffer(b"".join([*(pieces[k] for k in wanted), bytes(LENGTH + 8)]), np.uint8)
+    name = mix(np.ndarray((len(text) - 7,), "<u8", text, strides=(1,)) + ODD)
+    width = 8
+    while width < LENGTH:
         step = min(width, LENGTH - width)
-        alive = alive[room[alive] >= width + step]
-        alive = alive[rank[alive + step] >= 0]
-        key = rank[alive] * len(owner) + rank[alive + step]
+        name = name[:-step] * np.uint64(pow(int(ODD), width + 1, 1 << 64)) + name[step:]
         width += step
+    twice = _twice(name[new[owner] - distance], group[owner] * LENGTH + distance)
+    owner, start = owner[twice], before[owner[twice]] - distance[twice]
+    order = np.lexsort((start, owner))
+    return owner[order], start[order]
+
 
+def _twice(names: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Places of the names that occur more than once within their kind."""
+    key = mix(names ^ mix(kind.astype(np.uint64) + ODD))
+    order = np.argsort(key)
+    same = np.diff(key[order]) == 0
+    return order[np.append(same, False)[:len(order)] | np.append(False, same)[:len(order)]]
 
-def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches around anchors that consist of repeated strings, relative to the anchor."""
     for table, bounds in whole_groups(batches, ["anchor", "low", "high"]):
         first = 0
-        while first < len(bounds) - 1:  # whole groups of about 8 MB at once
-            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + 10_000, "right")) - 1)
+        while first < len(bounds) - 1:  # whole groups of less than a megabyte at once
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + 1000, "right")) - 1)
             rows = table.slice(bounds[first], bounds[last] - bounds[first])
             before = rows["before"].to_numpy().astype(np.int64)
             group = np.repeat(np.arange(last - first), np.diff(bounds[first:last + 1]))
@@ -150,7 +164,7 @@ def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part.slice(k, 500) for part in batches for k in range(0, part.num_rows, 500)):
         data, offsets = utf8(batch["text"])
         removed, kept = [], []
         for r in range(batch.num_rows):
@@ -172,7 +186,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, block: int = 4000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, block: int = 1500) -> DataFrame:
     """Remove every byte that lies in a string of 400 bytes which also starts elsewhere, in the same text or another.
 
     Input: `doc_id, text`; other columns are ignored. Returns one row per input row:
@@ -193,15 +207,14 @@ def remove_repeated_passages(docs: DataFrame, block: int = 4000) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "at", "before", "after")).alias("one"))
     whole = kinds.where("n > 1").select("anchor", "around", (-F.col("one.before")).alias("from"), F.col("one.after").alias("to"))
     mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor", blocks_of(F.col("count"), block))
-    holders = kinds.join(mixed, "anchor").select("anchor", "around", "blocks", F.col("one.doc_id").alias("holder"),
-                                                 F.col("one.text_key").alias("text_key"), "one.at", "one.before", "one.after")
-    pieces = keyed.join(holders, "text_key").where(F.col("doc_id").eqNullSafe(F.col("holder"))).select(
-        "doc_id", "text", "anchor", "around", "blocks", "at", "before", "after")
+    wanted = kinds.join(mixed, "anchor").groupBy(F.col("one.text_key").alias("text_key"), F.col("one.doc_id").alias("holder")).agg(
+        F.collect_list(F.struct("anchor", "around", "blocks", "one.at", "one.before", "one.after")).alias("wanted"))
+    pieces = keyed.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("holder"))).select("doc_id", "text", "wanted")
     pieces = pieces.mapInArrow(_cut, "anchor long, around long, blocks int, before int, bytes binary")
-    ranked = by_group(pair_blocks(pieces, "around"), "anchor", "low", "high", order="around").mapInArrow(
-        _ranked, "anchor long, around long, `from` int, `to` int")
+    shared = by_group(pair_blocks(pieces, "around"), "anchor", "low", "high", order="around").mapInArrow(
+        _sorted, "anchor long, around long, `from` int, `to` int")
 
-    spans = found.join(whole.unionByName(ranked), ["anchor", "around"]).groupBy("text_key").agg(
+    spans = found.join(whole.unionByName(shared), ["anchor", "around"]).groupBy("text_key").agg(
         F.collect_set(F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"))).alias("found"))
     out = StructType().add(id_field).add("n_bytes", LongType()).add(
         "removed", ArrayType(StructType().add("start", LongType()).add("end", LongType()))).add("kept", BinaryType())
