@@ -46,7 +46,10 @@ SILVER_STATE_SCHEMA = T.StructType(
     + [T.StructField("first_run_id", T.LongType()), T.StructField("first_started_at", T.TimestampType()),
        T.StructField("last_run_id", T.LongType()), T.StructField("last_started_at", T.TimestampType()),
        T.StructField("is_active", T.BooleanType()),
-       T.StructField("group_type", T.StringType()), T.StructField("group_state", T.StringType())]
+       T.StructField("group_type", T.StringType()), T.StructField("group_state", T.StringType()),
+       # the gold group and activity before the latest merge
+       T.StructField("was_type", T.StringType()), T.StructField("was_state", T.StringType()),
+       T.StructField("was_active", T.BooleanType())]
 )
 
 RUN_ROWS_SCHEMA = T.StructType(
@@ -61,12 +64,12 @@ def empty_silver_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SILVER_STATE_SCHEMA)
 
 
-def save_bucketed(df: DataFrame, path: str, buckets: int, partition_by: str | None = None) -> DataFrame:
-    """Store `df` at `path` as a table bucketed and sorted by brewery id, and read it back.
+def save_bucketed(df: DataFrame, path: str, buckets: int, partition_by: str | None = None) -> tuple[DataFrame, str]:
+    """Store `df` at `path` as a table bucketed and sorted by brewery id; return it read back, and its name.
 
     Two tables bucketed alike join bucket to bucket: merging a run into the
     stored state shuffles neither side. The table is registered in the session
-    catalog under a fresh name; its files live at `path`.
+    catalog under a fresh name, for `forget` to drop; its files live at `path`.
     """
     name = f"strata_{uuid.uuid4().hex[:16]}"
     if partition_by:
@@ -77,10 +80,15 @@ def save_bucketed(df: DataFrame, path: str, buckets: int, partition_by: str | No
     if partition_by:
         w = w.partitionBy(partition_by)
     w.saveAsTable(name)
-    return df.sparkSession.table(name)
+    return df.sparkSession.table(name), name
 
 
-def prepare_runs(feed: DataFrame, path: str, buckets: int, with_groups: bool = True) -> DataFrame:
+def forget(spark: SparkSession, name: str) -> None:
+    """Drop the catalog entry of a `save_bucketed` table; its files stay."""
+    spark.sql(f"DROP TABLE {name}")
+
+
+def prepare_runs(feed: DataFrame, path: str, buckets: int, with_groups: bool = True) -> tuple[DataFrame, str]:
     """Each brewery's row per run (latest landed), typed and (optionally) with its
     normalised gold group, stored partitioned by run (a merge reads only its own
     run) and bucketed by id."""
@@ -100,6 +108,9 @@ def merge_run(stored: DataFrame, rows: DataFrame, started_at_micros: int,
               latest_complete_micros: int | None) -> DataFrame:
     """Merge one run's rows (one per id, as `prepare_runs` stores them) into the silver state.
 
+    `was_type`, `was_state` and `was_active` keep each id's gold group and activity
+    from before the merge, so the groups it changed can be told from the result.
+
     The run's row replaces the stored one unless the stored version comes from
     a run started later. `first_run_id` keeps the earliest-started run holding
     the id. `is_active` marks ids listed in the latest complete run merged so
@@ -121,7 +132,9 @@ def merge_run(stored: DataFrame, rows: DataFrame, started_at_micros: int,
         "first_run_id": F.when(first_new, F.col("n_run")).otherwise(F.col("first_run_id")),
         "first_started_at": F.when(first_new, started).otherwise(F.col("first_started_at")),
     })
-    merged = j.withColumns(cols)
+    before = {"was_type": F.col("group_type"), "was_state": F.col("group_state"),
+              "was_active": F.coalesce("is_active", F.lit(False))}
+    merged = j.withColumns(before).withColumns(cols)
     if latest_complete_micros is None:
         active = F.lit(True)  # no complete listing has shown anything to be gone
     else:
@@ -140,7 +153,7 @@ def run_order(feed: DataFrame, runs: DataFrame) -> list[tuple[int, int, bool]]:
     return [(int(x.run_id), int(x.t), bool(x.c)) for x in r.orderBy("t", "run_id").collect()]
 
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 100_000
 
 
 def state_buckets(feed: DataFrame, n_runs: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -159,26 +172,29 @@ def upsert_runs(spark: SparkSession, feed: DataFrame, runs: DataFrame, root: str
 
     The stored state and the prepared run rows are bucketed alike by id, so each
     merge is a bucket-to-bucket join without a shuffle of the directory.
-    `on_merged(previous, current, run_id)` is called after each merge with the
-    stored states before and after it. With `with_groups` the state also carries
-    each brewery's normalised gold group. Returns the final stored table.
+    `on_merged(state, run_id)` is called after each merge with the stored state.
+    With `with_groups` the state also carries each brewery's normalised gold group.
+    Returns the final state, read from its files.
     """
     order = run_order(feed, runs)
     buckets = buckets or state_buckets(feed, len(order))
-    prepared = prepare_runs(feed, f"{root}/run_rows", buckets, with_groups)
-    slots = [f"{root}/silver_a", f"{root}/silver_b"]
-    current = save_bucketed(empty_silver_state(spark), f"{root}/silver_empty", buckets)
+    prepared, rows_name = prepare_runs(feed, f"{root}/run_rows", buckets, with_groups)
+    path = f"{root}/silver_empty"
+    current, name = save_bucketed(empty_silver_state(spark), path, buckets)
     latest_complete = None
     for i, (run_id, t, complete) in enumerate(order):
         if complete:
             latest_complete = t if latest_complete is None else max(latest_complete, t)
-        rows = prepared.where(F.col("run_id") == run_id)
-        nxt = merge_run(current, rows, t, latest_complete)
-        stored = save_bucketed(nxt, slots[i % 2], buckets)
+        merged = merge_run(current, prepared.where(F.col("run_id") == run_id), t, latest_complete)
+        path = f"{root}/silver_{'ab'[i % 2]}"
+        stored, new_name = save_bucketed(merged, path, buckets)
+        forget(spark, name)
+        current, name = stored, new_name
         if on_merged is not None:
-            on_merged(current, stored, run_id)
-        current = stored
-    return current
+            on_merged(current, run_id)
+    forget(spark, name)
+    forget(spark, rows_name)
+    return read_parquet(spark, path, SILVER_STATE_SCHEMA)
 
 
 # ---------------------------------------------------------------- gold refresh
@@ -188,52 +204,50 @@ GOLD_CURRENT_SCHEMA = T.StructType([
     T.StructField("breweries", T.LongType())])
 
 
-def gold_groups(silver: DataFrame) -> DataFrame:
-    """Active ids with their normalised (type, state) group."""
-    return silver.where("is_active").select(
-        "id", F.col("group_type").alias("brewery_type"), F.col("group_state").alias("state"))
+def group_changes(state: DataFrame) -> DataFrame:
+    """How much the latest merge changed each gold group's count: `brewery_type, state, change`, without zeros."""
+    left = F.struct(F.col("was_type").alias("brewery_type"), F.col("was_state").alias("state"), (-F.col("was_active").cast("int")).alias("step"))
+    came = F.struct(F.col("group_type").alias("brewery_type"), F.col("group_state").alias("state"), F.col("is_active").cast("int").alias("step"))
+    return (state.where("was_active OR is_active").select(F.inline(F.array(left, came)))
+            .groupBy("brewery_type", "state").agg(F.sum("step").alias("change")).where("change <> 0"))
 
 
-def refresh_gold(spark: SparkSession, gold: DataFrame, before: DataFrame, after: DataFrame, path: str) -> DataFrame:
-    """Recompute only the gold groups whose membership changed between two silver states.
+def read_gold_current(spark: SparkSession, path: str) -> DataFrame:
+    """The incrementally kept gold table; groups that have fallen to zero are left out."""
+    return read_parquet(spark, path, GOLD_CURRENT_SCHEMA).where("breweries > 0")
 
-    Touched groups are the old and new groups of every id whose group or
-    activity changed. Their counts are recomputed from `after`; other groups'
-    rows are kept; groups that fall to zero disappear. Writes the result to `path`.
+
+def refresh_gold(spark: SparkSession, state: DataFrame, path: str) -> None:
+    """Bring the gold table at `path` up to date with the silver state's latest merge.
+
+    The merge itself says by how much each group changed, so neither the directory
+    before it nor unchanged groups are needed. Every group is a partition, and only
+    those of changed groups are replaced; an emptied group is stored as zero.
     """
     keys = ["brewery_type", "state"]
-    old = gold_groups(before).select("id", *[F.col(k).alias(f"o_{k}") for k in keys], F.lit(True).alias("o"))
-    new = gold_groups(after).select("id", *[F.col(k).alias(f"n_{k}") for k in keys], F.lit(True).alias("n"))
-    d = old.join(new, "id", "full").where(
-        F.col("o").isNull() | F.col("n").isNull()
-        | ~F.col("o_brewery_type").eqNullSafe(F.col("n_brewery_type"))
-        | ~F.col("o_state").eqNullSafe(F.col("n_state")))
-    touched = (d.where(F.col("o").isNotNull()).select(F.col("o_brewery_type").alias("t_type"),
-                                                     F.col("o_state").alias("t_state"))
-               .unionByName(d.where(F.col("n").isNotNull()).select(F.col("n_brewery_type").alias("t_type"),
-                                                                  F.col("n_state").alias("t_state")))
-               .distinct())
-    is_touched = F.col("brewery_type").eqNullSafe(F.col("t_type")) & F.col("state").eqNullSafe(F.col("t_state"))
-    kept = gold.join(touched, is_touched, "left_anti")
-    recount = (gold_groups(after).join(touched, is_touched, "left_semi")
-               .groupBy("brewery_type", "state").agg(F.count(F.lit(1)).alias("breweries")))
-    result = kept.select(*GOLD_CURRENT_SCHEMA.fieldNames()).unionByName(recount)
-    write_partitioned(result, path)
-    return read_parquet(spark, path, GOLD_CURRENT_SCHEMA)
-
-
-def incremental_gold(spark: SparkSession, feed: DataFrame, runs: DataFrame, root: str) -> DataFrame:
-    """Merge runs one at a time into silver and refresh gold after each merge."""
-    slots = [f"{root}/gold_a", f"{root}/gold_b"]
-    state = {"gold": spark.createDataFrame([], GOLD_CURRENT_SCHEMA), "i": 0}
-
-    def step(before, after, run_id):
-        path = slots[state["i"] % 2]
-        state["gold"] = refresh_gold(spark, state["gold"], before, after, path)
-        state["i"] += 1
-
-    upsert_runs(spark, feed, runs, root, on_merged=step, with_groups=True)
-    return state["gold"]
+    changes = group_changes(state).select(*[F.col(k).alias(f"c_{k}") for k in keys], "change")
+    same = F.col("brewery_type").eqNullSafe(F.col("c_brewery_type")) & F.col("state").eqNullSafe(F.col("c_state"))
+    counts = changes.join(read_parquet(spark, path, GOLD_CURRENT_SCHEMA), same, "left").select(
+        F.col("c_brewery_type").alias("brewery_type"), F.col("c_state").alias("state"),
+        (F.coalesce("breweries", F.lit(0)) + F.col("change")).alias("breweries"))
+    replace_partitions(counts.checkpoint(eager=True), path, keys)  # a table cannot be replaced while it is read
+
+
+def incremental_gold(spark: SparkSession, feed: DataFrame, runs: DataFrame, root: str, on_refreshed=None) -> DataFrame:
+    """Merge runs one at a time into silver and refresh gold after each merge.
+
+    `on_refreshed(state, gold, run_id)` is called after each run with both tables.
+    """
+    path = f"{root}/gold"
+    write_partitioned(spark.createDataFrame([], GOLD_CURRENT_SCHEMA), path, ["brewery_type", "state"])
+
+    def refresh(state: DataFrame, run_id: int) -> None:
+        refresh_gold(spark, state, path)
+        if on_refreshed is not None:
+            on_refreshed(state, read_gold_current(spark, path), run_id)
+
+    upsert_runs(spark, feed, runs, root, on_merged=refresh, with_groups=True)
+    return read_gold_current(spark, path)
 
 
 # ---------------------------------------------------------------- gold backfill
