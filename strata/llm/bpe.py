@@ -29,7 +29,7 @@ from strata.llm.groups import spread
 from strata.llm.pieces import encoder, parse_ranks, piece_starts
 from strata.llm.words import prints, slices
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 LAST = 1 << 30
 
 

@@ -96,7 +96,15 @@ def build_index(found: Words, frequency: np.ndarray) -> Index:
 def occurrences(found: Words, index: Index, lookup: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows that occur: their row, first word and place in the index."""
     position, key = lookup.find(found.prints)
-    owner, window = spread(index.first[key], index.first[key + 1] - index.first[key])
+    count = index.first[key + 1] - index.first[key]
+    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(count) // 500_000)) + 1, len(count)]  # bounded work where a word is common
+    parts = [_verified(found, index, position[a:b], index.first[key[a:b]], count[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def _verified(found: Words, index: Index, position: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows among `count` candidates from `first` at each position whose words are all there."""
+    owner, window = spread(first, count)
     row = np.searchsorted(found.rows, position, "right")[owner] - 1
     start = position[owner] - index.offset[window]
     fits = (start >= found.rows[row]) & (start + index.length[window] <= found.rows[row + 1])

@@ -73,13 +73,18 @@ def _expand(model: ByteModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
             code = code * size + parts[mine, k]
         seen, row = np.unique(code, return_inverse=True)
         shorter = node[seen % size ** (order - 1)] if order else np.zeros(len(seen), np.int64)
-        counts = np.zeros((len(seen), size, width), np.float64)
-        counts[row, parts[mine, 0]] = model.counts[mine]
-        total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            found = -np.log2(counts / (total + kinds))
-            escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
-        new = np.where(counts > 0, found, escape + cost[shorter]).astype(np.float32)
+        new = np.empty((len(seen), size, width), np.float32)
+        bounds = np.searchsorted(np.sort(row), np.arange(0, len(seen) + 500, 500))
+        order_of_rows = np.argsort(row, kind="stable")
+        for k, begin in enumerate(range(0, len(seen), 500)):  # a few contexts at a time, to keep the work in memory small
+            some = order_of_rows[bounds[k]:bounds[k + 1]]
+            counts = np.zeros((min(500, len(seen) - begin), size, width))
+            counts[row[some] - begin, parts[mine, 0][some]] = model.counts[mine][some]
+            total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                found = -np.log2(counts / (total + kinds))
+                escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
+            new[begin:begin + len(counts)] = np.where(counts > 0, found, escape + cost[shorter[begin:begin + len(counts)]])
         longer = node[np.arange(size ** order) % size ** (order - 1)] if order else np.zeros(1, np.int64)
         longer = longer.copy()
         longer[seen] = len(cost) + np.arange(len(seen))
@@ -152,7 +157,7 @@ def learn(labelled: DataFrame, texts_per_language: int = 400, most_bytes: int =
 def _predict(model, languages: list[str], with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch["text"], 2 << 20):
+            for a, b in slices(batch["text"], 1 << 20):
                 rows = batch.slice(a, b - a)
                 length = np.diff(utf8(rows["text"])[1])
                 bits = code_lengths(rows["text"], model.value)

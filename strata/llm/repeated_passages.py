@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
@@ -82,16 +83,24 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = slice(k, k + 100_000)
             rows = pa.array(row[part])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(name[part].view(np.int64)), pa.array(around[part].view(np.int64)), batch["doc_id"].take(rows), batch["text_key"].take(rows),
-                 pa.array(at[part] - offsets[row[part]]), pa.array(before[part].astype(np.int32)), pa.array(after[part].astype(np.int32))],
-                ["anchor", "around", "doc_id", "text_key", "at", "before", "after"])
+                [pa.array(name[part].view(np.int64)), pa.array(around[part].view(np.int64)), batch["text_key"].take(rows),
+                 pa.array((at[part] - offsets[row[part]]).astype(np.int32)), pa.array(before[part].astype(np.int32)), pa.array(after[part].astype(np.int32))],
+                ["anchor", "around", "text_key", "at", "before", "after"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's bytes, compressed."""
+    pack = zstandard.ZstdCompressor(1).compress
+    for batch in batches:
+        texts = pa.array([pack(t.as_buffer()) for t in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], texts], ["doc_id", "text_key", "packed"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each anchor that a text is the holder of."""
     for batch in batches:
         for r in range(batch.num_rows):
-            text, wanted = (batch["text"][r].as_py() or "").encode(), batch["wanted"][r].values
+            text, wanted = zstandard.ZstdDecompressor().decompress(batch["packed"][r].as_buffer()), batch["wanted"][r].values
             begin = wanted.field("at").to_numpy() - wanted.field("before").to_numpy()
             end = wanted.field("at").to_numpy() + wanted.field("after").to_numpy()
             pieces = [text[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
@@ -164,11 +173,12 @@ def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in (part.slice(k, 500) for part in batches for k in range(0, part.num_rows, 500)):
-        data, offsets = utf8(batch["text"])
-        removed, kept = [], []
+        sizes, removed, kept = [], [], []
         for r in range(batch.num_rows):
-            text, found = data[offsets[r]:offsets[r + 1]], batch["found"][r]
+            text, found = unpack(batch["packed"][r].as_buffer()), batch["found"][r]
+            sizes.append(len(text))
             spans: list[dict[str, int]] = []
             if found.is_valid:
                 values = found.values
@@ -179,10 +189,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     else:
                         spans.append({"start": a, "end": b})
             edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(text)]
-            kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             removed.append(spans)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
@@ -196,20 +206,31 @@ def remove_repeated_passages(docs: DataFrame, block: int = 1500) -> DataFrame:
     empty. Rows that repeat a text of 400 bytes or more lose all of it.
     """
     spark = docs.sparkSession
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
     id_field, path = docs.schema["doc_id"], new_work_path(spark, "anchors")
-    schema = StructType().add("anchor", "long").add("around", "long").add(id_field).add("text_key", "binary").add("at", "long")
-    schema = schema.add("before", "integer").add("after", "integer")
-    keyed.mapInArrow(_anchor_rows, schema).write.parquet(path)
+    schema = "anchor long, around long, text_key long, at int, before int, after int"
+    keyed.select("text", "text_key").mapInArrow(_anchor_rows, schema).write.parquet(path)
     found = spark.read.schema(schema).parquet(path)
 
-    kinds = found.groupBy("anchor", "around").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "at", "before", "after")).alias("one"))
+    # most anchors occur once: only the others go on
+    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    path = new_work_path(spark, "anchors")
+    found.join(again, "anchor").write.parquet(path)
+    found = spark.read.schema(schema).parquet(path)
+    kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "at", "before", "after")).alias("one"))
     whole = kinds.where("n > 1").select("anchor", "around", (-F.col("one.before")).alias("from"), F.col("one.after").alias("to"))
     mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor", blocks_of(F.col("count"), block))
-    wanted = kinds.join(mixed, "anchor").groupBy(F.col("one.text_key").alias("text_key"), F.col("one.doc_id").alias("holder")).agg(
+    wanted = kinds.join(mixed, "anchor").groupBy(F.col("one.text_key").alias("text_key")).agg(
         F.collect_list(F.struct("anchor", "around", "blocks", "one.at", "one.before", "one.after")).alias("wanted"))
-    pieces = keyed.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("holder"))).select("doc_id", "text", "wanted")
+    holders = keyed.groupBy("text_key").agg(F.min("doc_id").alias("holder"))
+
+    # texts are packed for the shuffle, which both joins share
+    packed = keyed.mapInArrow(_pack, StructType().add(id_field).add("text_key", "long", False).add("packed", "binary"))
+    # not an equality of the two ids, which would become a join key and shuffle the texts once more
+    is_holder = F.xxhash64("doc_id").bitwiseXOR(F.xxhash64("holder")) == 0
+    pieces = packed.join(wanted.join(holders, "text_key"), "text_key").where(is_holder).select(
+        "doc_id", "packed", "wanted")
     pieces = pieces.mapInArrow(_cut, "anchor long, around long, blocks int, before int, bytes binary")
     shared = by_group(pair_blocks(pieces, "around"), "anchor", "low", "high", order="around").mapInArrow(
         _sorted, "anchor long, around long, `from` int, `to` int")
@@ -218,4 +239,4 @@ def remove_repeated_passages(docs: DataFrame, block: int = 1500) -> DataFrame:
         F.collect_set(F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"))).alias("found"))
     out = StructType().add(id_field).add("n_bytes", LongType()).add(
         "removed", ArrayType(StructType().add("start", LongType()).add("end", LongType()))).add("kept", BinaryType())
-    return keyed.join(spans, "text_key", "left").select("doc_id", "text", "found").mapInArrow(_remove, out)
+    return packed.join(spans, "text_key", "left").select("doc_id", "packed", "found").mapInArrow(_remove, out)

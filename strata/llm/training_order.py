@@ -55,7 +55,7 @@ def _encode(first: dict[int, int], counts: dict[int, int], total: int, per_shard
                 partition = batch["partition"][0].as_py()
                 number = first[partition]
                 end = number + counts[partition]
-            for a, b in slices(batch["text"], 16 << 20):
+            for a, b in slices(batch["text"]):
                 slot = slots(np.arange(number, number + b - a), total, key)
                 number += b - a
                 if number > end:
@@ -104,7 +104,7 @@ def _records(length: int, separator: int):
     return run
 
 
-def write_training_order(docs: DataFrame, rank_file: bytes, path: str, key: int = 1, length: int = 2048, per_shard: int = 10_000) -> int:
+def write_training_order(docs: DataFrame, rank_file: bytes, path: str, key: int = 1, length: int = 2048, per_shard: int = 4000) -> int:
     """Encode every text and write the ids in training order to `path`; returns the number of documents.
 
     Looks at `text`; a null or empty one is a separator alone. Shard s holds slots

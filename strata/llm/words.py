@@ -44,7 +44,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def slices(column: pa.Array, most: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges with about `most` bytes of text each; a longer text gets a range of its own."""
     ends = utf8(column)[1][1:]
     first = 0
