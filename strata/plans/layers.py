@@ -87,14 +87,6 @@ def landing_lines(elements: DataFrame) -> DataFrame:
     return elements.select("run_id", line.alias("value"))
 
 
-def extraction_totals(pages: DataFrame) -> DataFrame:
-    """Per run: last_page, data_pages, failed_pages, total_items, dropped_elements, end_seen."""
-    kept = P.kept_data_pages(pages)
-    return (P.ingest_totals(pages)
-            .join(P.dropped_elements(kept), "run_id", "left")
-            .withColumn("dropped_elements", F.coalesce("dropped_elements", F.lit(0)).cast("long")))
-
-
 def landing_job(spark: SparkSession, pages: DataFrame, landing_path: str,
                 run_ids: list[int] | None = None, on_error: str = "skip") -> DataFrame:
     """Land the records of each run's kept data pages as JSON Lines, one folder per run.
@@ -110,7 +102,8 @@ def landing_job(spark: SparkSession, pages: DataFrame, landing_path: str,
         raise ValueError("on_error must be 'skip' or 'fail'")
     if run_ids is not None:
         pages = pages.where(F.col("run_id").isin([int(r) for r in run_ids]))
-    totals = extraction_totals(pages).cache()
+    facts = P.page_facts(pages).checkpoint(eager=True)
+    totals = P.run_totals(facts)
     if on_error == "fail":
         failing = [r.run_id for r in totals.where(F.col("failed_pages") > 0).select("run_id").collect()]
         if failing:
@@ -119,8 +112,8 @@ def landing_job(spark: SparkSession, pages: DataFrame, landing_path: str,
         (F.col("failed_pages") > 0) & (F.col("data_pages") == 0)).select("run_id").collect()]
     for r in totals.where(~F.col("end_seen")).select("run_id").collect():
         log.warning("run %s: no end page seen; the listing may continue past the last page", r.run_id)
-    good = pages.where(~F.col("run_id").isin(refused)) if refused else pages
-    lines = landing_lines(P.record_elements(P.kept_data_pages(good)))
+    kept = P.before_end(facts.where(~F.col("run_id").isin(refused)))
+    lines = landing_lines(P.record_elements(pages.join(kept.select("fetch_id"), "fetch_id", "left_semi")))
     (lines.hint("rebalance", "run_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(landing_path))
     # a dynamic overwrite leaves the folders of runs without records as they were
@@ -268,9 +261,7 @@ def resume_point(spark: SparkSession, root: str, run_id: int) -> str | None:
 
 def default_pages_run(pages: DataFrame) -> int:
     """The latest run whose pages reached an end page (else the latest run)."""
-    cols = ["fetch_id", "run_id", "page", "attempt", "status", "body"]
-    classified = P.classify_pages(P.final_attempts(pages.select(*cols)))
-    row = classified.groupBy("run_id").agg(F.max(F.col("page_class") == "end").alias("ended")).orderBy(
+    row = P.page_facts(pages).groupBy("run_id").agg(F.max(F.col("page_class") == "end").alias("ended")).orderBy(
         F.desc("ended"), F.desc("run_id")).first()
     return int(row.run_id)
 

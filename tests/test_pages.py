@@ -51,7 +51,7 @@ def test_records_keep_objects_only_with_positions(pages):
     got = sorted((r.run_id, r.page, r.pos, r.id, r.longitude) for r in recs)
     assert got == [(1, 1, 0, "a", None), (1, 1, 1, "b", None), (1, 3, 0, "c", None),
                    (2, 1, 0, "x", "-97.5"), (2, 1, 3, "y", None)]
-    dropped = {r.run_id: r.dropped_elements for r in P.dropped_elements(P.kept_data_pages(pages)).collect()}
+    dropped = {r.run_id: r.dropped_elements for r in P.run_totals(P.page_facts(pages)).collect()}
     assert dropped == {1: 0, 2: 2}
 
 
