@@ -235,8 +235,10 @@ def remove_repeated_passages(docs: DataFrame, block: int = 1500) -> DataFrame:
     shared = by_group(pair_blocks(pieces, "around"), "anchor", "low", "high", order="around").mapInArrow(
         _sorted, "anchor long, around long, `from` int, `to` int")
 
-    spans = found.join(whole.unionByName(shared), ["anchor", "around"]).groupBy("text_key").agg(
-        F.collect_set(F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"))).alias("found"))
+    # one row per kind of surroundings, so the join below has at most a row per anchor
+    covers = whole.unionByName(shared).groupBy("anchor", "around").agg(F.collect_set(F.struct("from", "to")).alias("cover"))
+    moved = F.transform("cover", lambda c: F.struct((F.col("at") + c["from"]).alias("from"), (F.col("at") + c["to"]).alias("to")))
+    spans = found.join(covers, ["anchor", "around"]).groupBy("text_key").agg(F.flatten(F.collect_set(moved)).alias("found"))
     out = StructType().add(id_field).add("n_bytes", LongType()).add(
         "removed", ArrayType(StructType().add("start", LongType()).add("end", LongType()))).add("kept", BinaryType())
     return packed.join(spans, "text_key", "left").select("doc_id", "packed", "found").mapInArrow(_remove, out)
