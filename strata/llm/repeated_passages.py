@@ -214,7 +214,7 @@ def remove_repeated_passages(docs: DataFrame, block: int = 1500) -> DataFrame:
     found = spark.read.schema(schema).parquet(path)
 
     # most anchors occur once: only the others go on
-    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    again = found.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     path = new_work_path(spark, "anchors")
     found.join(again, "anchor").write.parquet(path)
     found = spark.read.schema(schema).parquet(path)
