@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from strata.functions.geo import haversine_km, valid_point
 from strata.functions.text import normal_key, website_host, with_normal_lookup
 
+log = logging.getLogger(__name__)
+
 
 def labelled(current: DataFrame, type_codes: DataFrame) -> DataFrame:
     """Current breweries with `label` (a known type code or null) and model text."""
@@ -68,18 +72,21 @@ def load_type_classifier(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def geo_kmeans_clusters(current: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
+def geo_kmeans_clusters(current: DataFrame, k: int = 12, seed: int = 7, max_rounds: int = 40) -> DataFrame:
     """k-means regions over the unit-sphere positions of located breweries.
 
     Output per brewery: its cluster, the cluster centre as latitude/longitude,
-    and the great-circle distance to that centre.
+    and the great-circle distance to that centre. The centres are refined for at
+    most `max_rounds` rounds; a warning is logged if they were still moving then.
     """
     p = current.where(valid_point(F.col("latitude"), F.col("longitude"))).select("id", "latitude", "longitude")
     lat, lon = F.radians("latitude"), F.radians("longitude")
     xyz = p.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
     # The iterations rescan their input, so the feature rows are stored once first.
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz).checkpoint(eager=True)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=max_rounds).fit(vec)
+    if model.summary.numIter >= max_rounds:
+        log.warning("cluster centres were still moving after %s rounds", max_rounds)
     centres = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())]
     cdf = current.sparkSession.createDataFrame(centres, "cluster int, cx double, cy double, cz double").select(
         "cluster",

@@ -49,7 +49,7 @@ def _star_edges(keys: DataFrame, cols: list[str]) -> DataFrame:
 
 def duplicate_candidates(current: DataFrame) -> DataFrame:
     """Pairs of listings in one city with the same normal name, or with the same phone."""
-    keys = match_keys(current).cache()
+    keys = match_keys(current).checkpoint(eager=True)
     by_name = _pairs_on(keys, ["city_key", "name_key"], "name")
     by_phone = _pairs_on(keys, ["phone_key"], "phone")
     both = by_name.unionByName(by_phone).groupBy("id_a", "id_b").agg(F.collect_set("rule").alias("rules"))
@@ -63,7 +63,7 @@ def entity_clusters(current: DataFrame) -> DataFrame:
     member linked to its group's smallest id), which is linear in group size, so
     clusters are computed from those stars rather than from all pairs.
     """
-    keys = match_keys(current).cache()
+    keys = match_keys(current).checkpoint(eager=True)
     edges = _star_edges(keys, ["city_key", "name_key"]).unionByName(_star_edges(keys, ["phone_key"]))
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -69,7 +69,7 @@ def coordinate_outliers(current: DataFrame, min_group: int = 5, max_km: float =
     """Breweries farther than `max_km` from the median point of their city (cities of 5+)."""
     p = with_normal_lookup(located(current), ["city", "state"])
     p = p.where(F.col("n_city").isNotNull() & F.col("n_state").isNotNull()).select(
-        "id", "n_state", "n_city", "latitude", "longitude").cache()
+        "id", "n_state", "n_city", "latitude", "longitude").checkpoint(eager=True)
     sizes = p.groupBy("n_state", "n_city").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_group)
     big = p.join(sizes.select("n_state", "n_city"), ["n_state", "n_city"])
     centre = group_medians(big, ["n_state", "n_city"], "latitude").join(
