@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ def _those(found: DataFrame, docs: DataFrame, stays: Callable[..., Column]) -> D
     return found.toDF(*names).where(stays(*map(F.col, names[n:]))).select(*names[:n]).toDF(*docs.columns)
 
 
+def _in_small_batches(stage: Callable) -> Callable:
+    """Hand texts to Python a few megabytes at a time: whole documents are much longer than the rows Spark's default is made for."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+        return stage(spark, docs, data_dir)
+    return run_stage
+
+
+@_in_small_batches
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that no learned language describes better than raw bytes."""
     held_out = F.coalesce(language.is_held_out(F.col("doc_id")), F.lit(False))
@@ -33,6 +44,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return _those(found, docs, lambda lang, score, bits: (lang != language.UNKNOWN) & (bits < language.UNIFORM))
 
 
+@_in_small_batches
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, and one of rows that repeat an id with its text.
 
@@ -44,6 +56,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return _those(left.select("*", F.row_number().over(copies)), docs, lambda copy: copy == 1)
 
 
+@_in_small_batches
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which at least one word in twenty is benchmark text."""
     found = decontaminate.benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), keep=docs.columns)
@@ -62,13 +75,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
                         for n, c in zip(names, docs.columns, strict=True)))
 
 
+@_in_small_batches
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode each text, and decode the ids again: `doc_id, n_tokens, ids, text`.
 
     The rank file `byte_bpe_multi_50k.tiktoken` is taken from the folder TOKENIZER_DIR.
     """
     rank_file = bpe.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    found = bpe.decode(bpe.encode(docs, rank_file), rank_file)
+    found = bpe.encode(docs, rank_file, decoded=True)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                         F.col("decoded").cast("string").alias("text"))
 

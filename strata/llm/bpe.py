@@ -160,12 +160,13 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, rank_file: bytes, buckets: int = 512) -> DataFrame:
+def encode(docs: DataFrame, rank_file: bytes, buckets: int = 512, decoded: bool = False) -> DataFrame:
     """Encode every text with a byte-level BPE tokenizer, without special tokens.
 
     Input: `doc_id, text`; other columns are ignored. Returns one row per input row:
     `doc_id, ids`, with the token ids as little-endian unsigned 32-bit integers.
-    A null or empty text has no ids.
+    A null or empty text has no ids. With `decoded` the ids are also decoded again, as
+    `decode` would, in the same tasks.
 
     The documents are read twice and must come the same way both times, as a stored
     table does; if they do not, the job fails. `buckets` bounds what one task keeps:
@@ -179,7 +180,7 @@ def encode(docs: DataFrame, rank_file: bytes, buckets: int = 512) -> DataFrame:
     ids = pieces.mapInArrow(_encode_pieces(shared), packed).withColumn("doc_ids", F.lit(None).cast(f"array<{id_type}>"))
     positions = docs.mapInArrow(_positions, f"{packed}, doc_ids array<{id_type}>")
     return (ids.unionByName(positions).repartition("block").sortWithinPartitions("block", "part")
-            .mapInArrow(_assemble, f"doc_id {id_type}, ids binary"))
+            .mapInArrow(_round_trip(shared) if decoded else _assemble, f"doc_id {id_type}, ids binary" + ", decoded binary" * decoded))
 
 
 def _decode(rank_file, keep: list[str]):
@@ -191,6 +192,10 @@ def _decode(rank_file, keep: list[str]):
     return run
 
 
+def _round_trip(rank_file):
+    return lambda batches: _decode(rank_file, ["doc_id", "ids"])(_assemble(batches))
+
+
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """Add `decoded`, the bytes that each row's `ids` stand for. Null ids give null, an unknown id fails the job."""
     from pyspark.sql.types import BinaryType, StructType

@@ -59,7 +59,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     `tokenizer` is a rank file; by default `byte_bpe_multi_50k.tiktoken` in the folder TOKENIZER_DIR.
     """
     rank_file = _rank_file(tokenizer)
-    found = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), rank_file), rank_file)
+    found = bpe.encode(read_table(spark, data_dir, "documents"), rank_file, decoded=True)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
