@@ -238,7 +238,9 @@ def remove_repeated_passages(docs: DataFrame, block: int = 1500) -> DataFrame:
     # one row per kind of surroundings, so the join below has at most a row per anchor
     covers = whole.unionByName(shared).groupBy("anchor", "around").agg(F.collect_set(F.struct("from", "to")).alias("cover"))
     moved = F.transform("cover", lambda c: F.struct((F.col("at") + c["from"]).alias("from"), (F.col("at") + c["to"]).alias("to")))
-    spans = found.join(covers, ["anchor", "around"]).groupBy("text_key").agg(F.flatten(F.collect_set(moved)).alias("found"))
+    # the third key gives the join a shuffle of its own, so that Spark can split surroundings that are very frequent
+    both = F.col("anchor").bitwiseXOR(F.col("around")).alias("both")
+    spans = found.select("*", both).join(covers.select("*", both), ["anchor", "around", "both"]).groupBy("text_key").agg(F.flatten(F.collect_set(moved)).alias("found"))
     out = StructType().add(id_field).add("n_bytes", LongType()).add(
         "removed", ArrayType(StructType().add("start", LongType()).add("end", LongType()))).add("kept", BinaryType())
     return packed.join(spans, "text_key", "left").select("doc_id", "packed", "found").mapInArrow(_remove, out)
