@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
@@ -33,6 +33,8 @@ ORDER = 3
 #: Bits of a byte that no context has seen: all 256 bytes are equally likely.
 UNIFORM = 8.0
 UNKNOWN = "und"
+#: Bytes of text whose runs are counted at once.
+PIECE = 1 << 20
 
 
 @dataclass
@@ -115,42 +117,53 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte runs of one to four bytes in each text, with their counts."""
+    """Byte runs of one to four bytes in each text, with their counts; a long text is counted in pieces."""
     for batch in batches:
-        for a, b in slices(batch["text"]):
+        for a, b in slices(batch["text"], PIECE):
             rows = batch.slice(a, b - a)
             data, offsets = utf8(rows["text"])
             for lang in rows["lang"].unique().to_pylist():
-                spans = [data[offsets[r]:offsets[r + 1]].astype(np.uint64) for r, x in enumerate(rows["lang"].to_pylist()) if x == lang]
-                runs = []
-                for text in spans:
-                    code = text
-                    for n in range(1, ORDER + 2):
-                        runs.append(code | np.uint64(n << 32))
-                        code = (code[:-1] << np.uint64(8)) | text[n:] if len(code) else code
-                found, n = np.unique(np.concatenate(runs), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.astype(np.int64)), pa.array(n)],
-                                                 ["lang", "run", "n"])
-
-
-def learn(labelled: DataFrame, texts_per_language: int = 400, most_bytes: int = 20_000) -> bytes:
+                spans = [data[offsets[r]:offsets[r + 1]] for r, x in enumerate(rows["lang"].to_pylist()) if x == lang]
+                for begin in range(0, max(map(len, spans)), PIECE):
+                    runs = []
+                    for text in spans:
+                        code = piece = text[begin:begin + PIECE + ORDER].astype(np.uint64)
+                        for n in range(1, ORDER + 2):
+                            runs.append(code[:PIECE] | np.uint64(n << 32))
+                            code = (code[:-1] << np.uint64(8)) | piece[n:] if len(code) else code
+                    found, n = np.unique(np.concatenate(runs), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.astype(np.int64)), pa.array(n)],
+                                                     ["lang", "run", "n"])
+
+
+def sample(labelled: DataFrame, texts_per_language: int, bytes_per_language: int) -> DataFrame:
+    """Different texts of each language, `text, lang`, in the order of their hashes until either bound is reached.
+
+    Repeated texts count once. The text that reaches the byte bound is still taken
+    whole, so every language has at least one.
+    """
+    usable = labelled.select("text", "lang", F.xxhash64("text").alias("name")).where((F.octet_length("text") > 0) & F.col("lang").isNotNull())
+    different = usable.groupBy("lang", "name").agg(F.min(F.octet_length("text")).alias("size"))
+    in_order = Window.partitionBy("lang").orderBy("name")
+    first = different.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= texts_per_language)
+    before = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    drawn = first.withColumn("before", before).where(F.col("before") < bytes_per_language).select("lang", "name")
+    return usable.join(F.broadcast(drawn), ["lang", "name"], "left_semi").dropDuplicates(["lang", "name"]).select("text", "lang")
+
+
+def learn(labelled: DataFrame, texts_per_language: int = 400, bytes_per_language: int = 8_000_000) -> bytes:
     """Count byte runs on a bounded sample of `text, lang` rows and pack the frozen model.
 
-    About `texts_per_language` texts of each language are drawn, by a hash of the text,
-    among those of at most `most_bytes` bytes. These two bounds limit the model's size.
-    Rows without a text or a language are not used.
+    Every language with a text is learned, from at most `texts_per_language` different
+    texts of any length; no more are taken once they hold `bytes_per_language` bytes.
+    These two bounds limit the model's size. Rows without a text or a language are not used.
     """
-    usable = labelled.select("text", "lang").where(
-        (F.octet_length("text") <= most_bytes) & (F.octet_length("text") > 0) & F.col("lang").isNotNull())
-    sizes = usable.groupBy("lang").count().collect()  # a row per language
-    share = F.lit(0.0)
-    for lang, n in sizes:
-        share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / n)).otherwise(share)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    runs = (usable.where(draw < share).mapInArrow(_count_runs, "lang string, run long, n long")
-            .groupBy("run").pivot("lang", sorted(x[0] for x in sizes) or [UNKNOWN]).agg(F.sum("n")).fillna(0).orderBy("run").toPandas())
+    counted = (sample(labelled, texts_per_language, bytes_per_language).mapInArrow(_count_runs, "lang string, run long, n long")
+               .groupBy("lang", "run").agg(F.sum("n").alias("n")).checkpoint())
+    languages = sorted(x[0] for x in counted.select("lang").distinct().collect())  # a row per language
+    runs = counted.groupBy("run").pivot("lang", languages or [UNKNOWN]).agg(F.sum("n")).fillna(0).orderBy("run").toPandas()
     counts = runs.drop(columns="run")
-    model = ByteModel([x[0] for x in sorted(sizes)], runs["run"].to_numpy(np.uint64), counts.to_numpy(np.float64))
+    model = ByteModel(languages, runs["run"].to_numpy(np.uint64), counts.to_numpy(np.float64))
     return zlib.compress(pickle.dumps(model), 1)
 
 

@@ -5,7 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontaminate, language, near_duplicates, repeated_passages, token_counts, training_order
 from strata.llm.pieces import encoder
@@ -157,6 +159,26 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(asked, language.learn(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_a_language_of_long_texts_is_learned(spark):
+    # made-up texts: all of "bb" are longer than a whole sample may be
+    short, long = "kato miru toka " * 20, "schung einüber ungein " * 60_000
+    labelled = spark.createDataFrame([*((short + str(k), "aa") for k in range(20)), *((long + str(k), "bb") for k in range(3))], "text string, lang string")
+    sizes = {r.lang: r.n for r in language.sample(labelled, 10, 1_000_000).groupBy("lang").agg(F.count("text").alias("n")).collect()}
+    assert sizes == {"aa": 10, "bb": 1}
+    for some in (labelled, labelled.where("lang = 'bb'")):
+        got = language.identify(frame(spark, [(1, "ungein schung einüber")]), language.learn(some, bytes_per_language=1_000_000)).first()
+        assert got.lang_pred == "bb" and got.bits_per_byte < 2
+
+
+def test_runs_of_a_long_text_are_counted_once():
+    data = np.random.default_rng(3).integers(97, 100, 2 * language.PIECE + 2).astype(np.uint8).tobytes()
+    batch = pa.RecordBatch.from_pydict({"text": [data.decode()], "lang": ["aa"]})
+    got = Counter()
+    for part in language._count_runs(iter([batch])):
+        got.update(dict(zip(part["run"].to_pylist(), part["n"].to_pylist())))
+    assert got == Counter(n << 32 | int.from_bytes(data[k:k + n], "big") for n in range(1, 5) for k in range(len(data) - n + 1))
+
+
 def test_empty_tables(spark, rank_file):
     none = frame(spark, texts()[:1]).limit(0)
     path = new_work_path(spark, "order")
