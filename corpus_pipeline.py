@@ -65,7 +65,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind in brackets; `n_chars`, if there, follows the text."""
-    found = personal_data.with_personal_data(packed(docs, docs.columns), personal_data.learn(docs))
+    found = personal_data.with_personal_data(packed(docs, docs.columns), personal_data.learn(personal_data.labelled_texts(spark)))
     spans = F.concat("base", "added")
     clean = found.select("row", personal_data.redacted(F.col("text"), spans).alias("text"), (F.size(spans) > 0).alias("changed"))
     columns = unpacked(clean, docs.columns, F.when(F.col("changed"), F.length("text")).alias("new_length"))

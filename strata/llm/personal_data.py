@@ -6,11 +6,11 @@ Everything here is a column expression; texts never leave the JVM.
   international phone numbers by format. These spans always count.
 * *Generators* with high recall propose further spans: anything around an `@` and
   any longer group of digits, whatever its separators. Gradient-boosted trees,
-  learned on a bounded sample, score each proposal by its format and by the
-  characters around it, not by the rules' own checks, so a card with a mistyped
-  digit or a phone number without its country code looks like the real thing.
-  A proposal that overlaps no base span is added if its score passes a threshold
-  that was calibrated on held-out proposals.
+  learned on the labelled proposals below, score each one by its format and by
+  the words before it, so a card with a mistyped digit or a phone number without
+  its country code is told from an order number, a date or a version, however
+  common either is in a corpus. A proposal that overlaps no base span is added if
+  its score passes a threshold that was calibrated on held-out labels.
 
 The trees become one nested CASE expression, so scoring needs no join and no shuffle.
 """
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -40,8 +40,31 @@ PROPOSALS = {
     "contact": r"(?:(?<!\S)|\G)[^\s@]++@[^\s@]++",
     "number": r"(?<![0-9])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,24}+",
 }
-FEATURES = ("is_contact", "length", "digits", "groups", "dots", "plus", "bracket", "letters", "joined_before", "joined_after",
-            "after_sign", "upper_before")
+#: Words before a proposal that say what it is, by the start of the word.
+CUES = {
+    "phone_word": "phone|tel|tél|call|fax|mobil|móvil|cell|handy|ruf|anruf|appel|llam|whatsapp|sms|text me|dial|ring",
+    "card_word": "card|credit|debit|visa|master|amex|karte|kreditk|carte|tarjeta|pay|paid|zahl|pagar",
+    "thing_word": "order|invoice|id|isbn|issn|ref|version|v|build|release|ticket|serial|track|parcel|item|article|artikel|sku|part|case|bestell|rechnung|"
+                  "sendung|commande|facture|colis|pedido|factura|envío|token|key|hash|timestamp|doi|patent|batch|number of|population",
+}
+FEATURES = ("is_contact", "length", "digits", "groups", "first", "last", "longest", "dots", "zero", "year", "bracket", "letters", "mailbox",
+            "joined_before", "joined_after", "after_sign", *CUES)
+#: Labelled proposals, all made up: 1 for personal data, then surroundings with `_` for the proposal, then proposals. Each stands in each surrounding.
+LABELLED = """
+1 | _; and then _ was; Lyon, _ from; | _ |; de la _ le; write to: _ today | (555) 123-4567; (212) 555-0187; 555-123-4567; 415-555-0132; 212 555 0187; 303.555.0119
+1 | _; and then _ was; Lyon, _ from; | _ |; und der _ ist | 030 1234567; 0171 2345678; 0171-5550123; 01 23 45 67 89; 06.12.34.56.78; 020 7946 0018; (030) 901820; 0221-4710815
+1 | phone: _; call _ now; Tel. _; fax _; my mobile is _; Telefon _; appelez le _; llame al _; Handy: _ | 5551234567; 555-0142; 912 345 678; 01712345678; 0612345678; 4155550132; 555 0142; (555) 123-4567; 030 1234567; 612345678; 2125550187
+1 | _; and then _ was; Lyon, _ from; | _ |; de la _ le; the "_" there | 4111111111111112; 9807915762804490; 5500 0000 0000 0005; 4242-4242-4242-4241; 7536784127813051; 3782 822463 10006; 6011 0009 9013 9425
+1 | card _; pay with _ today; Visa: _; Kreditkarte _; carte no _; tarjeta _ | 4111111111111112; 4242 4242 4242 4241; 378282246310006; 5105-1051-0510-5101; 3782 822463 10006; 30569309025905
+1 | _; write to _ today; mail: _; Kontakt: _ | anna.schmidt@gmail; j.doe@yahoo,com; maria_lopez@hotmail; peter.m@outlook; jean.dupont@mail; k.weber@gmailcom
+0 | order _; order number: _; invoice #_; tracking id _; ref. _; ticket _; Bestellung _; Rechnung Nr. _; commande _; pedido _; id=_; serial _; item no. _ | 12345678; 5551234567; 4111111111111112; 9807915762804490; 100-200-3000; 2024 000 1234; 0012345678; 7000123; 555-123-4567; 4006381333931; 1029 3847 5610 2938
+0 | version _; build _; release _; _; since _ came; v_ | 1.2.3.4.5.6.7; 10.0.19041.1234; 2.10.3.20240; 300.1.1.1; 115.0.5790.171; 4.18.0.305.19; 1.10.2024.3; 999.12.1.400
+0 | _; on _ we; am _ in; from _ to; | _ |; call on _ again | 2024-01-15; 15.01.2024; 01-15-2024; 1998-2004; 20240115; 2023-12-31 23; 31.12.1999; 1914 - 1918; 2019.06.30; 15-03-1987
+0 | _; about _ people; total _ in; cost $_ in; | _ |; with _ pages | 1234567; 12345678; 123456789; 1.234.567; 12.345.678; 1 234 567; 23 456 789; 1234567890; 1700000000; 1700000000000; 12345678901; 1000000.00; 1.234.567.890
+0 | _; ISBN _; see _ for; the values _ are; at _ north | 978-3-16-148410-0; 9783161484100; 0-306-40615-2; 12 15 18 21 24; 42 7.5 42 42; 1 2 3 4 5 6 7 8; 48.8566 2.3522; 3.14159265; 0.12345678; 1 10 100 1000; 123456789012345678; 1234567890123456789
+0 | a_b; token = "f_c; x_; _ab; sha_e9; é_é; key_z | 1234567; 61025387; 681094887; 5551234567; 4111111111111112; 98079157628; 030 1234567; 400525127; 21006002991709
+0 | _; run _ now; use _ here; see: _ | react@18; npm@latest; checkout@v4; 3@5; root@server; x@y; git@host:repo; user@localhost; param@; a@b; 12@$5; @@@@; lodash@^4
+"""
 
 
 def _matches(text: Column, pattern: str, hint: str = "") -> Column:
@@ -58,7 +81,7 @@ def _matches(text: Column, pattern: str, hint: str = "") -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"),
-                        F.right(pair["gap"], F.lit(12)).alias("before"), F.left(pair["next"], F.lit(4)).alias("after"))
+                        F.right(pair["gap"], F.lit(24)).alias("before"), F.left(pair["next"], F.lit(4)).alias("after"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     placed = F.aggregate(pairs, F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans")), place, lambda done: done["spans"])
@@ -108,10 +131,14 @@ def with_proposals(docs: DataFrame) -> DataFrame:
 
     def described(g: str, s: Column) -> Column:
         m, flag = s["match"], lambda c: c.cast("double")
-        values = (F.lit(float(g == "contact")), flag(F.length(m)), flag(F.length(_digits(m))), flag(F.regexp_count(m, F.lit("[0-9]+"))),
-                  flag(F.regexp_count(m, F.lit(r"\."))), flag(m.startswith("+")), flag(F.contains(m, F.lit("("))),
-                  flag(F.regexp_count(m, F.lit("[A-Za-z]"))), flag(s["before"].rlike(r"[\p{L}\p{N}_]$")), flag(s["after"].rlike(r"^[\p{L}\p{N}_]")),
-                  flag(s["before"].rlike(r"[=:#\"'$/]\s*$")), flag(s["before"].rlike(r"\p{Lu}\S*\s*$")))
+        sizes = F.transform(F.regexp_extract_all(m, F.lit("[0-9]+"), F.lit(0)), F.length)
+        values = (F.lit(float(g == "contact")), flag(F.length(m)), flag(F.length(_digits(m))), flag(F.size(sizes)),
+                  F.coalesce(flag(F.get(sizes, F.lit(0))), F.lit(0.0)), F.coalesce(flag(F.get(sizes, F.size(sizes) - 1)), F.lit(0.0)),
+                  F.coalesce(flag(F.array_max(sizes)), F.lit(0.0)), flag(F.regexp_count(m, F.lit(r"\."))), flag(m.rlike(r"^\(?0[1-9]")),
+                  flag(m.rlike(r"(?<![0-9])(?:1[5-9]|20)[0-9]{2}(?![0-9])")), flag(F.contains(m, F.lit("("))),
+                  flag(F.regexp_count(m, F.lit("[A-Za-z]"))), flag(m.rlike(r"(?i)@(?:[a-z]*mail|yahoo|outlook|icloud|gmx|web|aol|proton)")),
+                  flag(s["before"].rlike(r"[\p{L}\p{N}_]$")), flag(s["after"].rlike(r"^[\p{L}\p{N}_]")), flag(s["before"].rlike(r"[=:#\"'$/]\s*$")),
+                  *(flag(s["before"].rlike(rf"(?i)(?<!\p{{L}})(?:{words})")) for words in CUES.values()))
         return F.struct(F.lit(g).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                         *(v.alias(n) for v, n in zip(values, FEATURES, strict=True)),
                         F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])).alias("known"))
@@ -150,25 +177,31 @@ def _tree(lines, proposal: Column) -> Column:
     return F.when(proposal[FEATURES[int(feature)]] <= float(bound), low).otherwise(_tree(lines, proposal))
 
 
-def learn(docs: DataFrame, texts: int = 20_000, precision: float = 0.99) -> Scorer | None:
-    """Fit the trees on the proposals of about `texts` documents, drawn by a hash among those with a digit or an `@`.
+def labelled_texts(spark: SparkSession) -> DataFrame:
+    """The labelled proposals in their surroundings: `text, private`."""
+    rows = []
+    for line in LABELLED.strip().splitlines():
+        label, rest = line.split(" | ", 1)
+        around, proposals = rest.rsplit(" | ", 1)
+        rows += [(a.strip().replace("_", p.strip(), 1), label == "1") for a in around.split(";") for p in proposals.split(";")]
+    return spark.createDataFrame(rows, "text string, private boolean")
+
+
+def learn(labelled: DataFrame, precision: float = 0.99) -> Scorer | None:
+    """Fit the trees on the proposals in `text, private` rows, such as those of `labelled_texts`.
 
-    A proposal that overlaps a base span is a positive example. One in five is
-    held out, and the threshold is the lowest score above which `precision` of the
-    held-out proposals are positive. Returns None, so that nothing is added, if the
-    sample has no examples of both sorts or no score is that precise.
+    `private` says whether what is proposed in a text is personal data. One text in
+    five is held out, and the threshold is the lowest score above which `precision`
+    of the held-out proposals are. Returns None, so that nothing is added, if there
+    are no examples of both sorts or no score is that precise.
     """
-    spark = docs.sparkSession
-    worth = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    share = min(1.0, texts / max(1, worth.count()))
-    drawn = worth.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    examples = with_proposals(with_base_spans(drawn)).select(F.xxhash64("text").alias("h"), F.inline("proposals"))
-    examples = examples.select("*", F.col("known").cast("double").alias("label"),
-                               (F.pmod(F.xxhash64("h", "start"), F.lit(5)) == 0).alias("held")).checkpoint(eager=True)
+    examples = with_proposals(with_base_spans(labelled.coalesce(1))).select("text", "private", F.inline("proposals")).where("NOT known")
+    examples = examples.select("*", F.col("private").cast("double").alias("label"),
+                               (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held")).checkpoint(eager=True)
     if examples.where("NOT held").select("label").distinct().count() < 2:
         return None
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.where("NOT held"))
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(rows.select("features", "label"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(rows.select("features", "label"))
     scorer = Scorer([t.toDebugString for t in model.trees], list(model.treeWeights), 2.0)
     one = F.struct(*FEATURES)
     levels = (examples.where("held").select("label", F.floor(scorer.score(one) * 1000).alias("level"))
@@ -178,7 +211,7 @@ def learn(docs: DataFrame, texts: int = 20_000, precision: float = 0.99) -> Scor
         good, total = good + right, total + n
         if good >= precision * total:
             scorer.threshold = level / 1000
-    return scorer
+    return scorer if scorer.threshold <= 1 else None
 
 
 def with_personal_data(docs: DataFrame, scorer: Scorer | None) -> DataFrame:

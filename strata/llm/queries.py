@@ -47,7 +47,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data: counts by kind, the digest of the rule-based spans, and all spans."""
     docs = read_table(spark, data_dir, "documents")
-    found = personal_data.with_personal_data(docs.select("doc_id", "text"), personal_data.learn(docs))
+    found = personal_data.with_personal_data(docs.select("doc_id", "text"), personal_data.learn(personal_data.labelled_texts(spark)))
     counts = [personal_data.count_of("base", k).alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.as_text(F.concat("base", "added")).alias("spans"))

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from strata.llm import personal_data as P
 from tests.llm.rows import frame, prose, sortable, texts
 
@@ -48,14 +50,23 @@ def test_learned_spans_add_and_never_overlap(spark):
         noise = f" id={rnd.randrange(10 ** 8, 10 ** 9)}x "
         rows.append((k, prose(rnd, 10) + " " + card + " " + prose(rnd, 5) + noise + prose(rnd, 5)))
     docs = frame(spark, [*rows, (900, "pay with 4111111111111112 today"), (901, None)]).drop("base")
-    scorer = P.learn(docs)
+    labelled = P.labelled_texts(spark)
+    scorer = P.learn(labelled)
     assert scorer is not None
     got = {r.doc_id: r for r in P.with_personal_data(docs, scorer).collect()}
     assert all(a.start >= b.end or a.end <= b.start for r in got.values() for a in r.added for b in r.base)
     assert sum(len(got[k].added) for k in range(400)) <= 4  # the noise stays
     assert [tuple(s) for s in got[900].added] == [("number", 9, 25)]
     assert got[901].base == got[901].added == []
-    assert P.learn(docs.limit(0)) is None
+    assert P.learn(labelled.limit(0)) is None
+
+    # each made-up text is judged alike whether it is one of many or alone
+    private = ["reach us at (555) 987-6543 daily", "my number 646-555-0199 ok", "Kontakt 040 7654321 bitte", "x 9807915762804490 y", "tel 5559876543"]
+    other = ["order 88887777", "parcel 9807915762804490", "on 2022-11-05 we", "in 1999-2005", "total 7654321 in", "build 10.0.22631.2861"]
+    for copies in (1, 300):
+        asked = spark.createDataFrame([(t,) for t in [*private, *other] for _ in range(copies)], "text string")
+        found = P.with_personal_data(asked, scorer).select("text", F.size("added").alias("n")).distinct().collect()
+        assert sortable(map(tuple, found)) == sortable([*((t, 1) for t in private), *((t, 0) for t in other)])
 
 
 def test_redaction(spark):
