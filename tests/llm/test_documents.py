@@ -170,6 +170,13 @@ def test_a_language_of_long_texts_is_learned(spark):
         assert got.lang_pred == "bb" and got.bits_per_byte < 2
 
 
+def test_copies_count_once_in_a_language(spark):
+    # made-up texts: few different ones, each many times
+    rows = [(f"kato miru toka {k % 10}", "aa") for k in range(5000)]
+    drawn = language.sample(spark.createDataFrame(rows, "text string, lang string"), 4, 1_000_000).collect()
+    assert len(drawn) == len({r.text for r in drawn}) == 4
+
+
 def test_runs_of_a_long_text_are_counted_once():
     data = np.random.default_rng(3).integers(97, 100, 2 * language.PIECE + 2).astype(np.uint8).tobytes()
     batch = pa.RecordBatch.from_pydict({"text": [data.decode()], "lang": ["aa"]})
