@@ -26,6 +26,7 @@ TAG = re.compile(
     |</?[a-z][^>]*(?:>|\Z)
     |<[!?][^>]*(?:>|\Z)""", re.I | re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+HREF = re.compile(r"(?:^|[\s\"'/])href\s*=", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
 #: Elements whose end is looked for, because what is inside depends on them.
@@ -36,10 +37,11 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement advertising alert ban
     cookies footer header login masthead menu modal nav navbar navigation newsletter notice popup promo promotion related search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 COMMENT_NAMES = frozenset("comment comments discussion replies respond disqus".split())
-COMMENTS, ASIDE, OPEN, ARTICLE = range(4)
+ASIDE, OPEN, ARTICLE = range(1, 4)
+PLAIN, NAMED, COMMENTS = range(3)  # what an element's names hint at
 
-FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "place")
-#: Labelled blocks: the features in order (linked shares in percent; place 0 comments, 1 furniture, 2 neither, 3 article), then 1 for main text.
+FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "place", "in_named", "in_comments")
+#: Labelled blocks: the features up to place in order (linked shares in percent; place 1 furniture, 2 neither, 3 article), then 1 for main text.
 LABELLED = """
     9 0 1 100 60 0 3 1
     60 0 9 0 45 0 3 1
@@ -74,9 +76,6 @@ LABELLED = """
     12 20 70 0 0 0 1 0
     90 0 10 0 80 0 1 0
     6 0 55 0 7 0 1 0
-    25 0 12 0 30 0 0 0
-    80 3 4 0 60 0 0 0
-    3 0 25 0 80 0 0 0
     70 0 8 0 55 0 2 1
     55 4 70 0 40 2 2 1
     38 0 55 4 3 0 2 1
@@ -101,6 +100,9 @@ LABELLED = """
     9 10 5 100 4 0 2 0
     3 0 4 0 5 0 2 0
 """
+#: Elements that any of these blocks may stand in: the percentage of the page's text in one named like furniture, in one named like
+#: comments (100 without such a name), and whether the block's label still holds there. A small one is what its name says, a frame is not.
+AROUND = ((100, 100, 1), (85, 100, 1), (60, 100, 1), (100, 95, 1), (5, 100, 0), (20, 100, 0), (40, 100, 0), (100, 10, 0), (100, 50, 0), (100, 80, 0))
 
 
 def grow(x: np.ndarray, y: np.ndarray) -> float | tuple:
@@ -121,7 +123,8 @@ def grow(x: np.ndarray, y: np.ndarray) -> float | tuple:
 @lru_cache(maxsize=1)
 def tree() -> float | tuple:
     table = np.array([line.split() for line in LABELLED.strip().splitlines()], float)
-    return grow(table[:, :-1], table[:, -1])
+    every = [np.column_stack([table[:, :-1], np.tile([named, comments], (len(table), 1)), table[:, -1] * holds]) for named, comments, holds in AROUND]
+    return grow(np.concatenate(every)[:, :-1], np.concatenate(every)[:, -1])
 
 
 def is_main(features: tuple, node: float | tuple) -> bool:
@@ -130,22 +133,55 @@ def is_main(features: tuple, node: float | tuple) -> bool:
     return node >= 0.5
 
 
-def _place(name: str, attributes: str, around: int) -> int:
-    """Where an element's content stands, given where the element does."""
+def _name(attributes: str) -> int:
+    """What an element's class, id and role hint at."""
     words = {w.lower() for value in NAMES.findall(attributes) for w in re.findall("[A-Za-z]+", value)} if "=" in attributes else set()
-    if around == COMMENTS or words & COMMENT_NAMES:
-        return COMMENTS
+    return COMMENTS if words & COMMENT_NAMES else NAMED if words & FURNITURE_NAMES else PLAIN
+
+
+def _place(name: str, around: int) -> int:
+    """Where an element's content stands, given where the element does."""
     if name in ("article", "main"):
         return ARTICLE
-    if name in FURNITURE or words & FURNITURE_NAMES or name == "header" and around != ARTICLE:
-        return ASIDE
-    return around
+    return ASIDE if name in FURNITURE or name == "header" and around != ARTICLE else around
+
+
+def _closed_links(tags: list[re.Match]) -> set[int]:
+    """Where the links begin that have an end tag before the next link."""
+    closed, ends = set(), False
+    for tag in reversed(tags):
+        if (tag[3] or "").lower() == "a":
+            if ends and not tag[2]:
+                closed.add(tag.start())
+            ends = bool(tag[2])
+    return closed
 
 
-def blocks(page: str) -> list[tuple[str, int, int, int]]:
-    """A page's text blocks in order: text, words, linked words, place."""
-    found, parts, linked, in_link = [], [], 0, False
+def _shares(named: list[tuple[int, int]], held: list[int]) -> list[tuple[float, float]]:
+    """For each named element, the least percentages of the page's words held by it or one around it: named like furniture, and like comments.
+
+    Outside comments, their words do not count, so a long discussion does not make a short article look like furniture.
+    """
+    discussed = [False] * len(named)
+    for k in range(1, len(named)):
+        discussed[k] = named[k][0] == COMMENTS or discussed[named[k][1]]
+    article = sum(n for n, d in zip(held, discussed, strict=True) if not d)
+    for k in range(len(named) - 1, 0, -1):
+        held[named[k][1]] += held[k]
+    shares = [(100.0, 100.0)]
+    for k in range(1, len(named)):
+        hint, around = named[k]
+        share = min(100.0, 100 * held[k] / max(1, held[0] if discussed[k] else article))
+        in_named, in_comments = shares[around]
+        shares.append((min(in_named, share), in_comments) if hint == NAMED else (in_named, min(in_comments, share)))
+    return shares
+
+
+def blocks(page: str) -> list[tuple[str, int, int, int, float, float]]:
+    """A page's text blocks in order: text, words, linked words, place, and the two shares of the named elements around it."""
+    found, parts, linked, in_link, closed = [], [], 0, False, False
     place, opened = OPEN, []
+    named, held, inside = [(PLAIN, 0)], [0], 0  # named elements with the one around each, and their own words; 0 is the page
 
     def add(text: str) -> None:
         nonlocal linked
@@ -155,15 +191,18 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
             linked += len(text.split())
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, in_link
         words = "".join(parts).split()
         if words:
-            found.append((" ".join(words), len(words), min(linked, len(words)), place))
+            found.append((" ".join(words), len(words), min(linked, len(words)), place, inside))
+            held[inside] += len(words) if place != ASIDE else 0
         parts.clear()
-        linked = 0
+        linked, in_link = 0, in_link and closed
 
     at = 0
-    for tag in TAG.finditer(page):
+    tags = list(TAG.finditer(page))
+    closed_links = _closed_links(tags)
+    for tag in tags:
         if tag.start() > at:
             add(page[at:tag.start()])
         at = tag.end()
@@ -171,30 +210,38 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
         if name == "br":
             parts.append(" ")
         elif name == "a":
-            in_link = not tag[2]
+            in_link, closed = not tag[2] and HREF.search(tag[4]) is not None, tag.start() in closed_links
         elif name and name not in INLINE:
             close()
             if name not in CONTAINERS:
                 continue
             if not tag[2]:
-                opened.append((name, place))
-                place = _place(name, tag[4], place)
-            elif any(name == n for n, _ in opened):
+                opened.append((name, place, inside))
+                place, hint = _place(name, place), _name(tag[4])
+                if name in ("article", "main"):  # an article is no furniture, whatever the frame around it is called
+                    while named[inside][0] == NAMED:
+                        inside = named[inside][1]
+                if hint == COMMENTS or hint == NAMED and name not in ("article", "main"):
+                    named.append((hint, inside))
+                    held.append(0)
+                    inside = len(named) - 1
+            elif any(name == n for n, *_ in opened):
                 while (last := opened.pop())[0] != name:
                     pass
-                place = last[1]
+                _, place, inside = last
     add(page[at:])
     close()
-    return found
+    shares = _shares(named, held)
+    return [(text, words, links, where, *shares[k]) for text, words, links, where, k in found]
 
 
 def main_text(page: str | None) -> str:
     """The main blocks of a page, one per line; empty if it has none."""
     found = blocks(page or "")
-    share = [(w, 100 * k / w) for _, w, k, _ in found]
+    share = [(w, 100 * k / w) for _, w, k, *_ in found]
     around = [(0, 0.0), *share, (0, 0.0)]
     return "\n".join(b[0] for k, b in enumerate(found)
-                     if is_main((*around[k + 1], *around[k], *around[k + 2], b[3]), tree()))
+                     if is_main((*around[k + 1], *around[k], *around[k + 2], *b[3:]), tree()))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

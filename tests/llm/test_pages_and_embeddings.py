@@ -27,6 +27,19 @@ def test_main_text():
     assert [main_text(p) for p in (None, "", "<", "<p", "<!-- open", "<script>x", "<p></p>")] == [""] * 7
 
 
+def test_a_name_or_an_open_anchor_does_not_condemn_a_page():
+    # made-up pages without an article element
+    text = "\n".join([PARAGRAPH.strip()] * 4)
+    body = f"<p>{PARAGRAPH}</p>" * 4
+    menu = '<div class="sidebar"><a href="/a">News</a> <a href="/b">Sport</a><p>Buy one lamp today and get another lamp for half the price.</p></div>'
+    for names in ('class="has-sidebar"', 'class="post comments-open"', 'id="promo-page"'):
+        assert main_text(f'<div id="content" {names}>{body}{menu}</div>') == text
+    assert main_text(f'<div><a name="top">{body}</div>') == text
+    assert main_text(f'<div><p><a href="/top">Top{body}<p><a href="/x">Next</a></p></div>') == text
+    assert main_text(f'<div>{body}<a href="/x"><h3>Another mill</h3><p>{PARAGRAPH}</p></a></div>') == text
+    assert main_text(f'<div class="has-sidebar">{body}</div><div class="comments"><div class="ad">{body}</div>{body}</div>') == text
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (None, "v", "")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit(3))).collect()
