@@ -48,10 +48,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, and one of rows that repeat an id with its text.
 
-    Rows without an id cannot be told apart, so all of them stay if one does.
+    Each row is judged by its own text, also where ids are missing or repeated.
     """
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    left = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    kept = near_duplicates.one_of_each_group(docs).toDF("kept_id", "kept_hash")
+    left = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"]), "left_semi")
     copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     return _those(left.select("*", F.row_number().over(copies)), docs, lambda copy: copy == 1)
 

@@ -38,7 +38,7 @@ BAND, BANDS = 5, 48
 REGISTERS = BAND * BANDS
 #: Register k stands for minima near BASE ** -k / RATE.
 BASE, RATE = 1.001, 20.0
-SKETCH_TYPE = "doc_id {id}, n_shingles long, set_print binary, registers binary"
+SKETCH_TYPE = "doc_id {id}, text_hash long, n_shingles long, set_print binary, registers binary"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -88,16 +88,16 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.columns
+        ids, texts, hashes = batch.columns
         done, sets = 0, []
         for k, one in enumerate(shingle_sets(texts), 1):
             sets.append(one)
             if k == len(texts) or sum(map(len, sets[-1:])) > 1 << 20 or len(sets) == 1000:
                 prints = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(done, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.binary()),
+                    [ids.slice(done, len(sets)), hashes.slice(done, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.binary()),
                      pa.array([r.tobytes() for r in registers(sets)], pa.binary())],
-                    ["doc_id", "n_shingles", "set_print", "registers"])
+                    ["doc_id", "text_hash", "n_shingles", "set_print", "registers"])
                 done, sets = k, []
 
 
@@ -243,24 +243,13 @@ def similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(left), np.concatenate(right)
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block_shingles: int = 2_000_000) -> DataFrame:
-    """Find each document's group of near duplicates.
-
-    Input: `doc_id, text`; other columns are ignored. Two documents are linked if
-    the sets of their five-word shingles (a shorter text is one shingle) have a
-    Jaccard similarity of `percent` / 100 or more. Returns one row per input row:
-    `doc_id, n_shingles, component_id, kept`, where `component_id` is the smallest
-    doc_id reachable over links and `kept` marks the document that bears it.
-
-    A null, empty or blank text has no shingles and is linked with nothing. Rows
-    that repeat a doc_id are judged by their own texts. A null doc_id never names
-    a component unless all its members lack one.
-    """
+def _placed(docs: DataFrame, percent: int, block: int, block_shingles: int) -> DataFrame:
+    """Each row's group: `doc_id, text_hash, n_shingles, component`; a text without shingles has no component."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     path = new_work_path(spark, "sketches")
-    docs.mapInArrow(_sketches, SKETCH_TYPE.format(id=id_type)).write.parquet(path)
+    docs.select("*", F.xxhash64("text")).mapInArrow(_sketches, SKETCH_TYPE.format(id=id_type)).write.parquet(path)
     sketches = spark.read.schema(SKETCH_TYPE.format(id=id_type)).parquet(path)
 
     # sets of one or two shingles are similar only if they are equal
@@ -283,10 +272,37 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block
     links = by_group(pair_blocks(sets, "set_print"), "family", "low", "high", order="set_print").mapInArrow(_linked(percent), "src binary, dst binary")
     linked = connected_components(links)
 
-    placed = sketches.select("doc_id", "n_shingles", "set_print").join(
+    return sketches.select("doc_id", "text_hash", "n_shingles", "set_print").join(
         linked.withColumnRenamed("vertex", "set_print"), "set_print", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_print")).alias("component"))
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_print")).alias("component"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75, block: int = 1000, block_shingles: int = 2_000_000) -> DataFrame:
+    """Find each document's group of near duplicates.
+
+    Input: `doc_id, text`; other columns are ignored. Two documents are linked if
+    the sets of their five-word shingles (a shorter text is one shingle) have a
+    Jaccard similarity of `percent` / 100 or more. Returns one row per input row:
+    `doc_id, n_shingles, component_id, kept`, where `component_id` is the smallest
+    doc_id reachable over links and `kept` marks the document that bears it.
+
+    A null, empty or blank text has no shingles and is linked with nothing. Rows
+    that repeat a doc_id are judged by their own texts. A null doc_id never names
+    a component unless all its members lack one.
+    """
+    placed = _placed(docs, percent, block, block_shingles)
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest")).checkpoint()
     found = placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, percent: int = 75, block: int = 1000, block_shingles: int = 2_000_000) -> DataFrame:
+    """The text that stays of each group of near duplicates: `doc_id, text_hash`, with the text's `xxhash64`.
+
+    It is the one with the smallest doc_id; rows without an id, or with the same one,
+    are told apart by their texts. A text without shingles is a group of its own.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    groups = _placed(docs, percent, block, block_shingles).groupBy("component", F.when(F.col("component").isNull(), row).alias("alone"))
+    return groups.agg(F.min(row).alias("first")).select("first.doc_id", "first.text_hash")

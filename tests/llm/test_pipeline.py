@@ -25,3 +25,13 @@ def test_pipeline(spark, tmp_path):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert sorted(got) == [*range(60), 106]
     assert got[3].text == texts[3] and len(got[3].ids) == 4 * got[3].n_tokens
+
+
+def test_near_duplicates_without_an_id_of_their_own(spark):
+    import random
+    rnd = random.Random(4)
+    a, b, c, d = (prose(rnd, 200) for _ in range(4))
+    rows = [(None, a), (None, a + " end"), (None, b), (1, c), (1, c + " end"), (1, d), (2, d + " end"), (None, d), (3, None)]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    groups = [(r.doc_id, next((k for k, t in enumerate((a, b, c, d)) if r.text and r.text.startswith(t)), None)) for r in left]
+    assert sorted(groups, key=repr) == sorted([(None, 0), (None, 1), (1, 2), (1, 3), (3, None)], key=repr)
