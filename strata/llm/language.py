@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
 from strata.llm.carry import packed, unpacked
+from strata.llm.groups import by_group, whole_groups
 from strata.llm.words import slices, utf8
 
 ORDER = 3
@@ -35,6 +36,8 @@ UNIFORM = 8.0
 UNKNOWN = "und"
 #: Bytes of text whose runs are counted at once.
 PIECE = 1 << 20
+#: Parts of a language in which its texts are ranked side by side.
+PARTS = 64
 
 
 @dataclass
@@ -116,24 +119,32 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def _runs_in(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The different byte runs of one to four bytes in some texts, and their counts; long texts are counted in pieces."""
+    runs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    column = texts.combine_chunks()
+    for a, b in slices(column, PIECE):
+        data, offsets = utf8(column.slice(a, b - a))
+        for begin in range(0, max(len(data), 1), PIECE):
+            code = piece = data[begin:begin + PIECE + ORDER].astype(np.uint64)
+            left = np.repeat(offsets[1:], np.diff(offsets))[begin:begin + PIECE] - np.arange(begin, min(begin + PIECE, len(data)))
+            new = []
+            for n in range(1, ORDER + 2):
+                new.append(code[:PIECE][left[:len(code)] >= n] | np.uint64(n << 32))
+                code = (code[:-1] << np.uint64(8)) | piece[n:] if len(code) else code
+            found, times = np.unique(np.concatenate(new), return_counts=True)
+            runs, where = np.unique(np.concatenate((runs, found)), return_inverse=True)
+            counts = np.bincount(where, np.concatenate((counts, times)), len(runs)).astype(np.int64)
+    return runs, counts
+
+
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte runs of one to four bytes in each text, with their counts; a long text is counted in pieces."""
-    for batch in batches:
-        for a, b in slices(batch["text"], PIECE):
-            rows = batch.slice(a, b - a)
-            data, offsets = utf8(rows["text"])
-            for lang in rows["lang"].unique().to_pylist():
-                spans = [data[offsets[r]:offsets[r + 1]] for r, x in enumerate(rows["lang"].to_pylist()) if x == lang]
-                for begin in range(0, max(map(len, spans)), PIECE):
-                    runs = []
-                    for text in spans:
-                        code = piece = text[begin:begin + PIECE + ORDER].astype(np.uint64)
-                        for n in range(1, ORDER + 2):
-                            runs.append(code[:PIECE] | np.uint64(n << 32))
-                            code = (code[:-1] << np.uint64(8)) | piece[n:] if len(code) else code
-                    found, n = np.unique(np.concatenate(runs), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.astype(np.int64)), pa.array(n)],
-                                                     ["lang", "run", "n"])
+    """Each language's byte runs with their counts; the texts of a language follow one another."""
+    for table, bounds in whole_groups(batches, ["lang"]):
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            runs, counts = _runs_in(table["text"].slice(a, b - a))
+            lang = pa.array([table["lang"][a].as_py()]).take(pa.array(np.zeros(len(runs), np.int64)))
+            yield pa.RecordBatch.from_arrays([lang, pa.array(runs.astype(np.int64)), pa.array(counts)], ["lang", "run", "n"])
 
 
 def sample(labelled: DataFrame, texts_per_language: int, bytes_per_language: int) -> DataFrame:
@@ -144,10 +155,13 @@ def sample(labelled: DataFrame, texts_per_language: int, bytes_per_language: int
     """
     usable = labelled.select("text", "lang", F.xxhash64("text").alias("name")).where((F.octet_length("text") > 0) & F.col("lang").isNotNull())
     different = usable.groupBy("lang", "name").agg(F.min(F.octet_length("text")).alias("size"))
-    in_order = Window.partitionBy("lang").orderBy("name")
-    first = different.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= texts_per_language)
+    # first in parts, so that a language with most of the texts is ranked by many tasks
+    part = different.withColumn("part", F.pmod("name", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        in_order = Window.partitionBy(*group).orderBy("name")
+        part = part.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= texts_per_language)
     before = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-    drawn = first.withColumn("before", before).where(F.col("before") < bytes_per_language).select("lang", "name")
+    drawn = part.withColumn("before", before).where(F.col("before") < bytes_per_language).select("lang", "name")
     return usable.join(F.broadcast(drawn), ["lang", "name"], "left_semi").dropDuplicates(["lang", "name"]).select("text", "lang")
 
 
@@ -158,8 +172,8 @@ def learn(labelled: DataFrame, texts_per_language: int = 400, bytes_per_language
     texts of any length; no more are taken once they hold `bytes_per_language` bytes.
     These two bounds limit the model's size. Rows without a text or a language are not used.
     """
-    counted = (sample(labelled, texts_per_language, bytes_per_language).mapInArrow(_count_runs, "lang string, run long, n long")
-               .groupBy("lang", "run").agg(F.sum("n").alias("n")).checkpoint())
+    drawn = by_group(sample(labelled, texts_per_language, bytes_per_language), "lang", order="lang")
+    counted = drawn.mapInArrow(_count_runs, "lang string, run long, n long").checkpoint()
     languages = sorted(x[0] for x in counted.select("lang").distinct().collect())  # a row per language
     runs = counted.groupBy("run").pivot("lang", languages or [UNKNOWN]).agg(F.sum("n")).fillna(0).orderBy("run").toPandas()
     counts = runs.drop(columns="run")

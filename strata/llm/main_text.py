@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructType
 
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(script|style|title|textarea|noscript|template|select|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<svg(?=[\s/])[^>]*/>
+    |<(script|style|title|textarea|noscript|template|select|iframe|svg)(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>
     |</?[a-z][^>]*(?:>|\Z)
     |<[!?][^>]*(?:>|\Z)""", re.I | re.S | re.X)
@@ -211,7 +212,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int, float, float]]:
             parts.append(" ")
         elif name == "a":
             in_link, closed = not tag[2] and HREF.search(tag[4]) is not None, tag.start() in closed_links
-        elif name and name not in INLINE:
+        elif name and name not in INLINE and "-" not in name:  # elements that a page defines itself break no line
             close()
             if name not in CONTAINERS:
                 continue

@@ -177,6 +177,19 @@ def test_copies_count_once_in_a_language(spark):
     assert len(drawn) == len({r.text for r in drawn}) == 4
 
 
+def test_runs_are_counted_once_however_texts_are_dealt(spark):
+    # made-up texts in two invented languages
+    rows = [(f"kato miru {k} toka", "aa") for k in range(60)] + [(f"schung {k} über", "bb") for k in range(30)] + [("ab", "cc")]
+    expected = Counter((lang, n << 32 | int.from_bytes(t.encode()[k:k + n], "big")) for t, lang in rows for n in range(1, 5) for k in range(len(t.encode()) - n + 1))
+    seen = []
+    for parts in (1, 17):
+        texts_by_language = spark.createDataFrame(rows, "text string, lang string").repartition(parts).repartition(parts, "lang").sortWithinPartitions("lang")
+        found = texts_by_language.mapInArrow(language._count_runs, "lang string, run long, n long").collect()
+        seen.append(len(found))
+        assert {(r.lang, r.run): r.n for r in found} == expected
+    assert seen == [len(expected)] * 2
+
+
 def test_runs_of_a_long_text_are_counted_once():
     data = np.random.default_rng(3).integers(97, 100, 2 * language.PIECE + 2).astype(np.uint8).tobytes()
     batch = pa.RecordBatch.from_pydict({"text": [data.decode()], "lang": ["aa"]})

@@ -27,6 +27,15 @@ def test_main_text():
     assert [main_text(p) for p in (None, "", "<", "<p", "<!-- open", "<script>x", "<p></p>")] == [""] * 7
 
 
+def test_only_skipped_elements_are_skipped():
+    # made-up articles with markup whose names begin like skipped elements, or that is empty
+    sentence = PARAGRAPH.strip()
+    for odd in ("<svg-icon>", "<svg-icon></svg-icon>", "<select-box>", "<svg/>", '<svg width="1" />', "<!-->", "<!--->", "<!-- a --!>", "<titles>", "<svg><path/></svg>",
+                "<script>x</script >", "<style>p {}</style\n>"):
+        assert main_text(f"<article><p>{PARAGRAPH}</p>{odd}<p>{PARAGRAPH}</p></article>") == f"{sentence}\n{sentence}", odd
+    assert main_text(f"<article><p>{PARAGRAPH}<svg-icon name=x></svg-icon>{PARAGRAPH}</p></article>") == f"{sentence} {sentence}"
+
+
 def test_a_name_or_an_open_anchor_does_not_condemn_a_page():
     # made-up pages without an article element
     text = "\n".join([PARAGRAPH.strip()] * 4)
