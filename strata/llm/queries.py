@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data, repeated_passages, training_order
+from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data, quality, repeated_passages, training_order
 from strata.llm import near_duplicates as near
 from strata.session import new_work_path, read_table
 
@@ -86,3 +86,15 @@ def training_order_records(spark: SparkSession, data_dir: str, tokenizer: str |
     path = new_work_path(spark, "training-order")
     training_order.write_training_order(read_table(spark, data_dir, "documents"), _rank_file(tokenizer), path)
     return training_order.read_training_order(spark, path)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of them.
+
+    `held_out` marks the fifth that is never learned from. `predicted` is 1 from a score
+    of 0.3 on: a good document lost costs more than a bad one kept.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = quality.with_quality(docs, quality.learn(docs.where(~held_out), read_table(spark, data_dir, "labels")))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
