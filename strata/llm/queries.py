@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data, quality, repeated_passages, training_order
+from strata.llm import bpe, decontaminate, embedding_links, language, main_text, personal_data, phrases, quality, repeated_passages, training_order
 from strata.llm import near_duplicates as near
 from strata.session import new_work_path, read_table
 
@@ -98,3 +98,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     found = quality.with_quality(docs, quality.learn(docs.where(~held_out), read_table(spark, data_dir, "labels")))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def typical_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that are most typical of each language."""
+    return phrases.phrases(read_table(spark, data_dir, "documents"))
