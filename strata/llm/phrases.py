@@ -34,7 +34,7 @@ IN_WORD[[9, 32]] = False
 RANKED, TILE = 1 << 14, 1 << 9
 #: The bitmap has 2 ** 25 places, named by the highest bits of a print.
 SHIFT = 64 - 25
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 PARTS = 64
 
 
@@ -154,11 +154,21 @@ def _count_phrases(words, pairs=None):
                     lefts, name = pairs.value, pair_print(left, right)
                     usable &= lefts.may_hold(name)
                     usable, left, right = usable[:-1] & usable[1:], name[:-1], w[2:]
-                left, right, n = count_pairs(left[usable], right[usable], lefts, words.value)
-                yield pa.RecordBatch.from_arrays([*(pa.array(x.astype(np.int64)) for x in (pair_print(left, right), left, right, n))], ["name", "left", "right", "n"])
+                left, right = left[usable], right[usable]
+                del t, w, may, usable
+                left, right, n = count_pairs(left, right, lefts, words.value)
+                for k in range(0, len(n), 1 << 17):
+                    yield pa.RecordBatch.from_arrays([pa.array(x[k:k + (1 << 17)].astype(np.int64)) for x in (left, right, n)], ["left", "right", "n"])
     return run
 
 
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the print of each pair."""
+    for batch in batches:
+        left, right = (batch[c].to_numpy().astype(np.uint64) for c in ("left", "right"))
+        yield pa.RecordBatch.from_arrays([pa.array(pair_print(left, right).astype(np.int64)), *batch.columns], ["name", "left", "right", "a"])
+
+
 def _score(a: str, left: str, right: str) -> Column:
     """Millionths of a * a / (left * right), rounded down; decimals hold the products of counts up to 10 ** 15."""
     return F.expr(f"cast({a} AS DECIMAL(15)) * cast({a} AS DECIMAL(15)) * 1000000BD div (cast({left} AS DECIMAL(15)) * cast({right} AS DECIMAL(15)))")
@@ -184,11 +194,12 @@ def phrases(docs: DataFrame, least: int = 10, most: int = 2000, ranked: int = RA
     shared = context.broadcast(frequent(words, "print", "n", ranked))
 
     def counted(run) -> DataFrame:
-        found = texts.select("text", "language").mapInArrow(run, "name long, left long, right long, n long")
-        return found.groupBy("name", "left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+        found = texts.select("text", "language").mapInArrow(run, "left long, right long, n long")
+        return found.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
     first, second = words.toDF("left", "lang", "first", "l"), words.drop("lang").toDF("right", "second", "r")
-    pairs = counted(_count_phrases(shared)).join(first, "left").join(second, "right").checkpoint()
+    named = counted(_count_phrases(shared)).mapInArrow(_named, "name long, left long, right long, a long")
+    pairs = named.join(first, "left").join(second, "right").checkpoint()
     ranked_pairs = context.broadcast(frequent(pairs, "name", "a", ranked))
     later = pairs.select(F.col("left").alias("middle"), "right", F.col("name").alias("rest"), F.col("second").alias("third"), F.col("a").alias("r1"), F.col("r").alias("r2"))
     triples = (counted(_count_phrases(shared, ranked_pairs)).select(F.col("left").alias("begin"), F.col("right").alias("end"), "a")
