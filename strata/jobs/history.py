@@ -10,6 +10,7 @@ from strata.jobs.common import (ATTR_COLS, SOURCE_COLS, SQL_APPEARANCES, SQL_CUR
 from strata.operators import directory as D
 from strata.operators import history as H
 from strata.plans import incremental as I
+from strata.plans import publish
 from strata.session import new_work_path, read_table
 from strata.sources.files import read_parquet
 from strata.sources.sinks import write_partitioned
@@ -211,6 +212,42 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.incremental_gold(spark, feed(spark, data_dir), runs(spark, data_dir), new_work_path(spark, "gold-inc"))
 
 
+_SQL_RUNS_IN_ORDER = """
+o AS (SELECT f.run_id, count(DISTINCT f.id) AS listed, row_number() OVER (ORDER BY any_value(r.started_at), f.run_id) AS k
+      FROM brewery_feed f JOIN extract_runs r USING (run_id) GROUP BY f.run_id)"""
+
+GUARDED_PUBLISH_SQL = "WITH RECURSIVE " + _SQL_RUNS_IN_ORDER + """,
+d AS (
+  SELECT k, run_id, listed, NULL::BIGINT AS baseline_run_id, NULL::BIGINT AS baseline_listed, true AS published,
+         run_id AS last_run, listed AS last_listed FROM o WHERE k = 1
+  UNION ALL
+  SELECT o.k, o.run_id, o.listed, d.last_run, d.last_listed, 10 * o.listed >= 9 * d.last_listed,
+         CASE WHEN 10 * o.listed >= 9 * d.last_listed THEN o.run_id ELSE d.last_run END,
+         CASE WHEN 10 * o.listed >= 9 * d.last_listed THEN o.listed ELSE d.last_listed END
+  FROM d JOIN o ON o.k = d.k + 1)
+SELECT run_id, listed, baseline_run_id, baseline_listed, published FROM d"""
+
+
+def guarded_publish(spark: SparkSession, data_dir: str, least_share: float = 0.9) -> DataFrame:
+    """Publish each run's gold unless its listing is much smaller than the last published one; return the decisions."""
+    root = new_work_path(spark, "guarded")
+    publish.publish_runs(spark, feed(spark, data_dir), runs(spark, data_dir), root, least_share)
+    return publish.decisions(spark, root)
+
+
+VERSIONED_GOLD_SQL = "WITH " + _SQL_RUNS_IN_ORDER + """
+SELECT o.k AS version, f.run_id, nullif(f.brewery_type, '') AS brewery_type, nullif(f.state, '') AS state,
+       count(nullif(f.brewery_type, '')) AS qty_brewery_type_location
+FROM brewery_feed f JOIN o USING (run_id) GROUP BY ALL"""
+
+
+def versioned_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each run's gold as a new version of one table, and read all versions back."""
+    root = new_work_path(spark, "versions")
+    publish.publish_runs(spark, feed(spark, data_dir), runs(spark, data_dir), root)
+    return publish.all_versions(spark, root)
+
+
 GOLD_BACKFILL_SQL = """
 WITH present AS (SELECT DISTINCT run_id FROM brewery_feed),
 chosen AS (SELECT logical_date, max_by(run_id, started_at) AS run_id

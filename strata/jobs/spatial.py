@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.common import SQL_CURRENT, current, sql_normal, sql_valid_point
+from strata.jobs.common import SQL_CURRENT, SQL_CURRENT_TEXT, current, feed, runs, sql_blank, sql_normal, sql_number, sql_valid_point
+from strata.operators import history as H
 from strata.operators import matching as M
 from strata.operators import spatial as S
+from strata.schema import ATTRIBUTE_FIELDS
 from strata.session import read_table
 
 _SQL_LOCATED = "WITH " + SQL_CURRENT + """,
@@ -135,6 +137,50 @@ def brewery_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.entity_clusters(current(spark, data_dir))
 
 
+def _sql_blank_free(c: str) -> str:
+    return f"first({c} ORDER BY k) FILTER (WHERE NOT {sql_blank(c)}) AS {c}"
+
+
+GOLDEN_DIRECTORY_SQL = ENTITY_CLUSTERS_SQL.rpartition("SELECT id, cluster_id")[0] + """,
+rows AS (SELECT r.*, coalesce(l.cluster_id, r.id) AS entity_id,
+                row_number() OVER (PARTITION BY coalesce(l.cluster_id, r.id)
+                                   ORDER BY r.started_at DESC, r.landed_at DESC, r.page DESC, r.pos DESC) AS k
+         FROM ranked r LEFT JOIN lab l ON l.id = r.id WHERE r.rn = 1 AND r.is_active)
+SELECT entity_id, list(id ORDER BY id) AS listing_ids, """ + ", ".join(
+    _sql_blank_free(c) if c in M.FILLED_FIELDS else
+    f"{sql_number(f'first({c} ORDER BY k)')} AS {c}" if c in ("longitude", "latitude") else f"first({c} ORDER BY k) AS {c}"
+    for c in ATTRIBUTE_FIELDS) + " FROM rows GROUP BY entity_id"
+
+
+def golden_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per real brewery, merged from its duplicate listings."""
+    landed, log = feed(spark, data_dir), runs(spark, data_dir)
+    return M.golden_directory(H.active(H.newest_versions(H.recent_rows(landed, log), log)))
+
+
+def _sql_fits(lat: str, lon: str) -> str:
+    return f"({lat} BETWEEN min_latitude AND max_latitude AND {lon} BETWEEN min_longitude AND max_longitude)"
+
+
+COORDINATE_REPAIR_SQL = "WITH " + SQL_CURRENT_TEXT + """,
+boxes AS (SELECT """ + sql_normal("state") + """ AS ns, * FROM geo_areas
+          QUALIFY row_number() OVER (PARTITION BY """ + sql_normal("state") + """ ORDER BY state) = 1),
+n AS (SELECT c.id, """ + sql_number("longitude") + " AS lon, " + sql_number("latitude") + """ AS lat,
+             """ + sql_number("replace(longitude, ',', '.')") + " AS clon, " + sql_number("replace(latitude, ',', '.')") + """ AS clat, b.*
+      FROM cur_text c LEFT JOIN boxes b ON b.ns = """ + sql_normal("c.state") + """ WHERE c.is_active),
+r AS (SELECT *, CASE WHEN """ + _sql_fits("lat", "lon") + " THEN NULL WHEN " + _sql_fits("clat", "clon") + """ THEN 'comma'
+                     WHEN """ + _sql_fits("lon", "lat") + """ THEN 'swapped' END AS repair FROM n)
+SELECT id, CASE repair WHEN 'comma' THEN clon WHEN 'swapped' THEN lat ELSE lon END AS longitude,
+       CASE repair WHEN 'comma' THEN clat WHEN 'swapped' THEN lon ELSE lat END AS latitude, repair FROM r"""
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations of current breweries, with swapped and comma-decimal coordinates recovered."""
+    landed, log = feed(spark, data_dir), runs(spark, data_dir)
+    listings = H.active(H.current_rows_text(H.recent_rows(landed, log), log))
+    return S.repair_coordinates(listings, read_table(spark, data_dir, "geo_areas"))
+
+
 def name_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of current breweries in one state with nearly identical names (trigram Jaccard)."""
     return M.name_near_duplicates(current(spark, data_dir))

@@ -69,29 +69,40 @@ def current_snapshot(feed: DataFrame, runs: DataFrame) -> DataFrame:
     })
 
 
-def current_rows_text(feed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Like `current_snapshot`, but coordinates stay as landed text."""
+def newest_versions(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each brewery's newest row as landed, `id, newest, is_active`.
+
+    The struct `newest` starts with what makes a row newer (its run's start, landing time,
+    page and position), so the greatest of several is the newest listing.
+    """
     info = run_info(feed, runs).select("run_id", "started_at", "recent")
     rows = feed.join(info, "run_id")
-    newest = F.max(F.struct("started_at", "landed_at", "page", "pos", "run_id",
-                            *[c for c in SOURCE_FIELDS if c != "id"])).alias("n")
-    g = rows.groupBy("id").agg(newest, F.max("recent").alias("is_active"))
-    return g.select("id", *[F.col(f"n.{c}").alias(c) for c in ATTRIBUTE_FIELDS],
-                    F.col("n.run_id").alias("last_run_id"), "is_active").select(
-        *SOURCE_FIELDS, "last_run_id", "is_active")
+    newest = F.max(F.struct("started_at", "landed_at", "page", "pos", "run_id", *ATTRIBUTE_FIELDS)).alias("newest")
+    return rows.groupBy("id").agg(newest, F.max("recent").alias("is_active"))
+
+
+def current_rows_text(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Like `current_snapshot`, but coordinates stay as landed text."""
+    return newest_versions(feed, runs).select("id", *[F.col(f"newest.{c}").alias(c) for c in ATTRIBUTE_FIELDS],
+                                              F.col("newest.run_id").alias("last_run_id"), "is_active")
+
+
+def recent_rows(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The feed's rows since the latest complete run: all that current breweries can need.
+
+    The smallest and largest run id of these runs go to the scan as a filter.
+    """
+    recent = run_info(feed, runs).where("recent").agg(F.min("run_id").alias("a"), F.max("run_id").alias("b")).first()
+    return feed.limit(0) if recent.a is None else feed.where(F.col("run_id").between(recent.a, recent.b))
 
 
 def current_directory(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """The active rows of `current_snapshot`, read from the recent runs alone.
 
     An active brewery is listed in the latest complete run or a later one, and so is
-    its newest row, so older runs are never scanned: the smallest and largest recent
-    run id go to the scan as a filter.
+    its newest row, so older runs are never scanned.
     """
-    recent = run_info(feed, runs).where("recent").agg(F.min("run_id").alias("a"), F.max("run_id").alias("b")).first()
-    if recent.a is None:
-        return current_snapshot(feed.limit(0), runs)
-    return active(current_snapshot(feed.where(F.col("run_id").between(recent.a, recent.b)), runs))
+    return active(current_snapshot(recent_rows(feed, runs), runs))
 
 
 def active(snapshot: DataFrame) -> DataFrame:

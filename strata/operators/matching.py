@@ -1,9 +1,9 @@
 """Entity matching: duplicate listings, their clusters, and near-identical names.
 
 Pairs come only from equi-joins on a shared key (same city and name, same
-phone, same similarity-sketch band). For exact keys every joined pair is an
-answer, so the work is the size of the output; near-duplicate names join only
-within sketch bands and then check the exact similarity. Clusters avoid pairs
+phone, same rare part of a name). For exact keys every joined pair is an
+answer, so the work is the size of the output; near-duplicate names meet only
+where they share one of their rarest parts, and are then compared in full. Clusters avoid pairs
 altogether by linking each key group to its smallest id.
 """
 
@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import normal_text, phone_digits, with_normal_lookup
+from strata.functions.text import is_blank, normal_text, parse_number, phone_digits, with_normal_lookup
 from strata.operators.components import connected_components
+from strata.schema import ATTRIBUTE_FIELDS
 
 
 def match_keys(current: DataFrame) -> DataFrame:
@@ -71,6 +72,30 @@ def entity_clusters(current: DataFrame) -> DataFrame:
                                               "cluster_size")
 
 
+#: Fields in which a gap of the newest listing is filled from the brewery's other listings.
+FILLED_FIELDS = ["brewery_type", "phone", "website_url"]
+
+
+def golden_directory(listings: DataFrame) -> DataFrame:
+    """One record per real brewery: duplicate listings merged, gaps filled from one another.
+
+    Input: current listings as `newest_versions` gives them. Listings of one entity (see
+    `entity_clusters`) become one row, named by the smallest id. Its values are those of
+    the newest listing, except that type, phone and website come from the newest
+    listing that has one. Only greatest values and the ids travel, so an entity with very
+    many listings is combined before the shuffle.
+    """
+    listings = listings.select("id", "newest").checkpoint()
+    clusters = entity_clusters(listings.select("id", "newest.*")).select("id", "cluster_id")
+    entities = listings.join(clusters, "id", "left").withColumn("entity_id", F.coalesce("cluster_id", "id"))
+    place = [F.col(f"newest.{c}") for c in ("started_at", "landed_at", "page", "pos")]
+    filled = [F.max(F.when(~is_blank(F.col(f"newest.{f}")), F.struct(*place, F.col(f"newest.{f}").alias("value")))).alias(f"any_{f}") for f in FILLED_FIELDS]
+    merged = entities.groupBy("entity_id").agg(F.array_sort(F.collect_set("id")).alias("listing_ids"), F.max("newest").alias("newest"), *filled)
+    values = {f: F.col(f"newest.{f}") for f in ATTRIBUTE_FIELDS} | {f: F.col(f"any_{f}.value") for f in FILLED_FIELDS}
+    values |= {f: parse_number(values[f]) for f in ("longitude", "latitude")}
+    return merged.select("entity_id", "listing_ids", *(v.alias(f) for f, v in values.items()))
+
+
 def trigrams(name: Column) -> Column:
     """The set of 3-character substrings of a name; a shorter name is its own single gram."""
     n = F.length(name)
@@ -78,38 +103,46 @@ def trigrams(name: Column) -> Column:
     return F.array_distinct(F.when(n < 3, F.array(name)).otherwise(grams))
 
 
-def _seeded_hash(seed: int):
-    """A one-argument hash function of a gram, distinct per seed."""
-    return lambda gram: F.xxhash64(F.lit(seed), gram)
+def _by_rarity(names: DataFrame) -> DataFrame:
+    """`state, name, grams`: each different name's grams, the rarest of all names first."""
+    grams = names.select("state", "name", F.explode(trigrams(F.col("name"))).alias("gram"))
+    known = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    ordered = F.array_sort(F.collect_list(F.struct("n", "gram")))
+    return grams.join(known, "gram").groupBy("state", "name").agg(F.transform(ordered, lambda g: g["gram"]).alias("grams"))
 
 
-def name_near_duplicates(current: DataFrame, threshold: float = 0.8, bands: int = 12,
-                         rows_per_band: int = 4, seed: int = 17) -> DataFrame:
-    """Pairs of current breweries in one state whose names have trigram Jaccard >= threshold.
+def similar_names(names: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different names in one state that share at least `percent` of their grams: `state, name_a, name_b, jaccard`.
 
-    Candidates come from MinHash banding: each name gets `bands * rows_per_band`
-    min-hashes of its trigram set, and two names are candidates when all hashes
-    of some band agree (same state and band key, an equi-join); the pair is taken
-    from the first such band only, so it is formed once however many agree. The
-    exact Jaccard of each candidate is then computed, so every reported value is
-    exact; a pair at the threshold is found with probability 1 - (1 - 0.8^r)^b.
+    Two such names have a gram in common among the first few of each, if both list their
+    grams in one order. With the rarest first, few names meet there. A pair is looked at
+    where its first common gram is, and only if the names' lengths allow the similarity,
+    so the result has every pair and has it once.
+    """
+    grams = _by_rarity(names.distinct()).checkpoint()
+    size = F.size("grams")
+    first = F.slice("grams", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    keyed = grams.select("*", first.alias("first")).select("*", F.explode("first").alias("gram"))
+    a, b = (keyed.select("state", "gram", *(F.col(c).alias(f"{c}_{side}") for c in ("name", "grams", "first"))) for side in "ab")
+    met = a.join(b, ["state", "gram"]).where(
+        (F.col("name_a") < F.col("name_b")) & (100 * F.least(F.size("grams_a"), F.size("grams_b")) >= percent * F.greatest(F.size("grams_a"), F.size("grams_b")))
+        & (F.array_intersect("first_a", "first_b")[0] == F.col("gram")))
+    both = F.size(F.array_intersect("grams_a", "grams_b"))
+    union = F.size("grams_a") + F.size("grams_b") - F.col("both")
+    return met.withColumn("both", both).where(100 * F.col("both") >= percent * union).select("state", "name_a", "name_b", (F.col("both") / union).alias("jaccard"))
+
+
+def name_near_duplicates(current: DataFrame, percent: int = 80) -> DataFrame:
+    """Pairs of current breweries in one state whose names share at least `percent` of their trigrams: `id_a, id_b, jaccard`.
+
+    Different names are compared once, whatever the number of breweries that bear them.
     """
-    n = with_normal_lookup(current.select("id", "state", "name"), ["state"]).select(
-        "id", F.col("n_state").alias("st"), normal_text(F.col("name")).alias("nm"))
-    n = n.where(F.col("st").isNotNull() & F.col("nm").isNotNull()).withColumn("g", trigrams(F.col("nm")))
-    k = bands * rows_per_band
-    mins = [F.array_min(F.transform("g", _seeded_hash(seed + i))) for i in range(k)]
-    sig = n.select("id", "st", "g", F.array(*mins).alias("sig"))
-    banded = sig.select("id", "st", "g", F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band))).alias("keys"))
-    keyed = banded.select("*", F.posexplode("keys").alias("band", "key"))
-    a = keyed.select(F.col("id").alias("id_a"), "st", "band", "key", F.col("g").alias("g_a"), F.col("keys").alias("keys_a"))
-    b = keyed.select(F.col("id").alias("id_b"), "st", "band", "key", F.col("g").alias("g_b"), F.col("keys").alias("keys_b"))
-    earlier = F.exists(F.arrays_zip(F.slice("keys_a", 1, F.col("band")).alias("a"), F.slice("keys_b", 1, F.col("band")).alias("b")),
-                       lambda k: k["a"] == k["b"])
-    cand = a.join(b, ["st", "band", "key"]).where((F.col("id_a") < F.col("id_b")) & ~earlier)
-    inter = F.size(F.array_intersect("g_a", "g_b"))
-    union = F.size(F.array_union("g_a", "g_b"))
-    j = cand.select("id_a", "id_b", (inter / union).alias("jaccard"))
-    return j.where(F.col("jaccard") >= threshold)
+    named = with_normal_lookup(current.select("id", "state", "name"), ["state"]).select(
+        "id", F.col("n_state").alias("state"), normal_text(F.col("name")).alias("name")).where("state IS NOT NULL AND name IS NOT NULL").checkpoint()
+    names = named.select("state", "name")
+    alike = similar_names(names, percent)
+    turned = alike.select("state", F.col("name_b").alias("name_a"), F.col("name_a").alias("name_b"), "jaccard")
+    equal = names.groupBy("state", "name").count().where("count > 1").select("state", F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(1.0).alias("jaccard"))
+    a, b = (named.select("state", F.col("id").alias(f"id_{side}"), F.col("name").alias(f"name_{side}")) for side in "ab")
+    pairs = alike.unionByName(turned).unionByName(equal).join(a, ["state", "name_a"]).join(b, ["state", "name_b"])
+    return pairs.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b", "jaccard")

@@ -1,21 +1,26 @@
-"""Reading a paged JSON API on the executors.
+"""Reading a paged JSON API on the executors, as the data source `paged_json`.
 
-Requests run inside tasks (`mapInPandas` over a range of page numbers), so the
-number of partitions bounds how many requests are in flight. The fetch function
-is a parameter: `fetch(page, timeout) -> (status, body, error)`; it is shipped
-to the executors, which lets tests serve pages without a network. Responses
-are written to a table once, so later steps never call the API again.
+    register_paged_json(spark)
+    spark.read.format("paged_json").option("url", "https://…/breweries").option("max_pages", 50).load()
+
+A read is cut into ranges of pages, one per task, so their number bounds how many
+requests are in flight. The fetch function can be replaced when the source is
+registered: `fetch(page, timeout) -> (status, body, error)`; it is shipped to the
+executors, which lets tests serve pages without a network. A read asks the API again
+each time it runs; `read_pages` and `crawl` therefore store the responses once.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from typing import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 from strata.functions.json import is_ok_status, elements
 from strata.schema import PAGE_SCHEMA
@@ -42,35 +47,74 @@ def http_fetch(url: str, page_param: str = "page", extra: dict | None = None) ->
     return fetch
 
 
-def _fetcher(fetch: Fetch, timeout: float, retries: int, backoff: float):
-    def call(page: int):
-        last = (None, None, None)
-        for attempt in range(retries + 1):
+@dataclass
+class PageRange(InputPartition):
+    """Pages that one task requests, one after another."""
+
+    first: int
+    last: int
+
+
+class PageReader(DataSourceReader):
+    """Requests each page until it has an answer that is no passing failure, or the retries are used up."""
+
+    def __init__(self, options: Mapping[str, str], fetch: Fetch | None):
+        if fetch is None and "url" not in options:
+            raise ValueError("paged_json needs the option url")
+        self.fetch = fetch or http_fetch(options["url"], options.get("page_param", "page"))
+        self.first, self.last = int(options.get("first_page", 1)), int(options.get("max_pages", 10))
+        self.parallelism = int(options.get("parallelism", 8))
+        self.timeout, self.retries, self.backoff = float(options.get("timeout", 30)), int(options.get("retries", 2)), float(options.get("backoff", 0.5))
+
+    def partitions(self) -> list[PageRange]:
+        n = self.last - self.first + 1
+        tasks = max(1, min(self.parallelism, n))
+        starts = [self.first + n * k // tasks for k in range(tasks + 1)]
+        return [PageRange(a, b - 1) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+
+    def read(self, partition: PageRange) -> Iterator[tuple]:
+        for page in range(partition.first, partition.last + 1):
+            yield (page, *self._ask(page))
+
+    def _ask(self, page: int) -> tuple:
+        for attempt in range(self.retries + 1):
+            if attempt:
+                time.sleep(self.backoff * 2 ** (attempt - 1))
             try:
-                status, body, error = fetch(int(page), timeout)
-                last = (status, body, error)
-                if status is not None and int(status) not in RETRY_STATUSES:
-                    return last
+                status, body, error = self.fetch(page, self.timeout)
             except Exception as e:
-                last = (None, None, f"{type(e).__name__}: {e}")
-            if attempt < retries:
-                time.sleep(backoff * (2 ** attempt))
-        return last
+                status, body, error = None, None, f"{type(e).__name__}: {e}"
+            if status is not None and int(status) not in RETRY_STATUSES:
+                break
+        return None if status is None else int(status), body, error
+
+
+def register_paged_json(spark: SparkSession, fetch: Fetch | None = None) -> None:
+    """Make the format `paged_json` known to the session, with its own fetch function if one is given.
+
+    Options: `url`, `page_param` (page), `first_page` (1), `max_pages` (the last page, 10),
+    `parallelism` (8 requests at once), `timeout` (30 seconds), `retries` (2) and `backoff`
+    (0.5 seconds before the first retry, doubled each time). One row per page: `page,
+    status, body, error`; a page that failed or does not exist is a row like any other.
+    """
+    class PagedJson(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "paged_json"
+
+        def schema(self) -> StructType:
+            return PAGE_SCHEMA
+
+        def reader(self, schema: StructType) -> DataSourceReader:
+            return PageReader(self.options, fetch)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = [(int(p),) + tuple(call(int(p))) for p in b["id"]]
-            yield pd.DataFrame(rows, columns=["page", "status", "body", "error"]).astype(
-                {"page": "int32", "status": "Int32"})
-    return run
+    spark.dataSource.register(PagedJson)
 
 
-def fetch_page_range(spark: SparkSession, fetch: Fetch, first: int, last: int, parallelism: int = 8,
-                     timeout: float = 30.0, retries: int = 2, backoff: float = 0.5) -> DataFrame:
+def fetch_page_range(spark: SparkSession, fetch: Fetch, first: int, last: int, **options) -> DataFrame:
     """Responses for pages first..last, requested in parallel on the executors (lazy)."""
-    n = last - first + 1
-    ids = spark.range(first, last + 1, 1, numPartitions=max(1, min(parallelism, n)))
-    return ids.mapInPandas(_fetcher(fetch, timeout, retries, backoff), PAGE_SCHEMA)
+    register_paged_json(spark, fetch)
+    return spark.read.format("paged_json").options(first_page=first, max_pages=last, **options).load()
 
 
 def is_end(status, body):

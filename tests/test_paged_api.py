@@ -1,5 +1,8 @@
 """The paged API reader and wave crawler with a fake fetch function (no network)."""
 
+import pytest
+
+from strata.schema import PAGE_SCHEMA
 from strata.session import new_work_path
 from strata.sources import paged_api as A
 
@@ -45,6 +48,33 @@ def test_retries_recover_transient_errors(spark):
     assert sorted((r.page, r.status) for r in got.collect()) == [(1, 200), (2, 200), (3, 200), (4, 200), (5, 200)]
 
 
+def test_the_format_reads_pages_with_failures_and_retries(spark):
+    # made-up API: page 2 is busy at first, page 3 always fails, page 4 answers late, page 6 does not exist
+    flaky = fake_api(absent_after=5, flaky=(2,))
+
+    def fetch(page, timeout):
+        if page == 3:
+            return 502, "<html>bad gateway</html>", None
+        if page == 4:
+            raise TimeoutError("no answer")
+        return flaky(page, timeout)
+
+    A.register_paged_json(spark, fetch)
+    pages = spark.read.format("paged_json").options(max_pages=6, parallelism=4, backoff=0.01).load()
+    assert pages.schema == PAGE_SCHEMA and pages.rdd.getNumPartitions() == 4
+    assert [tuple(r) for r in pages.orderBy("page").collect()] == [
+        (1, 200, '[{"id":"p1"}]', None), (2, 200, '[{"id":"p2"}]', None), (3, 502, "<html>bad gateway</html>", None),
+        (4, None, None, "TimeoutError: no answer"), (5, 200, '[{"id":"p5"}]', None), (6, 404, None, None)]
+
+
+def test_every_page_is_in_one_range():
+    for first, last, tasks in ((1, 10, 8), (5, 5, 3), (1, 100, 7), (257, 512, 8)):
+        ranges = A.PageReader({"url": "x", "first_page": first, "max_pages": last, "parallelism": tasks}, None).partitions()
+        assert [p for r in ranges for p in range(r.first, r.last + 1)] == list(range(first, last + 1)) and len(ranges) <= tasks
+    with pytest.raises(ValueError, match="url"):
+        A.PageReader({}, None)
+
+
 def test_crawl_in_waves(spark):
     pages, waves = A.crawl(spark, fake_api(end_page=40), new_work_path(spark, "crawl"), wave_size=16)
     assert waves == 3 and sorted(r.page for r in pages.collect()) == list(range(1, 41))

@@ -72,6 +72,10 @@ CASES = [
     (hist.coverage_gaps, hist.COVERAGE_GAPS_SQL),
     (qa.city_normalization, qa.CITY_NORMALIZATION_SQL),
     (hist.address_change_log, hist.ADDRESS_CHANGES_SQL),
+    (hist.guarded_publish, hist.GUARDED_PUBLISH_SQL),
+    (hist.versioned_gold, hist.VERSIONED_GOLD_SQL),
+    (geo.golden_directory, geo.GOLDEN_DIRECTORY_SQL),
+    (geo.coordinate_repair, geo.COORDINATE_REPAIR_SQL),
 ]
 
 
