@@ -1,16 +1,24 @@
 """Incremental maintenance: per-run bronze partitions, silver upserts, gold refreshes.
 
-Stored tables are replaced by writing the new state to a second folder and
-reading from it next time (Spark cannot overwrite a table it is reading), so
-each step reads a written table and its lineage stays short.
+Runs are merged into a stored silver table one at a time, and gold is kept as a log of
+what each merge changed. A log of merges says where the tables stand. Its entry is
+written last, so a merge that stopped midway is as if it had never begun: the next job
+goes on from the last entry and writes the unfinished parts again.
+
+The silver table is replaced by writing the new state to a second folder and reading
+from it next time (Spark cannot overwrite a table it is reading), so each step reads a
+written table and its lineage stays short.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +26,7 @@ from strata.functions.text import parse_number, with_normal_lookup
 from strata.operators.history import is_complete, run_rows
 from strata.schema import ATTRIBUTE_FIELDS, SOURCE_FIELDS, SOURCE_SCHEMA
 from strata.sources.files import read_parquet
-from strata.sources.sinks import replace_partitions, write_partitioned
+from strata.sources.sinks import replace_partitions
 
 BRONZE_RUN_SCHEMA = T.StructType(SOURCE_SCHEMA.fields + [T.StructField("run_id", T.LongType())])
 
@@ -83,6 +91,14 @@ def save_bucketed(df: DataFrame, path: str, buckets: int, partition_by: str | No
     return df.sparkSession.table(name), name
 
 
+def open_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets: int) -> tuple[DataFrame, str]:
+    """Register a table that an earlier `save_bucketed` left at `path`, so that its buckets are known again."""
+    name = f"strata_{uuid.uuid4().hex[:16]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (id) SORTED BY (id) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name), name
+
+
 def forget(spark: SparkSession, name: str) -> None:
     """Drop the catalog entry of a `save_bucketed` table; its files stay."""
     spark.sql(f"DROP TABLE {name}")
@@ -166,42 +182,86 @@ def state_buckets(feed: DataFrame, n_runs: int, rows_per_bucket: int = ROWS_PER_
     return max(1, int(math.ceil(per_run / rows_per_bucket)))
 
 
+#: One entry per merge. `gold_step` is the last step up to which gold's changes had been added up.
+MERGE_SCHEMA = T.StructType([
+    T.StructField("step", T.LongType()), T.StructField("run_id", T.LongType()), T.StructField("started_micros", T.LongType()),
+    T.StructField("complete", T.BooleanType()), T.StructField("buckets", T.LongType()), T.StructField("gold_step", T.LongType())])
+
+
+def merges(spark: SparkSession, root: str) -> list[Row]:
+    """The merges finished so far, in order; as small as the run log."""
+    try:
+        return read_parquet(spark, f"{root}/merges", MERGE_SCHEMA).orderBy("step").collect()
+    except AnalysisException:
+        return []  # nothing was merged yet
+
+
+def _silver_path(root: str, step: int) -> str:
+    return f"{root}/silver_{'ab'[step % 2]}"
+
+
+def read_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The silver table after the last finished merge."""
+    done = merges(spark, root)
+    return read_parquet(spark, _silver_path(root, done[-1].step), SILVER_STATE_SCHEMA) if done else empty_silver_state(spark)
+
+
 def upsert_runs(spark: SparkSession, feed: DataFrame, runs: DataFrame, root: str,
-                on_merged=None, buckets: int | None = None, with_groups: bool = False) -> DataFrame:
-    """Merge every run into a stored silver table one at a time, in order of start.
+                on_merged=None, buckets: int | None = None, with_groups: bool = False, again: Sequence[int] = ()) -> DataFrame:
+    """Merge every run that the stored silver table lacks, one at a time, in order of start.
+
+    Goes on from where the last call with the same `root` ended, so one new run costs one
+    merge. Runs in `again` are merged once more, for instance after late pages have
+    landed; without new rows that changes nothing.
 
-    The stored state and the prepared run rows are bucketed alike by id, so each
-    merge is a bucket-to-bucket join without a shuffle of the directory.
-    `on_merged(state, run_id)` is called after each merge with the stored state.
-    With `with_groups` the state also carries each brewery's normalised gold group.
+    The stored state and the prepared run rows are bucketed alike by id, so each merge is
+    a bucket-to-bucket join without a shuffle of the directory. With `with_groups` the
+    state also carries each brewery's normalised gold group, and gold's changes are kept
+    (see `read_gold_current`). `on_merged(state, run_id)` is called after each merge.
     Returns the final state, read from its files.
     """
-    order = run_order(feed, runs)
-    buckets = buckets or state_buckets(feed, len(order))
-    prepared, rows_name = prepare_runs(feed, f"{root}/run_rows", buckets, with_groups)
-    path = f"{root}/silver_empty"
-    current, name = save_bucketed(empty_silver_state(spark), path, buckets)
-    latest_complete = None
-    for i, (run_id, t, complete) in enumerate(order):
+    done = merges(spark, root)
+    merged = [m.run_id for m in done if m.run_id not in again]
+    due = feed.where(~F.col("run_id").isin(merged)) if merged else feed
+    order = run_order(due, runs)
+    if not order:
+        return read_silver(spark, root)
+    step, gold_step = (done[-1].step, done[-1].gold_step) if done else (0, 0)
+    buckets = done[-1].buckets if done else buckets or state_buckets(due, len(order))
+    latest_complete = max((m.started_micros for m in done if m.complete), default=None)
+    prepared, rows_name = prepare_runs(due, f"{root}/run_rows", buckets, with_groups)
+    if done:
+        current, name = open_bucketed(spark, _silver_path(root, step), SILVER_STATE_SCHEMA, buckets)
+    else:
+        current, name = save_bucketed(empty_silver_state(spark), _silver_path(root, step), buckets)
+    for step, (run_id, t, complete) in enumerate(order, step + 1):
         if complete:
             latest_complete = t if latest_complete is None else max(latest_complete, t)
-        merged = merge_run(current, prepared.where(F.col("run_id") == run_id), t, latest_complete)
-        path = f"{root}/silver_{'ab'[i % 2]}"
-        stored, new_name = save_bucketed(merged, path, buckets)
+        after = merge_run(current, prepared.where(F.col("run_id") == run_id), t, latest_complete)
+        stored, new_name = save_bucketed(after, _silver_path(root, step), buckets)
         forget(spark, name)
         current, name = stored, new_name
+        if with_groups:
+            log_changes(current, root, step)
+            if step - gold_step >= CHANGES_KEPT:
+                add_up_changes(spark, root, gold_step, step)
+                gold_step = step
+        entry = [(step, run_id, t, complete, buckets, gold_step)]
+        spark.createDataFrame(entry, MERGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/merges")
         if on_merged is not None:
             on_merged(current, run_id)
     forget(spark, name)
     forget(spark, rows_name)
-    return read_parquet(spark, path, SILVER_STATE_SCHEMA)
+    return read_silver(spark, root)
 
 
 # ---------------------------------------------------------------- gold refresh
 
-GOLD_CURRENT_SCHEMA = T.StructType([
+CHANGE_SCHEMA = T.StructType([
     T.StructField("brewery_type", T.StringType()), T.StructField("state", T.StringType()),
-    T.StructField("breweries", T.LongType())])
+    T.StructField("change", T.LongType()), T.StructField("step", T.LongType())])
+#: Merges whose changes are kept apart before they are added up.
+CHANGES_KEPT = 16
 
 
 def group_changes(state: DataFrame) -> DataFrame:
@@ -212,42 +272,43 @@ def group_changes(state: DataFrame) -> DataFrame:
             .groupBy("brewery_type", "state").agg(F.sum("step").alias("change")).where("change <> 0"))
 
 
-def read_gold_current(spark: SparkSession, path: str) -> DataFrame:
-    """The incrementally kept gold table; groups that have fallen to zero are left out."""
-    return read_parquet(spark, path, GOLD_CURRENT_SCHEMA).where("breweries > 0")
+def log_changes(state: DataFrame, root: str, step: int) -> None:
+    """Store what the latest merge changed in gold: changed groups only. A repeated step replaces its own changes."""
+    group_changes(state).coalesce(1).write.mode("overwrite").parquet(f"{root}/gold/changes/step={step}")
 
 
-def refresh_gold(spark: SparkSession, state: DataFrame, path: str) -> None:
-    """Bring the gold table at `path` up to date with the silver state's latest merge.
+def _counts(spark: SparkSession, root: str, gold_step: int, step: int) -> DataFrame:
+    """Each group's count after a step: the sums up to `gold_step`, and the changes since."""
+    parts = [read_parquet(spark, f"{root}/gold/changes", CHANGE_SCHEMA).where(F.col("step").between(gold_step + 1, step))]
+    if gold_step:
+        parts.append(read_parquet(spark, f"{root}/gold/sums", CHANGE_SCHEMA).where(F.col("step") == gold_step))
+    changes = reduce(DataFrame.unionByName, parts)
+    return changes.groupBy("brewery_type", "state").agg(F.sum("change").alias("breweries")).where("breweries > 0")
 
-    The merge itself says by how much each group changed, so neither the directory
-    before it nor unchanged groups are needed. Every group is a partition, and only
-    those of changed groups are replaced; an emptied group is stored as zero.
-    """
-    keys = ["brewery_type", "state"]
-    changes = group_changes(state).select(*[F.col(k).alias(f"c_{k}") for k in keys], "change")
-    same = F.col("brewery_type").eqNullSafe(F.col("c_brewery_type")) & F.col("state").eqNullSafe(F.col("c_state"))
-    counts = changes.join(read_parquet(spark, path, GOLD_CURRENT_SCHEMA), same, "left").select(
-        F.col("c_brewery_type").alias("brewery_type"), F.col("c_state").alias("state"),
-        (F.coalesce("breweries", F.lit(0)) + F.col("change")).alias("breweries"))
-    replace_partitions(counts.checkpoint(eager=True), path, keys)  # a table cannot be replaced while it is read
+
+def add_up_changes(spark: SparkSession, root: str, gold_step: int, step: int) -> None:
+    """Store the counts after a step, so that readers need no older changes."""
+    _counts(spark, root, gold_step, step).withColumnRenamed("breweries", "change").write.mode("overwrite").parquet(f"{root}/gold/sums/step={step}")
+
+
+def read_gold_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current directory's counts per group after the last finished merge: `brewery_type, state, breweries`."""
+    done = merges(spark, root)
+    if not done:
+        return spark.createDataFrame([], "brewery_type string, state string, breweries long")
+    return _counts(spark, root, done[-1].gold_step, done[-1].step)
 
 
 def incremental_gold(spark: SparkSession, feed: DataFrame, runs: DataFrame, root: str, on_refreshed=None) -> DataFrame:
-    """Merge runs one at a time into silver and refresh gold after each merge.
+    """Merge the runs that are due one at a time into silver, refreshing gold with each merge.
 
     `on_refreshed(state, gold, run_id)` is called after each run with both tables.
     """
-    path = f"{root}/gold"
-    write_partitioned(spark.createDataFrame([], GOLD_CURRENT_SCHEMA), path, ["brewery_type", "state"])
-
-    def refresh(state: DataFrame, run_id: int) -> None:
-        refresh_gold(spark, state, path)
-        if on_refreshed is not None:
-            on_refreshed(state, read_gold_current(spark, path), run_id)
+    def refreshed(state: DataFrame, run_id: int) -> None:
+        on_refreshed(state, read_gold_current(spark, root), run_id)
 
-    upsert_runs(spark, feed, runs, root, on_merged=refresh, with_groups=True)
-    return read_gold_current(spark, path)
+    upsert_runs(spark, feed, runs, root, on_merged=on_refreshed and refreshed, with_groups=True)
+    return read_gold_current(spark, root)
 
 
 # ---------------------------------------------------------------- gold backfill
