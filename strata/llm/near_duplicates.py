@@ -263,11 +263,13 @@ def _placed(docs: DataFrame, percent: int, block: int, block_shingles: int) -> D
     likely = by_group(pair_blocks(members, "set_print"), "key", "low", "high", order="set_print").mapInArrow(_likely(percent), "src binary, dst binary")
     families = connected_components(likely).select(F.col("vertex").alias("set_print"), F.col("label").alias("family"))
 
-    chosen = (sketches.select("doc_id", "set_print", "n_shingles").join(families, "set_print")
-              .groupBy("set_print", "family").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))).checkpoint(eager=True)
+    # one row stands for a class; ids can be missing or repeated, so its text is found by its hash as well
+    chosen = (sketches.select("set_print", "n_shingles", F.struct("doc_id", "text_hash").alias("row")).join(families, "set_print")
+              .groupBy("set_print", "family").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n"))
+              .select("set_print", "family", "n", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"))).checkpoint(eager=True)
     weight = F.greatest(F.count(F.lit(1)) / block, F.sum("n") / block_shingles)
     chosen = chosen.join(chosen.groupBy("family").agg(blocks_of(weight, 1)), "family")
-    sets = (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id"))).select("family", "blocks", "set_print", "text")
+    sets = (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))).select("family", "blocks", "set_print", "text")
             .mapInArrow(_full_sets, "family binary, blocks int, set_print binary, shingles binary"))
     links = by_group(pair_blocks(sets, "set_print"), "family", "low", "high", order="set_print").mapInArrow(_linked(percent), "src binary, dst binary")
     linked = connected_components(links)

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,19 +22,18 @@ FOUND = "path string, block long, size long, n long, last long, ends binary"
 
 
 def _search(separator: int, width: int, block: int):
-    """Find the separators of each block: how many, the last one's place, and all places."""
+    """Read one block of a file at a time and find its separators: how many, the last one's place, and all places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
-                ids = np.frombuffer(content.as_buffer(), f"<u{width}", len(content.as_buffer()) // width)
-                rows = []
-                for k in range(0, len(ids), block):
-                    ends = np.flatnonzero(ids[k:k + block] == separator).astype("<i8")
-                    rows.append((path.as_py(), k // block, len(ids[k:k + block]), len(ends), int(ends[-1]) + 1 if len(ends) else None, ends.tobytes()))
-                if rows:
-                    types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                                                     ["path", "block", "size", "n", "last", "ends"])
+            for path, k in zip(batch["path"].to_pylist(), batch["block"].to_pylist(), strict=True):
+                system, name = FileSystem.from_uri(path)
+                with system.open_input_file(name) as file:
+                    content = file.read_at(width * block, width * block * k)
+                ids = np.frombuffer(content, f"<u{width}", len(content) // width)
+                ends = np.flatnonzero(ids == separator).astype("<i8")
+                row = (path, k, len(ids), len(ends), int(ends[-1]) + 1 if len(ends) else None, ends.tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], ["path", "block", "size", "n", "last", "ends"])
     return run
 
 
@@ -75,9 +75,11 @@ def token_counts(spark: SparkSession, path: str, separator: int, width: int = 2,
     Ids are little-endian and `width` bytes wide. Returns `document` (numbered from 0 in
     stream order), `start` (the number of ids before it, separators included) and
     `n_tokens` (without its separator). Two separators in a row enclose an empty
-    document; ids after the last separator are a document too. A task reads whole
-    files, so keep a file well below an executor's memory.
+    document; ids after the last separator are a document too. Files of any size are
+    read in blocks of `block` ids, so the executors must reach the folder themselves, by a
+    path that PyArrow knows (a shared disk, HDFS or an object store).
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    blocks = files.mapInArrow(_search(separator, width, block), FOUND)
+    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
+    ranges = files.select("path", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / (width * block)))).alias("block"))
+    blocks = ranges.repartition("path", "block").mapInArrow(_search(separator, width, block), FOUND)
     return with_running_totals(blocks).mapInArrow(_count, "document long, start long, n_tokens long")

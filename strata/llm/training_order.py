@@ -1,15 +1,15 @@
-"""Store a tokenised corpus in its training order, in flat files of fixed-size records.
-
-The order is a keyed permutation: document number i goes to slot P(i), where P is a
-Feistel network over the smallest even number of bits that holds all numbers, and a
-result beyond the last document is sent through the network again until it fits. So
-the order is random, needs no table and no sort of random numbers, and can be
-computed for any single document from the key.
-
-Each shard holds a range of slots. Its documents' ids, each followed by a separator,
-form one stream that is cut into records of a fixed number of 16-bit ids. Record k
-of a file starts at k * stride bytes, so a reader can go on anywhere. The stride is
-one word longer than the record, since every record ends with a zero word.
+"""Store a tokenised corpus in its training order, in flat files of fixed-length sequences.
+
+The ids of all documents, each followed by a separator, are cut into sequences of equal
+length. The order is a keyed permutation: sequence number i goes to slot P(i), where P is
+a Feistel network over the smallest even number of bits that holds all numbers, and a
+result beyond the last sequence is sent through the network again until it fits. So the
+order is random, needs no table and no sort of random numbers, and can be computed for
+any single sequence from the key.
+
+Each shard holds a range of slots in order, and slot s lies in shard s // per_shard at
+byte (s % per_shard) * stride. A reader can therefore go on anywhere, or fetch a single
+sequence. The stride is one word longer than a sequence, since each ends with a zero word.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.llm.groups import by_group
 from strata.llm.pieces import encode_texts, parse_ranks
 from strata.llm.words import mix, slices
+from strata.session import new_work_path
 
 LAST_WORD = "\0\0"
 
@@ -45,90 +44,70 @@ def slots(numbers: np.ndarray, total: int, key: int, rounds: int = 6) -> np.ndar
     return out.astype(np.int64)
 
 
-def _encode(first: dict[int, int], counts: dict[int, int], total: int, per_shard: int, key: int, rank_file, separator: int):
-    """Each document's slot, shard and packed ids."""
+def _sequences(length: int, rank_file, separator: int):
+    """Encode the texts of a partition and cut their ids into numbered sequences; the last one is filled up with separators."""
+    size = 2 * length
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = end = None
-        pack = zstandard.ZstdCompressor(1).compress
+        number, rest, partition = 0, b"", None
+
+        def rows(stream: bytes) -> pa.RecordBatch:
+            n = len(stream) // size
+            return pa.RecordBatch.from_arrays([pa.array([partition] * n, pa.int32()), pa.array(range(number, number + n), pa.int64()),
+                                               pa.array([stream[k:k + size] for k in range(0, len(stream), size)], pa.binary())], ["partition", "number", "ids"])
+
         for batch in batches:
-            if batch.num_rows and number is None:
-                partition = batch["partition"][0].as_py()
-                number = first[partition]
-                end = number + counts[partition]
             for a, b in slices(batch["text"]):
-                slot = slots(np.arange(number, number + b - a), total, key)
-                number += b - a
-                if number > end:
-                    break
+                partition = batch["partition"][0].as_py()
                 ids, bounds = encode_texts(batch["text"].slice(a, b - a), rank_file.value)
-                ids = ids.astype("<u2")
-                mark = np.array([separator], "<u2").tobytes()
-                packed = [pack(ids[x:y].tobytes() + mark) for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(slot // per_shard), pa.array(slot), pa.array(packed, pa.binary())], ["shard", "slot", "ids"])
-        if number != end:
-            raise RuntimeError("the documents changed between two readings; store them before ordering them")
+                stream = rest + np.insert(ids, bounds[1:], separator).astype("<u2").tobytes()
+                whole = len(stream) // size * size
+                yield rows(stream[:whole])
+                number, rest = number + whole // size, stream[whole:]
+        if rest:
+            yield rows(rest + np.full((size - len(rest)) // 2, separator, "<u2").tobytes())
     return run
 
 
-def _records(length: int, separator: int):
-    """Cut each shard's stream into records; the last one is filled up with separators."""
-    size = 2 * length
-
+def _placed(first: dict[int, int], total: int, key: int):
+    """Give each sequence its slot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        shard, rest = None, b""
-
-        def rows(number: int, stream: bytes) -> pa.RecordBatch:
-            records = [stream[k:k + size] for k in range(0, len(stream), size)]
-            return pa.RecordBatch.from_arrays([pa.array([number] * len(records), pa.int64()), pa.array(records, pa.binary())], ["shard", "value"])
-
-        def filled(stream: bytes) -> bytes:
-            return stream + np.full(-len(stream) % size // 2, separator, "<u2").tobytes()
-
         for batch in batches:
-            of = batch["shard"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), batch.num_rows]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if a == b:
-                    continue
-                if shard is not None and of[a] != shard and rest:
-                    yield rows(shard, filled(rest))
-                    rest = b""
-                shard = int(of[a])
-                stream = b"".join([rest, *(unpack(x.as_py()) for x in batch["ids"].slice(a, b - a))])
-                whole = len(stream) // size * size
-                yield rows(shard, stream[:whole])
-                rest = stream[whole:]
-        if rest:
-            yield rows(shard, filled(rest))
+            before = np.array([first[p] for p in batch["partition"].to_pylist()], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(slots(before + batch["number"].to_numpy(), total, key)), batch["ids"]], ["slot", "ids"])
     return run
 
 
-def write_training_order(docs: DataFrame, rank_file: bytes, path: str, key: int = 1, length: int = 2048, per_shard: int = 4000) -> int:
-    """Encode every text and write the ids in training order to `path`; returns the number of documents.
+def write_training_order(docs: DataFrame, rank_file: bytes, path: str, key: int = 1, length: int = 2048, per_shard: int = 8192) -> int:
+    """Encode every text and write the sequences in training order to `path`; returns their number.
 
-    Looks at `text`; a null or empty one is a separator alone. Shard s holds slots
-    s * per_shard onward and lies in the folder `shard=s`. The separator is the first id
-    that the rank file leaves free. The documents are read twice and must come the same
-    way both times, as a stored table does; if they do not, the job fails.
+    Looks at `text`; a null or empty one is a separator alone. Shard s holds the slots from
+    s * per_shard on and lies in the folder `shard=s`, as a single file. The separator is the
+    first id that the rank file leaves free; it also fills the last sequence of each input
+    partition. The texts are encoded once, into a table in the shared folder, because slots
+    depend on how many sequences there are.
     """
-    docs = docs.select("text")
-    counts = {p: n for p, n in docs.groupBy(F.spark_partition_id()).count().collect()}  # a row per input partition
-    first, total = {}, 0
-    for p in sorted(counts):
-        first[p], total = total, total + counts[p]
+    spark = docs.sparkSession
     separator = max(parse_ranks(rank_file).values()) + 1
     if separator >= 1 << 16:
         raise ValueError("records hold 16-bit ids, and this tokenizer has more tokens")
-    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
-    encoded = docs.select("text", F.spark_partition_id().alias("partition")).mapInArrow(_encode(first, counts, total, per_shard, key, shared, separator), "shard long, slot long, ids binary")
-    records = by_group(encoded, "shard", order="slot").mapInArrow(_records(length, separator), "shard long, value binary")
-    (records.select("shard", F.col("value").cast("string")).write.partitionBy("shard")
-     .option("encoding", "ISO-8859-1").option("lineSep", LAST_WORD).text(path))
+    store = new_work_path(spark, "sequences")
+    schema = "partition int, number long, ids binary"
+    (docs.select("text", F.spark_partition_id().alias("partition")).mapInArrow(_sequences(length, spark.sparkContext.broadcast(rank_file), separator), schema)
+     .write.option("compression", "zstd").parquet(store))
+    sequences = spark.read.schema(schema).parquet(store)
+    first, total = {}, 0
+    for p, n in sorted(sequences.groupBy("partition").count().collect()):  # a row per input partition
+        first[p], total = total, total + n
+    placed = sequences.mapInArrow(_placed(first, total, key), "slot long, ids binary").withColumn("shard", F.floor(F.col("slot") / per_shard))
+    shards = max(1, -(-total // per_shard))
+    (placed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string"))
+     .write.partitionBy("shard").option("encoding", "ISO-8859-1").option("lineSep", LAST_WORD).text(path))
     return total
 
 
 def _read(length: int, start: int):
+    """Cut the files of shards into sequences."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stride = 2 * length + len(LAST_WORD)
         for batch in batches:
@@ -143,7 +122,7 @@ def _read(length: int, start: int):
 
 
 def read_training_order(spark: SparkSession, path: str, length: int = 2048, start: int = 0) -> DataFrame:
-    """Read the records of every shard from record `start` on: `shard, record, ids` (little-endian 16-bit integers)."""
+    """Read the sequences of every shard from record `start` on: `shard, record, ids` (little-endian 16-bit integers)."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     named = files.select(F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("long").alias("shard"), "content")
     return named.mapInArrow(_read(length, start), StructType().add("shard", "long").add("record", "long").add("ids", "binary"))

@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,24 @@ def test_near_duplicates(spark):
     assert sortable(map(tuple, got)) == sortable((i, len(s), c, i == c) for (i, _), s, c in zip(rows, sets, expected))
 
 
+def test_documents_without_ids_read_each_text_once(spark, monkeypatch):
+    # made-up pairs of near copies, none of them with an id
+    rows = [(None, " ".join(f"w{k}x{j}" for j in range(30)) + end) for k in range(60) for end in ("", " end")]
+    read = spark.sparkContext.accumulator(0)
+    full_sets = near_duplicates._full_sets
+
+    def counted(batches):
+        def seen():
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+        return full_sets(seen())
+
+    monkeypatch.setattr(near_duplicates, "_full_sets", counted)
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.count() == 60 and read.value == 120
+
+
 @pytest.mark.parametrize("block", [1000, 3])
 def test_a_large_group_is_compared_in_blocks(spark, block):
     rows = [(k, " ".join([*(f"w{j}" for j in range(60)), f"end{k}"])) for k in range(40)]
@@ -113,18 +132,23 @@ def test_training_order(spark, rank_file):
         assert sorted(places.tolist()) == list(range(total))
     rows = texts()
     encode = encoder(rank_file).encode_ordinary
-    path = new_work_path(spark, "order")
-    assert training_order.write_training_order(frame(spark, rows), rank_file, path, length=64, per_shard=40) == len(rows)
+    path, docs = new_work_path(spark, "order"), frame(spark, rows).checkpoint()
+    total = training_order.write_training_order(docs, rank_file, path, key=3, length=64, per_shard=40)
     records = training_order.read_training_order(spark, path, length=64).orderBy("shard", "record").collect()
-    assert {len(r.ids) for r in records} == {128}
-    found, per_shard = [], Counter()
-    for shard in range(max(r.shard for r in records) + 1):
-        stream = np.frombuffer(b"".join(r.ids for r in records if r.shard == shard), "<u2")
-        documents = " ".join(map(str, stream)).split("50256")
-        found += [tuple(map(int, d.split())) for d in documents]
-        per_shard[shard] = len(documents)
-    expected = Counter(tuple(encode(t or "")) for _, t in rows)
-    assert {d: n for d, n in Counter(found).items() if d} == {d: n for d, n in expected.items() if d}
+    assert {len(r.ids) for r in records} == {128} and [(r.shard, r.record) for r in records] == [(s // 40, s % 40) for s in range(total)]
+    # the stream of each input partition, cut into sequences, and where each one lies by its slot
+    expected = []
+    for part in docs.select("text").rdd.glom().collect():
+        stream = [t for (text,) in part for t in (*encode(text or ""), 50256)]
+        stream += [50256] * (-len(stream) % 64)
+        expected += [stream[k:k + 64] for k in range(0, len(stream), 64)]
+    assert len(expected) == total
+    places = training_order.slots(np.arange(total), total, key=3)
+    assert [np.frombuffer(records[s].ids, "<u2").tolist() for s in places] == expected
+    number = total // 2
+    with open(next(Path(path.removeprefix("file:")).glob(f"shard={places[number] // 40}/part*")), "rb") as file:
+        file.seek(places[number] % 40 * 130)
+        assert np.frombuffer(file.read(128), "<u2").tolist() == expected[number]
     later = training_order.read_training_order(spark, path, length=64, start=5).orderBy("shard", "record").collect()
     assert later == [r for r in records if r.record >= 5]
 
