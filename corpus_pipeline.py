@@ -20,6 +20,9 @@ from strata.llm.carry import packed, unpacked
 from strata.session import new_work_path, read_table
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def _those(found: DataFrame, docs: DataFrame, stays: Callable[..., Column]) -> DataFrame:
     """Documents that pass a test of the columns that `found` has after theirs; names may repeat."""
     names = [f"c{k}" for k in range(len(found.columns))]
@@ -28,10 +31,13 @@ def _those(found: DataFrame, docs: DataFrame, stays: Callable[..., Column]) -> D
 
 
 def _in_small_batches(stage: Callable) -> Callable:
-    """Hand texts to Python a few megabytes at a time: whole documents are much longer than the rows Spark's default is made for."""
+    """Hand texts to Python a few megabytes at a time: whole documents are much longer than the rows Spark's default is made for.
+
+    The setting counts when the stage's result is written, so it is `run` that puts the old one back.
+    """
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+        spark.conf.set(BATCH_BYTES, str(4 << 20))
         return stage(spark, docs, data_dir)
     return run_stage
 
@@ -98,9 +104,12 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take `documents` through all stages and return the last one's result."""
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        path = new_work_path(spark, "corpus")
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    docs, before = read_table(spark, data_dir, "documents"), spark.conf.get(BATCH_BYTES)
+    try:
+        for _, stage in STAGES:
+            path = new_work_path(spark, "corpus")
+            stage(spark, docs, data_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
     return docs
