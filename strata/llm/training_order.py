@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,16 +46,16 @@ def slots(numbers: np.ndarray, total: int, key: int, rounds: int = 6) -> np.ndar
 
 
 def _sequences(length: int, rank_file, separator: int):
-    """Encode the texts of a partition and cut their ids into numbered sequences; the last one is filled up with separators."""
+    """Encode the texts of a partition and cut their ids into numbered, packed sequences; the last one is filled up with separators."""
     size = 2 * length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, rest, partition = 0, b"", None
+        number, rest, partition, pack = 0, b"", None, zstandard.ZstdCompressor(1).compress
 
         def rows(stream: bytes) -> pa.RecordBatch:
             n = len(stream) // size
             return pa.RecordBatch.from_arrays([pa.array([partition] * n, pa.int32()), pa.array(range(number, number + n), pa.int64()),
-                                               pa.array([stream[k:k + size] for k in range(0, len(stream), size)], pa.binary())], ["partition", "number", "ids"])
+                                               pa.array([pack(stream[k:k + size]) for k in range(0, len(stream), size)], pa.binary())], ["partition", "number", "ids"])
 
         for batch in batches:
             for a, b in slices(batch["text"]):
@@ -78,6 +79,14 @@ def _placed(first: dict[int, int], total: int, key: int):
     return run
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for k in range(0, batch.num_rows, 1000):
+            rows = batch.slice(k, 1000)
+            yield pa.RecordBatch.from_arrays([rows["shard"], rows["slot"], pa.array([unpack(x.as_py()) for x in rows["ids"]], pa.binary())], ["shard", "slot", "ids"])
+
+
 def write_training_order(docs: DataFrame, rank_file: bytes, path: str, key: int = 1, length: int = 2048, per_shard: int = 8192) -> int:
     """Encode every text and write the sequences in training order to `path`; returns their number.
 
@@ -94,14 +103,15 @@ def write_training_order(docs: DataFrame, rank_file: bytes, path: str, key: int
     store = new_work_path(spark, "sequences")
     schema = "partition int, number long, ids binary"
     (docs.select("text", F.spark_partition_id().alias("partition")).mapInArrow(_sequences(length, spark.sparkContext.broadcast(rank_file), separator), schema)
-     .write.option("compression", "zstd").parquet(store))
+     .write.parquet(store))
     sequences = spark.read.schema(schema).parquet(store)
     first, total = {}, 0
     for p, n in sorted(sequences.groupBy("partition").count().collect()):  # a row per input partition
         first[p], total = total, total + n
     placed = sequences.mapInArrow(_placed(first, total, key), "slot long, ids binary").withColumn("shard", F.floor(F.col("slot") / per_shard))
     shards = max(1, -(-total // per_shard))
-    (placed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string"))
+    dealt = placed.select("shard", "slot", "ids").repartitionByRange(shards, "shard").mapInArrow(_unpacked, "shard long, slot long, ids binary")
+    (dealt.sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string"))  # sorted last, as the writer keeps that order
      .write.partitionBy("shard").option("encoding", "ISO-8859-1").option("lineSep", LAST_WORD).text(path))
     return total
 
