@@ -18,7 +18,6 @@ import pickle
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +48,15 @@ class ByteModel:
     counts: np.ndarray  # one column per language
 
 
-@lru_cache(maxsize=1)
+_expanded: dict[bytes, tuple[np.ndarray, np.ndarray, np.ndarray, int]] = {}
+
+
 def _tables(key: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Code lengths for a packed model; see `_expand`."""
-    return _expand(pickle.loads(zlib.decompress(key)))
+    """Code lengths for a packed model, see `_expand`; a worker holds those of one model at a time."""
+    if key not in _expanded:
+        _expanded.clear()
+        _expanded[key] = _expand(pickle.loads(zlib.decompress(key)))
+    return _expanded[key]
 
 
 def _expand(model: ByteModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
