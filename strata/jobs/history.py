@@ -212,6 +212,19 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.incremental_gold(spark, feed(spark, data_dir), runs(spark, data_dir), new_work_path(spark, "gold-inc"))
 
 
+LATE_PAGE_IMPACT_SQL = """
+SELECT f.run_id, nullif(f.brewery_type, '') AS brewery_type, nullif(f.state, '') AS state,
+       count(*) AS qty_brewery_type_location,
+       count(*) FILTER (WHERE epoch_us(f.landed_at) - epoch_us(r.started_at) <= 86400000000) AS qty_on_time
+FROM brewery_feed f JOIN extract_runs r USING (run_id) WHERE nullif(f.brewery_type, '') IS NOT NULL
+GROUP BY ALL HAVING qty_on_time < qty_brewery_type_location"""
+
+
+def late_page_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the gold groups whose counts depend on pages that landed more than a day late."""
+    return H.late_page_impact(feed(spark, data_dir), runs(spark, data_dir))
+
+
 _SQL_RUNS_IN_ORDER = """
 o AS (SELECT f.run_id, count(DISTINCT f.id) AS listed, row_number() OVER (ORDER BY any_value(r.started_at), f.run_id) AS k
       FROM brewery_feed f JOIN extract_runs r USING (run_id) GROUP BY f.run_id)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.common import SQL_CURRENT, SQL_CURRENT_TEXT, current, feed, runs, sql_blank, sql_normal, sql_number, sql_valid_point
+from strata.jobs.common import SQL_APPEARANCES, SQL_CURRENT, SQL_CURRENT_TEXT, current, feed, runs, sql_blank, sql_normal, sql_number, sql_valid_point
 from strata.operators import history as H
 from strata.operators import matching as M
 from strata.operators import spatial as S
@@ -181,6 +181,20 @@ def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.repair_coordinates(listings, read_table(spark, data_dir, "geo_areas"))
 
 
+COORDINATE_DRIFT_SQL = "WITH " + SQL_APPEARANCES + """,
+n AS (SELECT id, run_id, started_at, """ + sql_number("latitude") + " AS latitude, " + sql_number("longitude") + """ AS longitude FROM app),
+v AS (SELECT * FROM n WHERE """ + sql_valid_point("latitude", "longitude") + """),
+b AS (SELECT *, lag(struct_pack(run_id := run_id, latitude := latitude, longitude := longitude))
+               OVER (PARTITION BY id ORDER BY started_at, run_id) AS a FROM v)
+SELECT id, run_id, a.run_id AS previous_run_id, """ + _sql_haversine("a", "b") + """ AS distance_km
+FROM b WHERE a.latitude <> latitude OR a.longitude <> longitude"""
+
+
+def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each brewery's location moved between consecutive appearances in the feed."""
+    return S.coordinate_drift(H.appearances(feed(spark, data_dir), runs(spark, data_dir)))
+
+
 def name_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of current breweries in one state with nearly identical names (trigram Jaccard)."""
     return M.name_near_duplicates(current(spark, data_dir))

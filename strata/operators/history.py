@@ -256,6 +256,20 @@ def gold_daily_counts(feed: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "logical_date", "brewery_type", "state", "breweries")
 
 
+def late_page_impact(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Gold groups of each run whose counts change when rows landed over a day after its start are left out.
+
+    Groups are those of the gold stage: values as landed, `''` as null. Returns `run_id,
+    brewery_type, state, qty_brewery_type_location, qty_on_time`.
+    """
+    started = runs.select("run_id", "started_at")
+    on_time = F.col("landed_at") <= F.col("started_at") + F.expr("INTERVAL 24 HOURS")
+    rows = feed.select("run_id", "landed_at", *(F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("brewery_type", "state"))).join(started, "run_id")
+    counts = rows.where("brewery_type IS NOT NULL").groupBy("run_id", "brewery_type", "state").agg(
+        F.count(F.lit(1)).alias("qty_brewery_type_location"), F.count_if(on_time).alias("qty_on_time"))
+    return counts.where("qty_on_time < qty_brewery_type_location")
+
+
 def gold_day_over_day(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per complete run and group: count, the previous complete run's count, and the change."""
     info = run_info(feed, runs).where("complete").select("run_id", "prev_complete", "next_complete")

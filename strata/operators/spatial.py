@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_point
@@ -81,6 +81,20 @@ def coordinate_outliers(current: DataFrame, min_group: int = 5, max_km: float =
         "id", F.col("n_state").alias("state"), F.col("n_city").alias("city"), "distance_km")
 
 
+def coordinate_drift(appearances: DataFrame) -> DataFrame:
+    """How far each brewery moved between consecutive appearances: `id, run_id, previous_run_id, distance_km`.
+
+    Input: a row per brewery and run with its start, coordinates as text. Appearances
+    without a usable point are passed over, so a move across them still counts once.
+    """
+    points = located(appearances.select("id", "run_id", "started_at", *(parse_number(c).alias(c) for c in ("latitude", "longitude"))))
+    before = Window.partitionBy("id").orderBy("started_at", "run_id")  # an id has one row per run
+    moves = points.select("*", *(F.lag(c).over(before).alias(f"old_{c}") for c in ("run_id", "latitude", "longitude")))
+    moved = moves.where((F.col("latitude") != F.col("old_latitude")) | (F.col("longitude") != F.col("old_longitude")))
+    return moved.select("id", "run_id", F.col("old_run_id").alias("previous_run_id"), haversine_km(
+        F.col("old_latitude"), F.col("old_longitude"), F.col("latitude"), F.col("longitude")).alias("distance_km"))
+
+
 def _box_cells(geo_areas: DataFrame) -> DataFrame:
     """Each state box with the one-degree cells it touches (edges included)."""
     return geo_areas.select(

@@ -76,6 +76,8 @@ CASES = [
     (hist.versioned_gold, hist.VERSIONED_GOLD_SQL),
     (geo.golden_directory, geo.GOLDEN_DIRECTORY_SQL),
     (geo.coordinate_repair, geo.COORDINATE_REPAIR_SQL),
+    (geo.coordinate_drift, geo.COORDINATE_DRIFT_SQL),
+    (hist.late_page_impact, hist.LATE_PAGE_IMPACT_SQL),
 ]
 
 
