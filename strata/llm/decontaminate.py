@@ -6,9 +6,11 @@ word is enough to look for a window: its rarest one in the whole corpus. Where a
 document has that word, the word's offset says where the window would have to
 start, and the length says whether it fits; only then are all words compared.
 
-The benchmark's index is broadcast in parts of bounded size, so a large
-benchmark costs more passes over the words of a document, not more memory in an
-index.
+Windows are made and stored by Spark from the different item texts. An index of
+them, without any text, is broadcast in parts of bounded size: a larger benchmark
+costs more passes over the words of a document, not more memory. Windows that lie
+in the same texts share a `holder`; documents are marked with holders, and item
+ids are joined to those at the end.
 """
 
 from __future__ import annotations
@@ -18,16 +20,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from strata.llm.carry import packed, unpacked
 from strata.llm.groups import spread
 from strata.llm.words import ALPHANUMERIC, ODD, Words, mix, slices, words
 
 WINDOW = 13
+#: Words are counted in this many bins. A rare word can share its bin with a common one; then the window is looked up by another word.
+BIN_BITS = 14
 
 
 class Lookup:
@@ -59,38 +62,24 @@ def window_prints(w: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 @dataclass
 class Index:
-    """Different windows, sorted by the word they are looked up by (CSR), and the items that hold them (CSR)."""
+    """Different windows, sorted by the word they are looked up by (CSR)."""
 
     keys: np.ndarray
     first: np.ndarray
     offset: np.ndarray
     length: np.ndarray
     print: np.ndarray
-    items_first: np.ndarray
-    items: np.ndarray
-
-
-def build_index(found: Words, frequency: np.ndarray) -> Index:
-    """Index the windows of the items' words; `frequency` holds each word's count in the corpus."""
-    n = np.diff(found.rows)
-    each = np.where(n > 0, np.maximum(n - WINDOW + 1, 1), 0)
-    item = np.repeat(np.arange(len(n)), each)
-    start = np.repeat(found.rows[:-1] - (np.cumsum(each) - each), each) + np.arange(each.sum())
-    length = np.minimum(n[item], WINDOW)
-    spots = start[:, None] + np.minimum(np.arange(WINDOW), length[:, None] - 1)
-    rarest = np.argmin(frequency[spots], 1) if len(start) else np.zeros(0, np.int64)
-    name = window_prints(found.prints, start, length)
-    _, one, which = np.unique(name, return_index=True, return_inverse=True)
-    pairs = np.unique(np.stack([which, item], 1), axis=0) if len(item) else np.zeros((0, 2), np.int64)
-    key = found.prints[start[one] + rarest[one]]
-    order = np.argsort(key, kind="stable")
-    place = np.empty(len(one), np.int64)
-    place[order] = np.arange(len(one))
-    pairs = pairs[np.argsort(place[pairs[:, 0]], kind="stable")]
-    keys, first = np.unique(key[order], return_index=True)
-    one = one[order]
-    return Index(keys, np.append(first, len(one)), rarest[one], length[one], name[one],
-                 np.searchsorted(place[pairs[:, 0]], np.arange(len(one) + 1)), pairs[:, 1])
+    holder: np.ndarray
+
+
+def read_index(windows: DataFrame) -> Index:
+    """Gather an index of windows; `windows` has a bounded number of rows, and no text."""
+    table = windows.toArrow()
+    found = {name: table[name].to_numpy() for name in table.column_names}
+    order = np.argsort(found["key"].view(np.uint64), kind="stable")
+    keys, first = np.unique(found["key"].view(np.uint64)[order], return_index=True)
+    return Index(keys, np.append(first, len(order)), found["offset"][order], found["length"][order],
+                 found["print"].view(np.uint64)[order], found["holder"][order])
 
 
 def occurrences(found: Words, index: Index, lookup: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,23 +102,51 @@ def _verified(found: Words, index: Index, position: np.ndarray, first: np.ndarra
     return row[same], start[same], window[same]
 
 
-def _count(vocabulary):
-    """How often each word of the benchmark occurs in the documents."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many words of the documents fall into each bin."""
+    total = np.zeros(1 << BIN_BITS, np.int64)
+    for batch in batches:
+        for a, b in slices(batch.column(0)):
+            total += np.bincount(_bins(words(batch.column(0).slice(a, b - a), ALPHANUMERIC).prints), minlength=len(total))
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bin", "n"])
+
+
+def _bins(prints: np.ndarray) -> np.ndarray:
+    return (prints >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+
+
+def _cut(frequency):
+    """Cut each text into its different windows, each with its rarest word as `key` and that word's `offset`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = vocabulary.value
-        lookup, total = Lookup(table), np.zeros(len(table), np.int64)
         for batch in batches:
-            for a, b in slices(batch.column(0)):
-                total += np.bincount(lookup.find(words(batch.column(0).slice(a, b - a), ALPHANUMERIC).prints)[1], minlength=len(table))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["word", "n"])
+            for a, b in slices(batch["text"]):
+                found = words(batch["text"].slice(a, b - a), ALPHANUMERIC)
+                n = np.diff(found.rows)
+                row, start = spread(found.rows[:-1], np.where(n > 0, np.maximum(n - WINDOW + 1, 1), 0))
+                length = np.minimum(n[row], WINDOW)
+                name = window_prints(found.prints, start, length) if len(start) else np.zeros(0, np.uint64)
+                order = np.lexsort((name, row))
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(row[order]) != 0) | (name[order][1:] != name[order][:-1])
+                one = order[new]
+                row, start, length, name = row[one], start[one], length[one], name[one]
+                count = frequency.value[_bins(found.prints)]
+                least, offset = count[start], np.zeros(len(start), np.int8)
+                for k in range(1, WINDOW):
+                    other = count[start + np.minimum(k, length - 1)]
+                    offset[other < least] = k
+                    least = np.minimum(least, other)
+                yield pa.RecordBatch.from_pydict({
+                    "holder": batch["text_hash"].slice(a, b - a).take(pa.array(row)), "print": pa.array(name.view(np.int64)),
+                    "key": pa.array(found.prints[start + offset].view(np.int64)), "offset": pa.array(offset), "length": pa.array(length.astype(np.int8))})
     return run
 
 
 def _scan(part, last: bool, with_text: bool):
     """Mark the words of each document that lie in windows of this part of the benchmark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, ids = part.value
+        index = part.value
         lookup = Lookup(index.keys)
         for batch in batches:
             for a, b in slices(batch["text"]):
@@ -140,12 +157,8 @@ def _scan(part, last: bool, with_text: bool):
                 np.add.at(hit, start, 1)
                 np.add.at(hit, start + index.length[window], -1)
                 hit = np.cumsum(hit[:-1]) > 0
-                owner, item = spread(index.items_first[window], index.items_first[window + 1] - index.items_first[window])
-                pairs = np.unique(np.stack([row[owner], index.items[item]], 1), axis=0)
-                listed = ids.take(pa.array(pairs[:, 1]))
-                known = pc.is_valid(listed).to_numpy(zero_copy_only=False)
-                bounds = np.searchsorted(pairs[known, 0], np.arange(b - a + 1))
-                items = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), listed.filter(pa.array(known)))
+                pairs = np.unique(np.stack([row, index.holder[window]], 1), axis=0)
+                holders = pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs[:, 0], np.arange(b - a + 1)), pa.int32()), pa.array(pairs[:, 1]))
                 before = rows["hits"]
                 hits, n_hit = [], np.zeros(b - a, np.int64)
                 touched = np.zeros(b - a, bool)
@@ -160,7 +173,7 @@ def _scan(part, last: bool, with_text: bool):
                         old = np.packbits(mine).tobytes()
                     hits.append(old)
                 columns = {"row": rows["row"], "n_words": pa.array(np.diff(found.rows)), "n_hit": pa.array(n_hit),
-                           "new_items": items, "items": rows["items"]}
+                           "new_holders": holders, "holders": rows["holders"]}
                 if with_text or not last:
                     columns["text"] = rows["text"]
                 if not last:
@@ -169,7 +182,46 @@ def _scan(part, last: bool, with_text: bool):
     return run
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",), part_bytes: int = 16 << 20) -> DataFrame:
+def item_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Store the windows of every different item text: `print, key, offset, length`, and the text's hash as `holder`."""
+    frequency = np.zeros(1 << BIN_BITS, np.int64)
+    for k, n in docs.select("text").mapInArrow(_count, "bin long, n long").groupBy("bin").agg(F.sum("n")).collect():  # a row per bin at most
+        frequency[k] = n
+    texts = benchmark.select("text").where("text IS NOT NULL").distinct().select(F.xxhash64("text").alias("text_hash"), "text")
+    cut = _cut(docs.sparkSession.sparkContext.broadcast(frequency))
+    return texts.mapInArrow(cut, "holder long, print long, key long, offset byte, length byte").checkpoint()
+
+
+def _marked(docs: DataFrame, windows: DataFrame, keep: Sequence[str], part_windows: int) -> DataFrame:
+    """Compare all documents with different windows: `row, n_words, n_hit, holders`, and `text` if it is kept."""
+    context = docs.sparkSession.sparkContext
+    parts = 1 + windows.count() // part_windows
+    out = packed(docs, keep).withColumns({"hits": F.lit(None).cast("binary"), "holders": F.array().cast("array<long>")})
+    row, with_text = out.schema["row"].dataType, "text" in keep
+    for k in range(parts):
+        index = context.broadcast(read_index(windows.where(F.pmod("print", F.lit(parts)) == k)))
+        last = k == parts - 1
+        schema = StructType().add("row", row).add("n_words", "long").add("n_hit", "long").add("new_holders", ArrayType(LongType())).add("holders", ArrayType(LongType()))
+        if with_text or not last:
+            schema = schema.add("text", "string")
+        out = out.mapInArrow(_scan(index, last, with_text), schema if last else schema.add("hits", "binary"))
+        out = out.withColumn("holders", F.array_union("holders", "new_holders")).drop("new_holders")
+    return out
+
+
+def _different(windows: DataFrame) -> DataFrame:
+    """One row per different window; those that lie in the same texts get the same `holder`."""
+    same = (F.min(c).alias(c) for c in ("key", "offset", "length"))
+    return windows.groupBy("print").agg(*same, F.bit_xor("holder").alias("holder")).checkpoint()
+
+
+def benchmark_words(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",), part_windows: int = 1 << 20) -> DataFrame:
+    """Say how much of each document is benchmark text: `benchmark_hits` without the items."""
+    found = _marked(docs, _different(item_windows(docs, benchmark)), keep, part_windows)
+    return unpacked(found, keep, F.col("n_words"), F.col("n_hit"))
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",), part_windows: int = 1 << 20) -> DataFrame:
     """Say how much of each document is benchmark text, and from which items.
 
     Looks at the documents' `text` and at benchmark items `item_id, text`. Words are
@@ -179,34 +231,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] =
     no order).
 
     A null or empty text has no words and no hits; an item without words is never
-    found. An item without an id marks words but is not listed. `part_bytes`
-    bounds the benchmark text that is indexed and broadcast at once.
+    found. An item without an id marks words but is not listed. About `part_windows`
+    windows are broadcast at once.
     """
-    context = docs.sparkSession.sparkContext
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    item_type = ArrayType(benchmark.schema["item_id"].dataType)
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // part_bytes
-    out = packed(docs, keep).withColumns({"hits": F.lit(None).cast("binary"), "items": F.array().cast(item_type)})
-    row, with_text = out.schema["row"].dataType, "text" in keep
-    for k in range(parts):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).toArrow().combine_chunks()
-        text = part["text"].combine_chunks() if part.num_rows else pa.array([], pa.string())
-        found = words(text, ALPHANUMERIC)
-        vocabulary, word = np.unique(found.prints, return_inverse=True)
-        frequency = np.zeros(len(vocabulary), np.int64)
-        if len(vocabulary):
-            counts = docs.select("text").mapInArrow(_count(context.broadcast(vocabulary)), "word long, n long")
-            for w, n in counts.groupBy("word").agg(F.sum("n")).collect():  # a row per benchmark word of this part at most
-                frequency[w] = n
-        ids = part["item_id"].combine_chunks() if part.num_rows else pa.array([], pa.string())
-        index = context.broadcast((build_index(found, frequency[word]), ids))
-        last = k == parts - 1
-        schema = StructType().add("row", row).add("n_words", "long").add("n_hit", "long").add("new_items", item_type).add("items", item_type)
-        if with_text or not last:
-            schema = schema.add("text", "string")
-        out = out.mapInArrow(_scan(index, last, with_text), schema if last else schema.add("hits", "binary"))
-        out = out.withColumn("items", F.array_union("items", "new_items")).drop("new_items")
+    windows = item_windows(docs, benchmark)
+    different = _different(windows)
+    found = _marked(docs, different, keep, part_windows).checkpoint()
+    ids = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.xxhash64("text").alias("text_hash"), "item_id")
+    one_each = different.groupBy("holder").agg(F.min("print").alias("print"))
+    texts = one_each.join(windows.select("print", F.col("holder").alias("text_hash")), "print").select("holder", "text_hash")
+    # Documents with the same holders have the same items, so those are listed once per set of holders.
+    sets = found.where(F.size("holders") > 0).select("holders").distinct()
+    listed = (sets.select("holders", F.explode("holders").alias("holder")).join(texts, "holder").select("holders", "text_hash").distinct()
+              .join(ids, "text_hash").groupBy("holders").agg(F.collect_set("item_id").alias("items")))
+    none = F.array().cast(listed.schema["items"].dataType)
+    hit = found.where(F.size("holders") > 0).join(listed, "holders", "left").withColumn("items", F.coalesce("items", none))
+    out = hit.unionByName(found.where(F.size("holders") == 0).withColumn("items", none))
     return unpacked(out, keep, F.col("n_words"), F.col("n_hit"), F.col("items"))
 
 

@@ -112,12 +112,23 @@ def test_benchmark_hits(spark):
                     found |= windows[tuple(w[k:k + n])]
         expected.append((i, len(w), len(hit), sorted(found - {None})))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for part_bytes in (1 << 20, 900):
-        got = decontaminate.benchmark_hits(frame(spark, rows), benchmark, part_bytes=part_bytes).collect()
+    for part_windows in (1 << 20, 60):
+        got = decontaminate.benchmark_hits(frame(spark, rows), benchmark, part_windows=part_windows).collect()
         assert sortable((r.doc_id, r.n_words, r.n_hit, sorted(r["items"])) for r in got) == sortable(expected)
+        got = decontaminate.benchmark_words(frame(spark, rows), benchmark, part_windows=part_windows).collect()
+        assert sortable(map(tuple, got)) == sortable(e[:3] for e in expected)
     assert decontaminate.benchmark_hits(frame(spark, rows), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_many_items_of_one_text_are_cut_once(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    benchmark = spark.createDataFrame([(k, text) for k in range(3000)] + [(3000, text + " end")], "item_id long, text string")
+    docs = frame(spark, [(1, text), (2, "x " + text + " end"), (3, "w1 w2"), (4, None)])
+    assert decontaminate.item_windows(docs, benchmark).count() == 28 + 29
+    got = {r.doc_id: (r.n_hit, sorted(r["items"])) for r in decontaminate.benchmark_hits(docs, benchmark).collect()}
+    assert got == {1: (40, list(range(3001))), 2: (41, list(range(3001))), 3: (0, []), 4: (0, [])}
+
+
 def test_encoding_and_decoding(spark, rank_file):
     rows = texts()
     encode = encoder(rank_file).encode_ordinary
