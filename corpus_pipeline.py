@@ -65,8 +65,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 @_in_small_batches
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which at least one word in twenty is benchmark text."""
-    found = decontaminate.benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), keep=docs.columns)
-    return _those(found, docs, lambda words, hit, items: ~decontaminate.is_contaminated(hit, words))
+    found = decontaminate.benchmark_words(docs, read_table(spark, data_dir, "benchmark"), keep=docs.columns)
+    return _those(found, docs, lambda words, hit: ~decontaminate.is_contaminated(hit, words))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
