@@ -40,12 +40,17 @@ def strip_space(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def normal_text(c) -> Column:
-    """Normal value: NFC, trimmed, inner white-space runs as one space, lower case, '' as null."""
-    v = F.lower(strip_space(F.regexp_replace(nfc(_col(c)), r"\s+", " ")))
+def tidy_text(c) -> Column:
+    """NFC, trimmed, inner white-space runs as one space, '' as null; case is kept."""
+    v = strip_space(F.regexp_replace(nfc(_col(c)), r"\s+", " "))
     return F.when(v != "", v)
 
 
+def normal_text(c) -> Column:
+    """Normal value: tidy text in lower case."""
+    return F.lower(tidy_text(c))
+
+
 def normal_key(c) -> Column:
     """NFC, trimmed and lower case, without collapsing inner white space; '' as null."""
     v = F.lower(strip_space(nfc(_col(c))))

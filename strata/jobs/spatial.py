@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.common import SQL_APPEARANCES, SQL_CURRENT, SQL_CURRENT_TEXT, current, feed, runs, sql_blank, sql_normal, sql_number, sql_valid_point
+from strata.jobs.common import SQL_APPEARANCES, SQL_CURRENT, SQL_CURRENT_TEXT, current, feed, runs, sql_blank, sql_normal, sql_number, sql_strip, sql_valid_point
+from strata.jobs.quality import CONTACT_NORMALIZATION_SQL
+from strata.operators import directory as D
 from strata.operators import history as H
 from strata.operators import matching as M
 from strata.operators import spatial as S
 from strata.schema import ATTRIBUTE_FIELDS
-from strata.session import read_table
+from strata.session import new_work_path, read_table
+from strata.sources.files import read_parquet
+from strata.sources.sinks import write_partitioned
 
 _SQL_LOCATED = "WITH " + SQL_CURRENT + """,
 pts AS (SELECT * FROM cur WHERE """ + sql_valid_point("latitude", "longitude") + ")"
@@ -162,16 +166,19 @@ def _sql_fits(lat: str, lon: str) -> str:
     return f"({lat} BETWEEN min_latitude AND max_latitude AND {lon} BETWEEN min_longitude AND max_longitude)"
 
 
+_SQL_REPAIR = """CASE WHEN """ + _sql_fits("lat", "lon") + " THEN NULL WHEN " + _sql_fits("clat", "clon") + """ THEN 'comma'
+                     WHEN """ + _sql_fits("lon", "lat") + """ THEN 'swapped' END"""
+_SQL_REPAIRED = """CASE repair WHEN 'comma' THEN clon WHEN 'swapped' THEN lat ELSE lon END AS longitude,
+       CASE repair WHEN 'comma' THEN clat WHEN 'swapped' THEN lon ELSE lat END AS latitude"""
+_SQL_READINGS = (sql_number("longitude") + " AS lon, " + sql_number("latitude") + " AS lat, "
+                 + sql_number("replace(longitude, ',', '.')") + " AS clon, " + sql_number("replace(latitude, ',', '.')") + " AS clat")
 COORDINATE_REPAIR_SQL = "WITH " + SQL_CURRENT_TEXT + """,
 boxes AS (SELECT """ + sql_normal("state") + """ AS ns, * FROM geo_areas
           QUALIFY row_number() OVER (PARTITION BY """ + sql_normal("state") + """ ORDER BY state) = 1),
-n AS (SELECT c.id, """ + sql_number("longitude") + " AS lon, " + sql_number("latitude") + """ AS lat,
-             """ + sql_number("replace(longitude, ',', '.')") + " AS clon, " + sql_number("replace(latitude, ',', '.')") + """ AS clat, b.*
+n AS (SELECT c.id, """ + _SQL_READINGS + """, b.*
       FROM cur_text c LEFT JOIN boxes b ON b.ns = """ + sql_normal("c.state") + """ WHERE c.is_active),
-r AS (SELECT *, CASE WHEN """ + _sql_fits("lat", "lon") + " THEN NULL WHEN " + _sql_fits("clat", "clon") + """ THEN 'comma'
-                     WHEN """ + _sql_fits("lon", "lat") + """ THEN 'swapped' END AS repair FROM n)
-SELECT id, CASE repair WHEN 'comma' THEN clon WHEN 'swapped' THEN lat ELSE lon END AS longitude,
-       CASE repair WHEN 'comma' THEN clat WHEN 'swapped' THEN lon ELSE lat END AS latitude, repair FROM r"""
+r AS (SELECT *, """ + _SQL_REPAIR + """ AS repair FROM n)
+SELECT id, """ + _SQL_REPAIRED + """, repair FROM r"""
 
 
 def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +188,41 @@ def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.repair_coordinates(listings, read_table(spark, data_dir, "geo_areas"))
 
 
+def _sql_known_state(c: str) -> str:
+    return (f"(SELECT min(g.state) FROM areas g WHERE g.ns = {sql_normal(f'c.{c}')}), "
+            f"(SELECT min(g.state) FROM areas g WHERE g.state_code = upper({sql_strip(f'c.{c}')}))")
+
+
+def _sql_tidy(c: str) -> str:
+    return f"nullif(trim(regexp_replace(nfc_normalize({c}), '\\s+', ' ', 'g')), '') AS {c}"
+
+
+CLEAN_DIRECTORY_SQL = "WITH " + SQL_CURRENT_TEXT + """,
+contacts AS (""" + CONTACT_NORMALIZATION_SQL + """),
+areas AS (SELECT *, """ + sql_normal("state") + " AS ns, " + sql_normal("country") + """ AS nc FROM geo_areas),
+s AS (SELECT c.*, coalesce(""" + _sql_known_state("state") + ", " + _sql_known_state("state_province") + """) AS known
+      FROM cur_text c WHERE is_active),
+n AS (SELECT s.id, name, city, known, (SELECT min(type_code) FROM type_codes WHERE type_code = """ + sql_normal("s.brewery_type") + """) AS brewery_type,
+             coalesce(b.country, (SELECT min(a.country) FROM areas a WHERE a.nc = """ + sql_normal("s.country") + """)) AS country,
+             """ + _SQL_READINGS + """, min_latitude, max_latitude, min_longitude, max_longitude
+      FROM s LEFT JOIN geo_areas b ON b.state = known),
+r AS (SELECT *, """ + _SQL_REPAIR + """ AS repair FROM n),
+p AS (SELECT *, """ + _SQL_REPAIRED + """ FROM r)
+SELECT id, """ + _sql_tidy("name") + ", brewery_type, " + _sql_tidy("city") + """, known AS state, country, postal_code, phone_digits, website_host,
+       CASE WHEN """ + sql_valid_point("latitude", "longitude") + """ THEN longitude END AS longitude,
+       CASE WHEN """ + sql_valid_point("latitude", "longitude") + """ THEN latitude END AS latitude
+FROM p JOIN contacts USING (id)"""
+
+
+def clean_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current directory in one canonical, checked form, stored partitioned by state and read back."""
+    landed, log = feed(spark, data_dir), runs(spark, data_dir)
+    listings = H.active(H.current_rows_text(H.recent_rows(landed, log), log))
+    clean = D.clean_directory(listings, read_table(spark, data_dir, "type_codes"), read_table(spark, data_dir, "geo_areas"))
+    path = write_partitioned(clean, new_work_path(spark, "directory"), "state")
+    return read_parquet(spark, path, clean.schema)
+
+
 COORDINATE_DRIFT_SQL = "WITH " + SQL_APPEARANCES + """,
 n AS (SELECT id, run_id, started_at, """ + sql_number("latitude") + " AS latitude, " + sql_number("longitude") + """ AS longitude FROM app),
 v AS (SELECT * FROM n WHERE """ + sql_valid_point("latitude", "longitude") + """),

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import normal_key, normal_text, with_normal_lookup
+from strata.functions.geo import valid_point
+from strata.functions.text import normal_key, normal_text, phone_digits, strip_space, tidy_text, website_host, with_normal_lookup
+from strata.operators.quality import state_normalization
+from strata.operators.spatial import repair_coordinates
 
 # The twelve brewery type codes, in the column order of the state-by-type layout.
 TYPE_COLUMNS = ["micro", "nano", "regional", "brewpub", "large", "planning", "bar",
@@ -98,3 +101,37 @@ def coverage_gaps(current: DataFrame, type_codes: DataFrame, geo_areas: DataFram
     j = states.join(per_state, "n_state", "left")
     return j.where(F.coalesce("operating", F.lit(0)) == 0).select(
         "state", "country", F.coalesce("breweries", F.lit(0)).cast("long").alias("breweries"))
+
+
+def clean_directory(listings: DataFrame, type_codes: DataFrame, geo_areas: DataFrame) -> DataFrame:
+    """Every current brewery in one canonical, checked form; no listing is dropped.
+
+    Input: current breweries, all fields as text. What is not recognised becomes null:
+    a type that is no known code, a state that neither `state` nor `state_province`
+    names, a phone number without ten digits, a location that is no usable point.
+    Swapped and comma-decimal coordinates are recovered if the state proves them.
+    A country follows from the state where there is one.
+    """
+    rows = listings.select("id", "name", "brewery_type", "city", "state", "state_province", "country", "postal_code",
+                           "phone", "website_url", "longitude", "latitude").checkpoint()
+    # Values with few spellings are looked up once per spelling.
+    spellings = state_normalization(rows, geo_areas).groupBy("source_column", "raw_value").agg(F.min("canonical_state").alias("known"))
+    for column in ("state", "state_province"):
+        known = spellings.where(F.col("source_column") == column).select(F.col("raw_value").alias("spelling"), F.col("known").alias(f"by_{column}"))
+        rows = rows.join(known, F.col(column) == F.col("spelling"), "left").drop("spelling")
+    rows = with_normal(rows.withColumn("state", F.coalesce("by_state", "by_state_province")), "brewery_type", "country")
+    types = type_codes.select(F.col("type_code").alias("known_type")).distinct()
+    of_state = geo_areas.groupBy(F.col("state").alias("area")).agg(F.min("country").alias("state_country"))
+    by_name = geo_areas.groupBy(normal_text("country").alias("country_name")).agg(F.min("country").alias("named_country"))
+    rows = (rows.join(types, F.col("n_brewery_type") == F.col("known_type"), "left")
+            .join(of_state, F.col("state") == F.col("area"), "left")
+            .join(by_name, F.col("n_country") == F.col("country_name"), "left"))
+    postal_code = strip_space("postal_code")
+    clean = rows.select(
+        "id", tidy_text("name").alias("name"), F.col("known_type").alias("brewery_type"), tidy_text("city").alias("city"), "state",
+        F.coalesce("state_country", "named_country").alias("country"), F.when(postal_code != "", postal_code).alias("postal_code"),
+        phone_digits("phone").alias("phone_digits"), website_host("website_url").alias("website_host"), "longitude", "latitude")
+    kept = [c for c in clean.columns if c not in ("id", "longitude", "latitude")]
+    placed = repair_coordinates(clean, geo_areas, keep=kept)
+    usable = valid_point(F.col("latitude"), F.col("longitude"))
+    return placed.select("id", *kept, *(F.when(usable, F.col(c)).alias(c) for c in ("longitude", "latitude")))

@@ -9,6 +9,7 @@ from an equi-join on the cell key followed by the exact great-circle test.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,8 +124,8 @@ def coordinates_outside_state(current: DataFrame, geo_areas: DataFrame) -> DataF
         "id", F.col("own_state").alias("state"), "latitude", "longitude", "located_state")
 
 
-def repair_coordinates(current: DataFrame, geo_areas: DataFrame) -> DataFrame:
-    """Recover coordinates that are swapped or have decimal commas: `id, longitude, latitude, repair`.
+def repair_coordinates(current: DataFrame, geo_areas: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Recover coordinates that are swapped or have decimal commas: `id, longitude, latitude, repair`, and the columns `keep`.
 
     Input: current breweries with coordinates as text. Each pair of texts is read as it
     is, with commas as decimal points, and the other way round. The first reading that
@@ -135,14 +136,14 @@ def repair_coordinates(current: DataFrame, geo_areas: DataFrame) -> DataFrame:
     """
     sides = ("min_latitude", "max_latitude", "min_longitude", "max_longitude")
     boxes = geo_areas.groupBy(normal_text(F.col("state")).alias("n_state")).agg(F.min(F.struct("state", *sides)).alias("box")).select("n_state", *(f"box.{c}" for c in sides))
-    rows = with_normal_lookup(current.select("id", "state", "longitude", "latitude"), ["state"]).join(boxes, "n_state", "left")
+    rows = with_normal_lookup(current.select(*dict.fromkeys(("id", "state", "longitude", "latitude", *keep))), ["state"]).join(boxes, "n_state", "left")
     written, comma = ([parse_number(F.translate(c, ",", point)) if point else parse_number(F.col(c)) for c in ("longitude", "latitude")] for point in ("", "."))
     readings = {"": written, "comma": comma, "swapped": written[::-1]}
     rows = rows.select("*", F.array(*(F.struct(F.lit(name).alias("name"), lon.alias("lon"), lat.alias("lat")) for name, (lon, lat) in readings.items())).alias("readings"))
     fits = F.filter("readings", lambda r: F.coalesce(in_box(r["lat"], r["lon"]), F.lit(False)))
     chosen = rows.withColumn("chosen", F.coalesce(F.get(fits, F.lit(0)), F.col("readings")[0]))
     return chosen.select("id", F.col("chosen.lon").alias("longitude"), F.col("chosen.lat").alias("latitude"),
-                         F.when(F.col("chosen.name") != "", F.col("chosen.name")).alias("repair"))
+                         F.when(F.col("chosen.name") != "", F.col("chosen.name")).alias("repair"), *keep)
 
 
 def _probe_cells(lat: Column, lon: Column, radius_km: float, cell_deg: float) -> Column:

@@ -77,6 +77,7 @@ CASES = [
     (geo.golden_directory, geo.GOLDEN_DIRECTORY_SQL),
     (geo.coordinate_repair, geo.COORDINATE_REPAIR_SQL),
     (geo.coordinate_drift, geo.COORDINATE_DRIFT_SQL),
+    (geo.clean_directory, geo.CLEAN_DIRECTORY_SQL),
     (hist.late_page_impact, hist.LATE_PAGE_IMPACT_SQL),
 ]
 
