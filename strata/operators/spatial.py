@@ -209,16 +209,56 @@ def _location_key(lat: Column, lon: Column) -> Column:
     return F.struct(lat.alias("lat"), lon.alias("lon"))
 
 
-def nearest_brewery(current: DataFrame, first_radius_km: float = 0.5, growth: float = 4.0) -> DataFrame:
+#: Grid cells are 45 degrees wide at depth 0, and an eighth of that at each further depth (about 1.2 km at the last).
+DEPTHS = 5
+
+
+def _grid(depth: int) -> tuple[Column, Column]:
+    """Row and column of a location's cell; a cell's parent has both shifted right by three bits."""
+    return tuple(F.floor((F.col(c) + low) / 45.0 * 8.0 ** depth).cast("long") for c, low in (("lat_b", 90.0), ("lon_b", 180.0)))
+
+
+def nearest_by_descent(points: DataFrame, places: DataFrame) -> DataFrame:
+    """The nearest other place of each point, by halving in on it from coarse grid cells: `id, nearest_id, distance_km`.
+
+    Input: `id, latitude, longitude` on both sides; a point does not meet the place with
+    its own id. At each depth a point looks at one place of every cell still in question.
+    The closest of these bounds the answer, and cells that lie wholly beyond the bound are
+    dropped with all they hold. So a far-off point meets a few cells, not every place.
+    """
+    places = places.select(F.struct(F.col("id").alias("other"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b")).alias("place")).select("place", "place.*")
+    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("seen.lat_b"), F.col("seen.lon_b"))
+    near = points.select("id", "latitude", "longitude", F.expr("0L AS row"), F.expr("explode(array(0L, 1L)) AS column"))
+    for depth in range(DEPTHS):
+        row, column = _grid(depth)
+        sides = [F.max(c) - F.min(c) for c in ("lat_b", "lon_b")]
+        cells = places.groupBy(row.alias("new_row"), column.alias("new_column")).agg(
+            F.min("place").alias("first"), F.max("place").alias("last"),
+            ((sides[0] + sides[1] * F.max(F.cos(F.radians("lat_b")))) * KM_PER_DEGREE).alias("extent"))
+        cells = cells.withColumns({"row": F.shiftright("new_row", 3), "column": F.shiftright("new_column", 3)})
+        if depth == 0:
+            cells = F.broadcast(cells)  # 45 cells at most
+        met = (near.join(cells, ["row", "column"]).withColumn("seen", F.when(F.col("first.other") != F.col("id"), F.col("first")).otherwise(F.col("last")))
+               .where(F.col("seen.other") != F.col("id")).withColumn("d", distance))
+        bound = F.min("d").over(Window.partitionBy("id"))  # a few cells per point
+        near = met.withColumn("bound", bound).where(F.col("d") - F.col("extent") <= F.col("bound") + 1e-6).select(
+            "id", "latitude", "longitude", F.col("new_row").alias("row"), F.col("new_column").alias("column"))
+    row, column = _grid(DEPTHS - 1)
+    met = near.join(places.select(F.col("place").alias("seen"), row.alias("row"), column.alias("column")), ["row", "column"])
+    best = met.where(F.col("seen.other") != F.col("id")).groupBy("id").agg(F.min(F.struct(distance.alias("d"), F.col("seen.other").alias("other"))).alias("b"))
+    return best.select("id", F.col("b.other").alias("nearest_id"), F.col("b.d").alias("distance_km"))
+
+
+def nearest_brewery(current: DataFrame, radii_km: Sequence[float] = (0.5, 2.0)) -> DataFrame:
     """For each located brewery, the nearest other one (ties to the smaller id).
 
     Breweries sharing an exact location are settled by aggregation: their
     nearest is the smallest other id there, at distance 0, so a location holding
-    many breweries never pairs them all. The remaining breweries search rings of
-    growing radius over distinct locations (each represented by its smallest
-    id). A point is settled once its nearest candidate lies within the searched
-    radius, since no closer point can lie outside it; only unsettled points
-    search again, until the radius spans the globe. Each round is checkpointed.
+    many breweries never pairs them all. The remaining breweries search the given
+    radii over distinct locations (each represented by its smallest id). A point is
+    settled once its nearest candidate lies within the searched radius, since no
+    closer point can lie outside it. Points that have nobody so near find their
+    neighbour by descent through a grid.
     """
     pts = located(current).select("id", "latitude", "longitude").withColumn(
         "loc", _location_key(F.col("latitude"), F.col("longitude")))
@@ -232,11 +272,8 @@ def nearest_brewery(current: DataFrame, first_radius_km: float = 0.5, growth: fl
                           F.col("loc.lon").alias("longitude"), "n")
             .checkpoint(eager=True))
     alone = locs.where("n = 1").select("id", "latitude", "longitude")
-    settled = None
-    pending = alone
-    radius = first_radius_km
-    half_globe = math.pi * EARTH_RADIUS_KM
-    while True:
+    settled, pending = shared, alone
+    for radius in radii_km:
         cell_deg = max(radius / KM_PER_DEGREE, 1e-4)
         home = locs.select(F.col("id").alias("other"), F.col("latitude").alias("lat_b"),
                            F.col("longitude").alias("lon_b"),
@@ -248,14 +285,8 @@ def nearest_brewery(current: DataFrame, first_radius_km: float = 0.5, growth: fl
         cand = probes.join(home, ["band", "cell"]).where(F.col("id") != F.col("other"))
         cand = cand.withColumn("d", haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b")))
         best = cand.groupBy("id").agg(F.min(F.struct("d", "other")).alias("b"))
-        final_round = radius >= half_globe
-        found = best.where(F.col("b.d") <= radius) if not final_round else best
-        found = found.select("id", F.col("b.other").alias("nearest_id"), F.col("b.d").alias("distance_km")).checkpoint(eager=True)
-        settled = found if settled is None else settled.unionByName(found)
-        if final_round:
-            break
+        found = best.where(F.col("b.d") <= radius).select(
+            "id", F.col("b.other").alias("nearest_id"), F.col("b.d").alias("distance_km")).checkpoint(eager=True)
+        settled = settled.unionByName(found)
         pending = pending.join(found.select("id"), "id", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        radius = min(radius * growth, half_globe)
-    return shared.unionByName(settled)
+    return settled.unionByName(nearest_by_descent(pending, locs))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from strata.operators import directory as D
 from strata.operators import matching as M
 from strata.operators import spatial as S
 
@@ -48,6 +49,33 @@ def test_nearest_equals_brute_force(spark):
         best = min(((haversine(a[1:], b[1:]), b[0]) for b in pts if b[0] != a[0]))
         exp[a[0]] = (best[1], round(best[0], 9))
     assert got == exp
+    alone = df.where("id NOT LIKE 'dup-%'")  # every other point finds its neighbour by descent as well
+    found = {r.id: round(r.distance_km, 9) for r in S.nearest_by_descent(alone, df).collect()}
+    assert found == {k: d for k, (_, d) in exp.items() if not k.startswith("dup-")}
+
+
+def test_nearest_of_scattered_points_and_of_a_single_one(spark):
+    rnd = random.Random(8)
+    pts = [(f"p{k:03d}", rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for k in range(150)] + [("north", 90.0, 180.0), ("south", -90.0, -180.0)]
+    df = spark.createDataFrame(pts, "id string, latitude double, longitude double")
+    got = {r.id: r.nearest_id for r in S.nearest_brewery(df).collect()}
+    assert got == {a[0]: min((haversine(a[1:], b[1:]), b[0]) for b in pts if b[0] != a[0])[1] for a in pts}
+    assert S.nearest_brewery(df.where("id = 'north'")).count() == 0
+
+
+def test_spelling_does_not_matter_in_the_clean_directory(spark):
+    columns = ["id", "name", "brewery_type", "city", "state", "state_province", "country", "postal_code", "phone", "website_url", "longitude", "latitude"]
+    rest = [" 12 ", "+1 555 123 4567", "https://www.a.example/x", "11,5", "1.5"]  # made up for the test
+    rows = [["a", "Caf\u00e9  Bar ", "micro", "X", "\u00c9tat", None, "Land", *rest],
+            ["b", "Cafe\u0301 Bar", " MICRO ", "X", " e\u0301TAT ", "?", " lAND", *rest],
+            ["c", "Caf\u00e9 Bar", "Micro", "X", None, "et", "elsewhere", *rest],
+            ["d", " ", "cidery", None, "nowhere", None, "LAND ", None, "5", "a.example", "0", "0"]]
+    areas = spark.createDataFrame([("\u00c9tat", "ET", "Land", 1.0, 2.0, 11.0, 12.0)],
+                                  "state string, state_code string, country string, min_latitude double, max_latitude double, min_longitude double, max_longitude double")
+    listings = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    got = {r.id: tuple(r)[1:] for r in D.clean_directory(listings, spark.createDataFrame([("micro",)], "type_code string"), areas).collect()}
+    known = ("Caf\u00e9 Bar", "micro", "X", "\u00c9tat", "Land", "12", "5551234567", "a.example", 11.5, 1.5)
+    assert got == {"a": known, "b": known, "c": known, "d": (None, None, None, None, "Land", None, None, None, None, None)}
 
 
 def test_group_medians_match_numpy(spark):
