@@ -10,6 +10,7 @@ the two moves is finished by the next one. The folders moved aside stay under
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,10 +81,14 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, partition: str
         if not crowded:
             return len(rewritten)
         run = uuid.uuid4().hex[:12]
-        plan = spark.createDataFrame([(r[partition], r["needed"]) for r in crowded], T.StructType([T.StructField("of", schema[partition].dataType)]).add("needed", "long"))
+        first = list(accumulate((r["needed"] for r in crowded), initial=0))
+        plan = spark.createDataFrame([(r[partition], r["needed"], at) for r, at in zip(crowded, first)],
+                                     T.StructType([T.StructField("of", schema[partition].dataType)]).add("needed", "long").add("first", "long"))
         table = read_parquet(spark, path, schema)
-        rows = table.join(F.broadcast(plan), F.col(partition).eqNullSafe(F.col("of"))).withColumn("file", F.monotonically_increasing_id() % F.col("needed"))
-        rows.repartition(partition, "file").select(*schema.fieldNames()).write.partitionBy(partition).parquet(f"{path}/_compacted/{run}")
+        rows = table.join(F.broadcast(plan), F.col(partition).eqNullSafe(F.col("of")))
+        # each new file has a task of its own, which thus never holds more than one file's rows
+        file = (F.col("first") + F.monotonically_increasing_id() % F.col("needed")).cast("int")
+        rows.withColumn("file", file).repartitionById(first[-1], "file").select(*schema.fieldNames()).write.partitionBy(partition).parquet(f"{path}/_compacted/{run}")
         new = read_parquet(spark, f"{path}/_compacted/{run}", schema)
         old_rows, new_rows = (dict(t.groupBy(partition).count().collect()) for t in (table, new))
         if any(old_rows[r[partition]] != new_rows.get(r[partition]) for r in crowded):
