@@ -142,7 +142,7 @@ FROM q"""
 
 def contact_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brewery of the snapshot: ten-digit phone, website host, trimmed postal code."""
-    return Q.contact_normalization(H.current_snapshot(feed(spark, data_dir), runs(spark, data_dir)))
+    return Q.contact_normalization(H.current_rows_text(feed(spark, data_dir), runs(spark, data_dir), ["phone", "website_url", "postal_code"]))
 
 
 def _class_sql(lon: str, lat: str) -> str:

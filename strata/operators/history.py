@@ -69,22 +69,22 @@ def current_snapshot(feed: DataFrame, runs: DataFrame) -> DataFrame:
     })
 
 
-def newest_versions(feed: DataFrame, runs: DataFrame) -> DataFrame:
+def newest_versions(feed: DataFrame, runs: DataFrame, fields=ATTRIBUTE_FIELDS) -> DataFrame:
     """Each brewery's newest row as landed, `id, newest, is_active`.
 
     The struct `newest` starts with what makes a row newer (its run's start, landing time,
     page and position), so the greatest of several is the newest listing.
     """
     info = run_info(feed, runs).select("run_id", "started_at", "recent")
-    rows = feed.join(info, "run_id")
-    newest = F.max(F.struct("started_at", "landed_at", "page", "pos", "run_id", *ATTRIBUTE_FIELDS)).alias("newest")
+    rows = feed.join(F.broadcast(info), "run_id")
+    newest = F.max(F.struct("started_at", "landed_at", "page", "pos", "run_id", *fields)).alias("newest")
     return rows.groupBy("id").agg(newest, F.max("recent").alias("is_active"))
 
 
-def current_rows_text(feed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Like `current_snapshot`, but coordinates stay as landed text."""
-    return newest_versions(feed, runs).select("id", *[F.col(f"newest.{c}").alias(c) for c in ATTRIBUTE_FIELDS],
-                                              F.col("newest.run_id").alias("last_run_id"), "is_active")
+def current_rows_text(feed: DataFrame, runs: DataFrame, fields=ATTRIBUTE_FIELDS) -> DataFrame:
+    """Like `current_snapshot`, but coordinates stay as landed text; only the given fields are read and moved."""
+    return newest_versions(feed, runs, fields).select("id", *[F.col(f"newest.{c}").alias(c) for c in fields],
+                                                      F.col("newest.run_id").alias("last_run_id"), "is_active")
 
 
 def recent_rows(feed: DataFrame, runs: DataFrame) -> DataFrame:

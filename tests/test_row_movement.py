@@ -43,6 +43,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job, unused", [(jobs.contact_normalization, "address_1")])
+def test_reports_read_only_the_columns_they_need(spark, tmp_path, job, unused):
+    feed_of(spark).write.parquet(f"{tmp_path}/brewery_feed.parquet")
+    log_of(spark).write.parquet(f"{tmp_path}/extract_runs.parquet")
+    box = "'Calvessa' state, 'CV' state_code, 0D min_latitude, 1D max_latitude, 0D min_longitude, 1D max_longitude"
+    spark.sql(f"SELECT {box}").write.parquet(f"{tmp_path}/geo_areas.parquet")
+    assert unused not in plan(job(spark, str(tmp_path)))
+
+
 def test_compaction_gives_every_new_file_its_own_task(spark, tmp_path):
     path = f"{tmp_path}/bronze"
     feed_of(spark, 4000, 4).repartition(40).write.partitionBy("run_id").parquet(path)
