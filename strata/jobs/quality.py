@@ -166,7 +166,7 @@ FROM c LEFT JOIN g ON c.st = g.gs GROUP BY st"""
 
 def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: current breweries with valid, missing, invalid or out-of-state coordinates."""
-    text = H.active(H.current_rows_text(feed(spark, data_dir), runs(spark, data_dir)))
+    text = H.active(H.current_rows_text(feed(spark, data_dir), runs(spark, data_dir), ["state", "longitude", "latitude"]))
     return Q.coordinate_quality(text, read_table(spark, data_dir, "geo_areas"))
 
 

@@ -43,7 +43,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job, unused", [(jobs.contact_normalization, "address_1")])
+@pytest.mark.parametrize("job, unused", [(jobs.contact_normalization, "address_1"), (jobs.coordinate_quality, "website_url")])
 def test_reports_read_only_the_columns_they_need(spark, tmp_path, job, unused):
     feed_of(spark).write.parquet(f"{tmp_path}/brewery_feed.parquet")
     log_of(spark).write.parquet(f"{tmp_path}/extract_runs.parquet")
