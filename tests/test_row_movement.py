@@ -43,6 +43,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_snapshot_leaves_the_feed_in_place_until_it_is_grouped(large):
+    assert "BroadcastHashJoin" in plan(H.current_snapshot(feed_of(large), log_of(large)))
+
+
 @pytest.mark.parametrize("job, unused", [(jobs.contact_normalization, "address_1"), (jobs.coordinate_quality, "website_url")])
 def test_reports_read_only_the_columns_they_need(spark, tmp_path, job, unused):
     feed_of(spark).write.parquet(f"{tmp_path}/brewery_feed.parquet")
