@@ -56,6 +56,14 @@ def test_reports_read_only_the_columns_they_need(spark, tmp_path, job, unused):
     assert unused not in plan(job(spark, str(tmp_path)))
 
 
+def test_landing_is_compressed_and_cut_into_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    rows = feed_of(spark, 25, 1).coalesce(1)
+    sinks.write_json_lines(rows, f"{tmp_path}/landing")
+    assert len(list(tmp_path.glob("landing/*.json.gz"))) == 3
+    assert spark.read.json(f"{tmp_path}/landing").count() == 25
+
+
 def test_compaction_gives_every_new_file_its_own_task(spark, tmp_path):
     path = f"{tmp_path}/bronze"
     feed_of(spark, 4000, 4).repartition(40).write.partitionBy("run_id").parquet(path)
