@@ -5,8 +5,8 @@ rerun takes its place by when it ran. Within a run, a brewery is represented by
 its row with the latest `landed_at`, then highest page, then highest position.
 A complete run is one whose configuration sets no `max_pages` cap.
 
-The run log is one row per run; it is joined to the feed by `run_id` and Spark
-broadcasts it when its measured size is under the broadcast threshold.
+The run log is one row per run; it is sent to every task when it is joined to the
+feed, which would otherwise be dealt out by run, a few large ones to a task.
 """
 
 from __future__ import annotations
@@ -51,9 +51,12 @@ def run_rows(feed: DataFrame) -> DataFrame:
 
 
 def appearances(feed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each brewery's row per run with the run's start, logical date and completeness."""
-    info = run_info(feed, runs)
-    return run_rows(feed).join(info, "run_id")
+    """Each brewery's row per run with the run's start, logical date and completeness.
+
+    The feed is dealt out by brewery once: repeats within a run are dropped there, and
+    windows over a brewery's appearances find them in one place.
+    """
+    return run_rows(feed.repartition("id")).join(F.broadcast(run_info(feed, runs)), "run_id")
 
 
 def current_snapshot(feed: DataFrame, runs: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def test_reports_read_only_the_columns_they_need(spark, tmp_path, job, unused):
     assert unused not in plan(job(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("job", [H.history_versions])
+def test_appearances_are_dealt_out_by_brewery_once(large, job):
+    assert len(re.findall(r"Exchange hashpartitioning\(id#", plan(job(feed_of(large), log_of(large))))) == 1
+
+
 def test_landing_is_compressed_and_cut_into_bounded_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
     rows = feed_of(spark, 25, 1).coalesce(1)
