@@ -56,7 +56,7 @@ def test_reports_read_only_the_columns_they_need(spark, tmp_path, job, unused):
     assert unused not in plan(job(spark, str(tmp_path)))
 
 
-@pytest.mark.parametrize("job", [H.history_versions, H.lifecycle])
+@pytest.mark.parametrize("job", [H.history_versions, H.lifecycle, H.field_change_frequency])
 def test_appearances_are_dealt_out_by_brewery_once(large, job):
     assert len(re.findall(r"Exchange hashpartitioning\(id#", plan(job(feed_of(large), log_of(large))))) == 1
 
