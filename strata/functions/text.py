@@ -90,17 +90,24 @@ def website_host(c) -> Column:
     return F.when(F.instr(u, "://") > 0, F.regexp_replace(host, r"^www\.", ""))
 
 
-def with_normal_lookup(df: DataFrame, cols, normal=normal_text, prefix: str = "n_") -> DataFrame:
+#: Columns that hold few different spellings, however many rows there are.
+VOCABULARIES = {"brewery_type", "state"}
+
+
+def with_normal_lookup(df: DataFrame, cols, normal=normal_text, prefix: str = "n_", spellings: DataFrame | None = None) -> DataFrame:
     """Add `<prefix><col>` holding the normal form of each column, computed per distinct value.
 
     The normal form is computed once for each distinct raw value and joined
     back, so Unicode composition runs over the (small) set of spellings rather
-    than over every row. Spark broadcasts the lookup when it is measured to be
-    small and falls back to a shuffled join otherwise.
+    than over every row. The lookup of a type or state goes to every task, so the
+    rows stay where they are; for other columns Spark decides by its size.
+    `spellings` is a table holding all raw values, if they are cheaper to read there.
     """
     out = df
     for c in cols:
-        lookup = df.select(F.col(c).alias("__raw")).distinct().where(F.col("__raw").isNotNull())
+        lookup = (df if spellings is None else spellings).select(F.col(c).alias("__raw")).distinct().where(F.col("__raw").isNotNull())
         lookup = lookup.select("__raw", normal(F.col("__raw")).alias(f"{prefix}{c}"))
+        if c in VOCABULARIES:
+            lookup = F.broadcast(lookup)
         out = out.join(lookup, out[c] == lookup["__raw"], "left").drop("__raw")
     return out

@@ -45,9 +45,9 @@ def run_info(feed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def run_rows(feed: DataFrame) -> DataFrame:
-    """One row per brewery and run: its latest landed row (whole row)."""
-    return latest_per_key(feed, ["id", "run_id"], ["landed_at", "page", "pos"])
+def run_rows(feed: DataFrame, *given: str) -> DataFrame:
+    """One row per brewery and run: its latest landed row (whole row). `given` names columns that follow from these two."""
+    return latest_per_key(feed, ["id", "run_id", *given], ["landed_at", "page", "pos"])
 
 
 def appearances(feed: DataFrame, runs: DataFrame) -> DataFrame:
@@ -225,9 +225,9 @@ def snapshot_diff(feed: DataFrame, runs: DataFrame, run_a: int | None = None,
 
 def churn_by_state(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per complete run and normalised state: breweries listed, newly added and removed."""
-    info = run_info(feed, runs).where("complete").select("run_id", "prev_complete", "next_complete")
-    app = with_normal_lookup(run_rows(feed.join(info.select("run_id"), "run_id")).select("id", "run_id", "state"),
-                             ["state"], normal_key, "k_")
+    info = F.broadcast(run_info(feed, runs).where("complete").select("run_id", "prev_complete", "next_complete"))
+    rows = feed.select("id", "run_id", "landed_at", "page", "pos", "state").join(F.broadcast(info.select("run_id")), "run_id")
+    app = with_normal_lookup(run_rows(rows).select("id", "run_id", "state"), ["state"], normal_key, "k_", feed)
     app = app.select("id", "run_id", F.col("k_state").alias("state")).join(info, "run_id")
     prev_ids = app.select("id", F.col("run_id").alias("prev_complete"), F.lit(True).alias("was_there"))
     cur = app.join(prev_ids, ["id", "prev_complete"], "left").select(
@@ -247,7 +247,7 @@ def churn_by_state(feed: DataFrame, runs: DataFrame) -> DataFrame:
 def normal_counts_per_run(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, normalised type and state: distinct breweries, each by its latest row."""
     rows = run_rows(feed.select("id", "run_id", "landed_at", "page", "pos", "brewery_type", "state"))
-    rows = with_normal_lookup(rows, ["brewery_type", "state"]).select(
+    rows = with_normal_lookup(rows, ["brewery_type", "state"], spellings=feed).select(
         "run_id", F.col("n_brewery_type").alias("brewery_type"), F.col("n_state").alias("state"))
     return rows.groupBy("run_id", "brewery_type", "state").agg(F.count(F.lit(1)).alias("breweries"))
 

@@ -61,6 +61,10 @@ def test_appearances_are_dealt_out_by_brewery_once(large, job):
     assert len(re.findall(r"Exchange hashpartitioning\(id#", plan(job(feed_of(large), log_of(large))))) == 1
 
 
+def test_churn_moves_no_attributes_but_the_state(large):
+    assert "address_1" not in plan(H.churn_by_state(feed_of(large), log_of(large)))
+
+
 def test_landing_is_compressed_and_cut_into_bounded_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
     rows = feed_of(spark, 25, 1).coalesce(1)
