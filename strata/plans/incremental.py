@@ -80,10 +80,6 @@ def save_bucketed(df: DataFrame, path: str, buckets: int, partition_by: str | No
     catalog under a fresh name, for `forget` to drop; its files live at `path`.
     """
     name = f"strata_{uuid.uuid4().hex[:16]}"
-    if partition_by:
-        # Rows grouped by partition value (a hot value split over a few tasks), so
-        # each task writes one file per bucket of the values it holds.
-        df = df.hint("rebalance", partition_by)
     w = df.write.mode("overwrite").format("parquet").bucketBy(buckets, "id").sortBy("id").option("path", path)
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -107,10 +103,14 @@ def forget(spark: SparkSession, name: str) -> None:
 def prepare_runs(feed: DataFrame, path: str, buckets: int, with_groups: bool = True) -> tuple[DataFrame, str]:
     """Each brewery's row per run (latest landed), typed and (optionally) with its
     normalised gold group, stored partitioned by run (a merge reads only its own
-    run) and bucketed by id."""
-    rows = run_rows(feed).select(*SOURCE_FIELDS, "run_id")
+    run) and bucketed by id.
+
+    The feed is dealt out once, by run and bucket: a task drops the repeats of the buckets
+    it holds and writes one file for each."""
+    dealt = feed.withColumn("bucket", F.pmod(F.hash("id"), F.lit(buckets))).repartition("run_id", "bucket")
+    rows = run_rows(dealt, "bucket").select(*SOURCE_FIELDS, "run_id")
     if with_groups:
-        rows = with_normal_lookup(rows, ["brewery_type", "state"], prefix="g_")
+        rows = with_normal_lookup(rows, ["brewery_type", "state"], prefix="g_", spellings=feed)
     else:
         rows = rows.withColumns({"g_brewery_type": F.lit(None).cast("string"),
                                  "g_state": F.lit(None).cast("string")})

@@ -65,6 +65,10 @@ def test_churn_moves_no_attributes_but_the_state(large):
     assert "address_1" not in plan(H.churn_by_state(feed_of(large), log_of(large)))
 
 
+def test_rows_stay_in_place_when_types_and_states_are_looked_up(large):
+    assert "SortMergeJoin" not in plan(with_normal_lookup(feed_of(large), ["brewery_type", "state"]))
+
+
 def test_landing_is_compressed_and_cut_into_bounded_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
     rows = feed_of(spark, 25, 1).coalesce(1)
