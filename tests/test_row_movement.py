@@ -69,6 +69,16 @@ def test_rows_stay_in_place_when_types_and_states_are_looked_up(large):
     assert "SortMergeJoin" not in plan(with_normal_lookup(feed_of(large), ["brewery_type", "state"]))
 
 
+def test_runs_are_stored_after_a_single_shuffle(spark, tmp_path):
+    context = spark.sparkContext
+    context.setJobGroup("prepare", "store the rows of two runs")
+    _, name = I.prepare_runs(feed_of(spark, 3000, 2), f"{tmp_path}/rows", 2, with_groups=False)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    I.forget(spark, name)
+    assert len(context.statusTracker().getJobIdsForGroup("prepare")) == 2  # the shuffle, and the write
+    assert [len(list(tmp_path.glob(f"rows/run_id={r}/*.parquet"))) for r in (1, 2)] == [2, 2]
+
+
 def test_landing_is_compressed_and_cut_into_bounded_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
     rows = feed_of(spark, 25, 1).coalesce(1)
