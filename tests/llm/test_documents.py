@@ -93,6 +93,26 @@ def test_repeated_passages(spark):
         assert sortable((r.doc_id, r.n_bytes, [(s.start, s.end) for s in r.removed], bytes(r.kept)) for r in got) == sortable(expected)
 
 
+def test_work_on_repeated_passages_grows_with_the_texts(spark, monkeypatch):
+    # made-up texts that share 300 bytes between different beginnings and ends
+    rows = [(k, " ".join(f"{k}a{j}" for j in range(60)) + "shared part " * 25 + " ".join(f"{k}b{j}" for j in range(60))) for k in range(60)]
+    compare, read = repeated_passages._repeated, []
+
+    def counted(batches):
+        def seen():
+            for batch in batches:
+                read[-1].add(batch.num_rows)
+                yield batch
+        return compare(seen())
+
+    monkeypatch.setattr(repeated_passages, "_repeated", counted)
+    for n in (30, 60):
+        read.append(spark.sparkContext.accumulator(0))
+        got = repeated_passages.remove_repeated_passages(frame(spark, rows[:n]), 2).collect()
+        assert all(not r.removed for r in got)
+    assert 0 < read[1].value <= 2.2 * read[0].value
+
+
 def test_benchmark_hits(spark):
     rows = texts()
     items = [(1, rows[2][1]), (2, "the river"), (3, rows[7][1][40:400]), (4, None), (5, "!!"), (None, rows[11][1]), (2, "the river"), (6, "nowhere to be found")]
