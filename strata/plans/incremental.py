@@ -170,16 +170,21 @@ def run_order(feed: DataFrame, runs: DataFrame) -> list[tuple[int, int, bool]]:
 
 
 ROWS_PER_BUCKET = 100_000
+#: Fewer rows than this are not worth a task of their own.
+LEAST_ROWS_PER_BUCKET = 10_000
 
 
 def state_buckets(feed: DataFrame, n_runs: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets for the silver state: about `rows_per_bucket` breweries each.
+    """Buckets for the silver state: about `rows_per_bucket` breweries each, or fewer while cores would be idle.
 
+    A merge has a task per bucket, so a smaller directory is cut into as many buckets
+    as there are cores, of at least `LEAST_ROWS_PER_BUCKET` breweries.
     The directory holds roughly one run's worth of rows; the feed's row count
     comes from Parquet footers, so this costs no scan of the data.
     """
     per_run = feed.count() / max(1, n_runs)
-    return max(1, int(math.ceil(per_run / rows_per_bucket)))
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(per_run / rows_per_bucket), min(cores, int(per_run // LEAST_ROWS_PER_BUCKET)))
 
 
 #: One entry per merge. `gold_step` is the last step up to which gold's changes had been added up.

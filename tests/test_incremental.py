@@ -92,3 +92,10 @@ def test_merging_twice_or_late_changes_nothing_newer(spark):
     assert facts(again) == facts(newer) and I.group_changes(again).count() == 0
     late = I.merge_run(again, rows(1, "a", "b", "c"), DAY, 3 * DAY)
     assert facts(late) == [("a", "s2", 1, 2, False), ("b", "s3", 1, 3, True), ("c", "s1", 1, 1, False)]
+
+
+def test_a_merge_uses_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert I.state_buckets(spark.range(2 * 10_000 * cores), 2) == cores
+    assert I.state_buckets(spark.range(2 * 9_999), 2) == 1
+    assert I.state_buckets(spark.range(2 * 100_000 * (cores + 1)), 2) == cores + 1
