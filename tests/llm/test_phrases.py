@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,23 @@ def test_dense_and_sparse_tiles_count_alike():
         assert len(a) == len(expected) and dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == expected
 
 
+def test_rare_pairs_travel_in_packs():
+    rnd = np.random.default_rng(3)
+    names = phrases.mix(np.arange(300, dtype=np.uint64))
+    expected, moved = Counter(), []
+    for _ in range(4):
+        left, right = names[rnd.integers(300, size=50_000)], names[rnd.integers(300, size=50_000)]
+        expected.update(zip(left.tolist(), right.tolist()))
+        moved.append(phrases.packs(left, right, np.ones(len(left), np.int64)))
+    assert sum(len(m) for m in moved) <= 4 << phrases.PACK_BITS
+    rows = pa.Table.from_batches(moved).sort_by("pack").combine_chunks().to_batches(1000)
+    got = {}
+    for found in phrases._add_up(3)(iter(rows)):
+        left, right = (found[c].to_numpy().astype(np.uint64).tolist() for c in ("left", "right"))
+        got |= dict(zip(zip(left, right), found["a"].to_pylist()))
+    assert got == {pair: n for pair, n in expected.items() if n >= 3}
+
+
 def test_scores_are_exact_and_empty_tables_have_no_phrases(spark):
     big = 999_999_999_999_989
     got = spark.range(1).select(F.lit(big - 5).alias("a"), F.lit(big).alias("l"), F.lit(big - 2).alias("r")).select(phrases._score("a", "l", "r")).first()[0]
